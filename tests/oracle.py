@@ -40,6 +40,8 @@ def _norm(v):
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         return _norm(ts)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
