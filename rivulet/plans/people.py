@@ -247,3 +247,20 @@ def typed_record_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     adults = typed_filter(people(spark, tables_dir), Person, plausible_adult)
     return typed_flat_map(adults, Person, NamePart, name_parts_with_band)
+
+
+# -- udf_hive_call ---------------------------------------------------------------------
+
+
+def udf_hive_call(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call a function written for the warehouse's (Hive's) function interface from SQL.
+
+    The function is Hive's generic upper-casing function, registered under a session name;
+    the session must have been built with Hive support.
+    """
+    from rivulet.functions.registered import register_warehouse_function
+
+    fn = register_warehouse_function(spark)
+    view = f"people_{uuid.uuid4().hex[:10]}"
+    people(spark, tables_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT person_id, {fn}(name) AS name_upper, age FROM {view}")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.session import read_table
+from rivulet.session import read_table, work_dir
+from rivulet.sources.landing import land_in_order
+from rivulet.streaming.runner import await_done, read_batches, run_foreach_batch, stream_files, write_batch
 
 QUEUE = "queue_numbers"
 
@@ -63,3 +65,27 @@ def queue_batch_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get("values", 0).alias("first_value"),
         F.aggregate("values", F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint")).alias("total"),
     )
+
+
+# -- queue_value_count_per_batch -------------------------------------------------------
+
+QUEUE_VALUE_COUNT_PER_BATCH_SQL = """
+SELECT batch_no, value, count(*)::BIGINT AS cnt FROM queue_numbers GROUP BY batch_no, value
+"""
+
+QUEUE_SCHEMA = "row_id bigint, batch_no int, value int"
+
+
+def queue_value_count_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the queued datasets as a stream, one dataset per micro-batch in batch order,
+    and count each value within its batch only."""
+    root = work_dir(spark, "queue-replay")
+    queue = land_in_order(queue_numbers(spark, tables_dir), "batch_no", f"{root}/queue", single_file=True)
+    out = f"{root}/out"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("batch_no", "value").agg(F.count(F.lit(1)).alias("cnt")), out, batch_id)
+
+    stream = stream_files(spark, f"{queue}/*", QUEUE_SCHEMA, files_per_batch=1)
+    await_done(run_foreach_batch(stream, handle, f"{root}/checkpoint"))
+    return read_batches(spark, out, "batch_no int, value int, cnt bigint")

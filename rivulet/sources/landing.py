@@ -39,7 +39,7 @@ def land_by_interval(
     return target
 
 
-def land_in_order(df: DataFrame, key: str, target: str) -> str:
+def land_in_order(df: DataFrame, key: str, target: str, single_file: bool = False) -> str:
     """Write one folder of files per distinct ``key``, one write after another in key order.
 
     Used when a stream must receive each keyed dataset as its own batch, in order: file
@@ -48,5 +48,9 @@ def land_in_order(df: DataFrame, key: str, target: str) -> str:
     """
     keys = [r[0] for r in df.select(key).distinct().orderBy(key).collect()]
     for i, k in enumerate(keys):
-        df.where(F.col(key) == F.lit(k)).write.mode("overwrite").parquet(f"{target}/part-{i:06d}")
+        part = df.where(F.col(key).eqNullSafe(F.lit(k)))
+        if single_file:
+            # One file per dataset, so a stream taking one file per trigger takes one dataset.
+            part = part.coalesce(1)
+        part.write.mode("overwrite").parquet(f"{target}/part-{i:06d}")
     return target

@@ -69,3 +69,8 @@ def test_split_pieces_rejoin(spark, tables_mid):
     got = sw.str_split_pieces(spark, tables_mid).join(lines, "line_id")
     bad = got.where(F.array_join("pieces", " ") != F.rtrim(F.col("line"), F.lit(" ")))
     assert bad.count() == 0
+
+
+def test_queue_replay_counts_each_batch(spark, tables_mid):
+    got = qu.queue_value_count_per_batch(spark, tables_mid)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), qu.QUEUE_VALUE_COUNT_PER_BATCH_SQL))

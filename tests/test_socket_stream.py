@@ -26,3 +26,8 @@ def test_matches_sql(spark, tables_mid, job, sql):
 def test_char_counts_are_ordered(spark, tables_small):
     rows = [(r.batch_start, r.ch) for r in ss.socket_char_count_sorted(spark, tables_small).collect()]
     assert rows == sorted(rows, key=lambda t: (t[0], t[1].encode("utf-8")))
+
+
+def test_receiver_source_survives_dropped_connections(spark, tables_mid):
+    got = ss.receiver_word_count(spark, tables_mid, drop_every=97)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.RECEIVER_WORD_COUNT_SQL))
