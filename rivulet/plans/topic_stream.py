@@ -50,18 +50,24 @@ CLEAN_LOG_SCHEMA = T.StructType(
     ]
 )
 WORD_COUNT_SCHEMA = "batch_start timestamp, word string, cnt bigint"
-MIN_LANDED_FILES = 4
+# Rows per landed file, and so per micro-batch when one file is taken per trigger.
 ROWS_PER_FILE = 2_000_000
 
 
 def land_clean_log(
-    spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None
+    spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None, min_files: int = 1
 ) -> str:
-    """Write the log without replays as stream input files of whole 3-second intervals."""
-    clean = dedup_replays(read_log(spark, table_path(tables_dir, LOG)))
+    """Write the log without replays as stream input files of whole 3-second intervals.
+
+    ``min_files`` forces a backlog into several micro-batches (jobs that stop, fail and
+    resume need more than one).
+    """
+    log = read_log(spark, table_path(tables_dir, LOG))
+    clean = dedup_replays(log)
     target = work_dir(spark, "clean-log-landed")
-    rows = clean.count()
-    files = max(MIN_LANDED_FILES, -(-rows // ROWS_PER_FILE))
+    # Counting the raw log reads only Parquet footers; replays make it a slight overestimate.
+    rows = log.count()
+    files = max(min_files, -(-rows // ROWS_PER_FILE))
     interval = interval_start("timestamp", BATCH_SECONDS)
     if max_records_per_file:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", str(int(max_records_per_file)))
@@ -174,7 +180,7 @@ def topic_word_count_resumable(spark: SparkSession, tables_dir: str, batches_per
     every ``batches_per_run`` batches; the first start reads from the earliest offsets."""
     root = work_dir(spark, "topic-resumable")
     out = f"{root}/out"
-    landed = land_clean_log(spark, tables_dir)
+    landed = land_clean_log(spark, tables_dir, min_files=4)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         exploded = batch.select(F.explode(words("value")).alias("word"))
@@ -535,9 +541,8 @@ def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int]):
     failed: set[int] = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         entry = f"{ledger}/batch_id={batch_id}"
-        if exists(spark, f"{entry}/_SUCCESS"):
+        if exists(f"{entry}/_SUCCESS"):
             return  # already stored and recorded by an earlier attempt
         write_batch(batch_word_counts(batch), out, batch_id)
         if batch_id in fail_once_at and batch_id not in failed:
@@ -554,8 +559,8 @@ def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int]):
 
 def read_committed(spark: SparkSession, out: str, ledger: str, schema: str) -> DataFrame:
     """Rows of the batches whose ledger entry exists; other batches are invisible."""
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(out) if exists(spark, out) else None
-    if rows is None or not exists(spark, ledger):
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(out) if exists(out) else None
+    if rows is None or not exists(ledger):
         return spark.createDataFrame([], schema)
     done = spark.read.schema("topic string, batch_id long").parquet(ledger).select("batch_id").distinct()
     return rows.join(done, "batch_id", "left_semi").drop("batch_id")
@@ -568,7 +573,7 @@ def topic_exactly_once_word_count(
     injected between the two writes are survived by restarting from the checkpoint."""
     root = work_dir(spark, "topic-exactly-once")
     out, ledger = f"{root}/out", f"{root}/ledger"
-    landed = land_clean_log(spark, tables_dir)
+    landed = land_clean_log(spark, tables_dir, min_files=4)
     handler = exactly_once_handler(out, ledger, set(fail_once_at))
     for _ in range(max_restarts + 1):
         query = run_foreach_batch(decode(subscribe(spark, landed)), handler, f"{root}/checkpoint")

@@ -50,3 +50,58 @@ def read_line_files(spark: SparkSession, folder: str, file_col: str = FILE_COLUM
         return spark.createDataFrame([], f"`{file_col}` string, value string")
     df = df.withColumn(file_col, F.col(file_col).cast("string"))
     return df.select(file_col, "value")
+
+
+def write_group_text_dirs(df: DataFrame, dir_col: str, line_col: str, root: str) -> DataFrame:
+    """Write one text directory ``root/<dir>`` per distinct ``dir_col``; returns (dir_name, lines).
+
+    Each directory is written by the task that holds its group, as one file: the lines go
+    to a hidden temporary file that is then renamed into place, and older files of the
+    directory are removed, so a retried task or a re-run batch replaces its directory
+    instead of adding to it.  No per-directory work happens on the driver.  The returned
+    frame is lazy: the directories are written when it is evaluated.
+    """
+    import uuid
+
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    from rivulet.sources.fs import _resolve
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        name = str(pdf[dir_col].iloc[0])
+        fs, base = _resolve(f"{root}/{name}")
+        fs.create_dir(base, recursive=True)
+        tmp = f"{base}/.part-{uuid.uuid4().hex}.txt.tmp"
+        with fs.open_output_stream(tmp) as out:
+            out.write(("\n".join(pdf[line_col].astype(str)) + "\n").encode("utf-8"))
+        for info in fs.get_file_info(pafs.FileSelector(base)):
+            if info.path != tmp and info.type == pafs.FileType.File:
+                fs.delete_file(info.path)
+        fs.move(tmp, f"{base}/part-00000.txt")
+        return pd.DataFrame({"dir_name": [name], "lines": [len(pdf)]})
+
+    # An explicit partition count: adaptive execution would otherwise coalesce this small
+    # shuffle into a single task, and writing directories is per-group work, not bytes.
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
+    spread = df.select(dir_col, line_col).repartition(n, dir_col)
+    return spread.groupBy(dir_col).applyInPandas(write, "dir_name string, lines long")
+
+
+def read_group_text_dirs(spark: SparkSession, root: str) -> DataFrame:
+    """(dir_name, line) for every line of every directory below ``root`` (one recursive listing)."""
+    from rivulet.sources.fs import exists
+
+    if not exists(root):
+        return spark.createDataFrame([], "dir_name string, line string")
+    # Listing many small directories is metadata work: a few listing tasks, each taking many
+    # directories, beat one task per handful of directories.
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    finally:
+        spark.conf.set(key, previous)
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    return df.select(name.alias("dir_name"), F.col("value").alias("line"))

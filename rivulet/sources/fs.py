@@ -1,61 +1,70 @@
-"""File-system operations on the cluster's storage (HDFS, object stores or local files).
+"""File-system metadata operations on the cluster's storage (local files, HDFS, object stores).
 
-PySpark has no Python file-system API, so these go through the Hadoop ``FileSystem`` of the
-session's JVM, which understands every scheme the cluster is configured for.  They only
-touch metadata (exists, list, rename, delete) and run on the driver.
+PySpark has no Python file-system API; these use ``pyarrow.fs``, which resolves ``file:``,
+``hdfs://`` and ``s3://`` locations, so listing, renaming and deleting many folders costs one
+native call each instead of round trips into the JVM.  They run on the driver and only touch
+metadata.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyarrow import fs as pafs
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm.org.apache.hadoop.fs.Path
+def _resolve(path: str) -> tuple[pafs.FileSystem, str]:
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return bool(fs.exists(jpath))
+def _join(base: str, resolved: str) -> str:
+    """Express a resolved path in the caller's style (keep a URI scheme when one was given)."""
+    if "://" in base and not base.startswith("file:"):
+        scheme, rest = base.split("://", 1)
+        host = rest.split("/", 1)[0]
+        return f"{scheme}://{host}/{resolved.lstrip('/')}" if not resolved.startswith(host) else f"{scheme}://{resolved}"
+    return resolved
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """(name, full path) of the sub-directories of ``path``."""
-    fs, jpath, _ = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [
-        (s.getPath().getName(), s.getPath().toString())
-        for s in fs.listStatus(jpath)
-        if s.isDirectory()
-    ]
+def exists(path: str) -> bool:
+    fs, p = _resolve(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def move_replacing(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target``; a ``target`` left by an earlier attempt is replaced.
+def list_dirs(path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the sub-directories of ``path``; empty when it does not exist."""
+    fs, p = _resolve(path)
+    if fs.get_file_info(p).type != pafs.FileType.Directory:
+        return []
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
+    return [(i.base_name, _join(path, i.path)) for i in infos if i.type == pafs.FileType.Directory]
 
-    Callers only pass targets their own job wrote in the same run.
-    """
-    fs, src, Path = _fs(spark, source)
-    dst = Path(target)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
 
+def mkdirs(path: str) -> None:
+    fs, p = _resolve(path)
+    fs.create_dir(p, recursive=True)
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or overwrite) a small marker file."""
-    fs, jpath, _ = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
 
+def move_all_replacing(moves: list[tuple[str, str]]) -> None:
+    """Rename each (source, target); a target left by an earlier attempt is replaced.
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath, _ = _fs(spark, path)
-    fs.mkdirs(jpath)
+    Callers only pass targets that their own job wrote in the same run.
+    """
+    if not moves:
+        return
+    fs, _ = _resolve(moves[0][0])
+    for source, target in moves:
+        _, src = _resolve(source)
+        _, dst = _resolve(target)
+        if fs.get_file_info(dst).type != pafs.FileType.NotFound:
+            fs.delete_dir(dst)
+        fs.move(src, dst)
+
+
+def write_text(path: str, text: str) -> None:
+    """Create (or overwrite) a small marker file."""
+    fs, p = _resolve(path)
+    with fs.open_output_stream(p) as out:
+        out.write(text.encode("utf-8"))
