@@ -14,14 +14,14 @@ from rivulet.functions.text import decode_utf8, interval_start, word_count, word
 from rivulet.operators.lookup import attach_descriptions, lookup_last_wins
 from rivulet.operators.scan import previous_max
 from rivulet.session import read_table, table_path, work_dir
-from rivulet.sources.message_log import decoded, distinct_positions, read_log
+from rivulet.sources.message_log import distinct_positions, read_log
 
 LOG = "topic_messages"
 
 
-def log_messages(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
-    """Distinct log positions of the message log (replays collapsed)."""
-    return distinct_positions(read_log(spark, table_path(tables_dir, LOG), topics))
+def log_messages(spark: SparkSession, tables_dir: str, columns=(), topics=None) -> DataFrame:
+    """Distinct log positions of the message log (replays collapsed) with the given columns."""
+    return distinct_positions(read_log(spark, table_path(tables_dir, LOG), topics), columns)
 
 
 def count_words(lines: DataFrame, text: str, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +50,7 @@ GROUP BY word
 
 def topic_word_count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over every message of the log (each log position once)."""
-    messages = log_messages(spark, tables_dir).select(decode_utf8("value").alias("line"))
+    messages = log_messages(spark, tables_dir, ["value"]).select(decode_utf8("value").alias("line"))
     return count_words(messages, "line")
 
 
@@ -72,7 +72,7 @@ FROM w GROUP BY topic
 
 def topic_words_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, words and mean words per message for each topic."""
-    messages = log_messages(spark, tables_dir)
+    messages = log_messages(spark, tables_dir, ["value"])
     per_message = messages.select("topic", word_count(decode_utf8("value")).alias("n"))
     return per_message.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -91,12 +91,13 @@ FROM topic_messages GROUP BY topic, "partition", "offset"
 
 
 def dedup_replays(log: DataFrame) -> DataFrame:
-    """One row per log position with its columns as stored and the number of copies."""
-    return log.groupBy("topic", "partition", "offset").agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
+    """One row per log position with its columns as stored and the number of copies.
+
+    Copies of a position are identical rows, so grouping by every column groups by the
+    position; the count is a hash aggregate, partially computed before the shuffle.
+    """
+    return log.groupBy("topic", "partition", "offset", "timestamp", "key", "value").agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 
@@ -133,7 +134,7 @@ FROM p GROUP BY topic, "partition"
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, late messages and the greatest lateness in ms."""
-    messages = log_messages(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
+    messages = log_messages(spark, tables_dir, ["timestamp"])
     scanned = previous_max(
         messages.withColumn("ts_us", F.unix_micros("timestamp")),
         ["topic", "partition"],
@@ -277,7 +278,7 @@ FROM l LEFT JOIN c ON l.key IS NOT DISTINCT FROM c.code
 def broadcast_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per producer key, looked up in the code list (latest entry wins, miss is 0)."""
     per_key = (
-        log_messages(spark, tables_dir)
+        log_messages(spark, tables_dir, ["key"])
         .select(decode_utf8("key").alias("key"))
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("messages"))
@@ -300,13 +301,6 @@ FROM k GROUP BY key
 """
 
 
-def merge_count_maps(left, right):
-    """Merge two topic-to-count maps by adding the counts of equal keys (missing counts 0)."""
-    return F.map_zip_with(
-        left, right, lambda _k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    )
-
-
 def key_topic_counts(messages: DataFrame, batch_seconds: int = 3) -> DataFrame:
     """Per key, a topic-to-count map built per batch and merged over all batches.
 
@@ -328,5 +322,6 @@ def key_topic_counts(messages: DataFrame, batch_seconds: int = 3) -> DataFrame:
 
 def topic_key_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer key (null keys ignored), messages per topic as a map, and their sum."""
-    messages = decoded(log_messages(spark, tables_dir)).where(F.col("key").isNotNull())
+    messages = log_messages(spark, tables_dir, ["key", "timestamp"]).where(F.col("key").isNotNull())
+    messages = messages.select("topic", "timestamp", decode_utf8("key").alias("key"))
     return key_topic_counts(messages)

@@ -61,12 +61,16 @@ def read_log_stream(
     return _subscribe(reader.load(path), topics)
 
 
-def distinct_positions(log: DataFrame) -> DataFrame:
-    """One row per log position (topic, partition, offset); replayed copies collapse.
+def distinct_positions(log: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+    """One row per log position (topic, partition, offset) with the requested columns.
 
-    Replays are identical rows, so any copy represents the position.
+    Replays are identical rows, so de-duplicating the position together with any of its
+    columns is the same as de-duplicating the position alone.  Written as ``distinct`` it
+    plans as a hash aggregate that drops local copies before the shuffle, instead of the
+    sort-based aggregate that keeping the "first" binary value would need.
     """
-    return log.dropDuplicates(POSITION)
+    wanted = [c for c in columns if c not in POSITION]
+    return log.select(*POSITION, *wanted).distinct()
 
 
 def decoded(log: DataFrame) -> DataFrame:
