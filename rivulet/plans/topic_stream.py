@@ -27,7 +27,7 @@ from rivulet.operators.lookup import lookup_last_wins
 from rivulet.plans.topic_log import LOG, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
 from rivulet.sources.fs import exists
-from rivulet.sources.landing import land_by_interval
+from rivulet.sources.landing import Landing, land_by_interval, plan_landing
 from rivulet.sources.message_log import read_log
 from rivulet.streaming.runner import (
     await_done,
@@ -50,42 +50,39 @@ CLEAN_LOG_SCHEMA = T.StructType(
     ]
 )
 WORD_COUNT_SCHEMA = "batch_start timestamp, word string, cnt bigint"
-# Rows per landed file, and so per micro-batch when one file is taken per trigger.
-ROWS_PER_FILE = 2_000_000
-
-
 def land_clean_log(
-    spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None, min_files: int = 1
-) -> str:
+    spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None, batches: int = 1
+) -> Landing:
     """Write the log without replays as stream input files of whole 3-second intervals.
 
-    ``min_files`` forces a backlog into several micro-batches (jobs that stop, fail and
-    resume need more than one).
+    ``batches`` asks for a backlog drained in at least that many micro-batches (jobs that
+    stop, fail and resume need more than one).  With ``max_records_per_file`` no file holds
+    more records than that, and one file is taken per trigger.
     """
     log = read_log(spark, table_path(tables_dir, LOG))
     clean = dedup_replays(log)
     target = work_dir(spark, "clean-log-landed")
     # Counting the raw log reads only Parquet footers; replays make it a slight overestimate.
-    rows = log.count()
-    files = max(min_files, -(-rows // ROWS_PER_FILE))
+    files, per_batch = plan_landing(log, log.count(), batches)
     interval = interval_start("timestamp", BATCH_SECONDS)
     if max_records_per_file:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", str(int(max_records_per_file)))
         try:
-            return land_by_interval(clean, interval, target, files=files)
+            land_by_interval(clean, interval, target, files=files)
         finally:
             spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    return land_by_interval(clean, interval, target, files=files)
+        return Landing(target, files, 1)
+    land_by_interval(clean, interval, target, files=files)
+    return Landing(target, files, per_batch)
 
 
 def subscribe(
     spark: SparkSession,
-    landed: str,
+    landed: Landing,
     topics: Iterable[str] | None = None,
-    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """The clean log as a stream of the subscribed topics, key and value still as bytes."""
-    stream = stream_files(spark, landed, CLEAN_LOG_SCHEMA, files_per_batch)
+    stream = stream_files(spark, landed.path, CLEAN_LOG_SCHEMA, landed.files_per_batch)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(sorted(set(topics))))
     return stream
@@ -180,7 +177,7 @@ def topic_word_count_resumable(spark: SparkSession, tables_dir: str, batches_per
     every ``batches_per_run`` batches; the first start reads from the earliest offsets."""
     root = work_dir(spark, "topic-resumable")
     out = f"{root}/out"
-    landed = land_clean_log(spark, tables_dir, min_files=4)
+    landed = land_clean_log(spark, tables_dir, batches=4)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         exploded = batch.select(F.explode(words("value")).alias("word"))
@@ -495,7 +492,7 @@ def topic_read_from_stored_offsets(spark: SparkSession, tables_dir: str, group:
     root = work_dir(spark, "topic-stored-offsets")
     out = f"{root}/out"
     landed = land_clean_log(spark, tables_dir)
-    clean = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(landed)
+    clean = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(landed.path)
     lowest = clean.groupBy("topic", "partition").agg(F.min("offset").alias("lo"))
     stored = stored_offsets(read_table(spark, tables_dir, "offset_commits"), group)
     # Start positions: one row per topic partition, so the table is as small as the partition count.
@@ -573,7 +570,7 @@ def topic_exactly_once_word_count(
     injected between the two writes are survived by restarting from the checkpoint."""
     root = work_dir(spark, "topic-exactly-once")
     out, ledger = f"{root}/out", f"{root}/ledger"
-    landed = land_clean_log(spark, tables_dir, min_files=4)
+    landed = land_clean_log(spark, tables_dir, batches=4)
     handler = exactly_once_handler(out, ledger, set(fail_once_at))
     for _ in range(max_restarts + 1):
         query = run_foreach_batch(decode(subscribe(spark, landed)), handler, f"{root}/checkpoint")
@@ -663,7 +660,7 @@ def topic_rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 1
     root = work_dir(spark, "topic-rate-limited")
     out = f"{root}/out"
     landed = land_clean_log(spark, tables_dir, max_records_per_file=cap)
-    stream = decode(subscribe(spark, landed, files_per_batch=1)).select(
+    stream = decode(subscribe(spark, landed)).select(
         "topic", "partition", "offset", "key", "value"
     )
     sizes: dict[int, int] = {}

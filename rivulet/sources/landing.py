@@ -9,6 +9,8 @@ micro-batch then sees complete intervals and per-interval results need no later
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,27 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_FILE = 2_000_000
 
 
+@dataclass(frozen=True)
+class Landing:
+    """Where a table was landed, in how many files, and how many files one trigger takes."""
+
+    path: str
+    files: int
+    files_per_batch: int
+
+
+def plan_landing(df: DataFrame, rows: int, batches: int = 1, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> tuple[int, int]:
+    """(files, files per trigger) for ``rows`` rows drained in at least ``batches`` micro-batches.
+
+    A trigger takes about one file per core, so a micro-batch's scan runs on every core;
+    bigger inputs get more files of bounded size, and so more micro-batches.
+    """
+    cores = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    files = max(cores * max(batches, 1), -(-rows // rows_per_file))
+    per_batch = max(1, min(cores, files // max(batches, 1)))
+    return files, per_batch
+
+
 def land_by_interval(
     df: DataFrame,
     interval: Column,
