@@ -37,3 +37,14 @@ def test_receiver_source_survives_dropped_connections(spark, tables_mid):
 def test_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(rows_of_spark(job(spark, odd)), rows_of_duck(duck(odd), sql))
+
+
+def test_window_counts(spark, tables_mid):
+    got = ss.socket_window_word_count(spark, tables_mid)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.SOCKET_WINDOW_WORD_COUNT_SQL))
+
+
+@pytest.mark.parametrize("length,slide", [(7, 5), (10, 3), (0, 5), (5, 10)])
+def test_window_rejects_bad_lengths(length, slide):
+    with pytest.raises(ValueError):
+        ss.check_window(length, slide, 5)
