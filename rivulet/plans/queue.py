@@ -80,12 +80,12 @@ def queue_value_count_per_batch(spark: SparkSession, tables_dir: str) -> DataFra
     """Replay the queued datasets as a stream, one dataset per micro-batch in batch order,
     and count each value within its batch only."""
     root = work_dir(spark, "queue-replay")
-    queue = land_in_order(queue_numbers(spark, tables_dir), "batch_no", f"{root}/queue", single_file=True)
+    queue = land_in_order(queue_numbers(spark, tables_dir), "batch_no", f"{root}/queue")
     out = f"{root}/out"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("batch_no", "value").agg(F.count(F.lit(1)).alias("cnt")), out, batch_id)
 
-    stream = stream_files(spark, f"{queue}/*", QUEUE_SCHEMA, files_per_batch=1)
+    stream = stream_files(spark, queue, QUEUE_SCHEMA, files_per_batch=1)
     await_done(run_foreach_batch(stream, handle, f"{root}/checkpoint"))
     return read_batches(spark, out, "batch_no int, value int, cnt bigint")

@@ -68,3 +68,34 @@ def write_text(path: str, text: str) -> None:
     fs, p = _resolve(path)
     with fs.open_output_stream(p) as out:
         out.write(text.encode("utf-8"))
+
+
+def data_files(path: str, recursive: bool = False) -> list[str]:
+    """Data files below ``path`` (hidden and marker files such as ``_SUCCESS`` left out)."""
+    fs, p = _resolve(path)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=recursive, allow_not_found=True))
+    return [
+        _join(path, i.path)
+        for i in infos
+        if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
+    ]
+
+
+def stamp_in_order(spark, paths: list[str], start_ms: int | None = None, step_ms: int = 1000) -> None:
+    """Give ``paths`` strictly increasing modification times, in list order.
+
+    A file stream source takes new files in modification-time order, so this fixes the
+    order in which landed files become micro-batches.  Uses the Hadoop file system of the
+    session (``setTimes``); stores without settable times keep their write order.
+    """
+    import time
+
+    if not paths:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = int(time.time() * 1000) if start_ms is None else start_ms
+    first = jvm.org.apache.hadoop.fs.Path(paths[0])
+    fs = first.getFileSystem(conf)
+    for i, path in enumerate(paths):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), base + i * step_ms, -1)

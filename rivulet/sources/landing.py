@@ -12,7 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from rivulet.sources.fs import data_files, list_dirs, stamp_in_order
 
 # Rows per landed file aimed at; the number of files is derived from the row count.
 DEFAULT_ROWS_PER_FILE = 2_000_000
@@ -46,7 +47,10 @@ def land_by_interval(
     files: int | None = None,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> str:
-    """Write ``df`` to ``target`` as range-partitioned files of whole intervals."""
+    """Write ``df`` to ``target`` as range-partitioned files of whole intervals.
+
+    Files are then stamped in interval order, so a stream takes them oldest first.
+    """
     n = files
     if n is None:
         rows = df.count()
@@ -59,21 +63,37 @@ def land_by_interval(
         .write.mode("overwrite")
         .parquet(target)
     )
+    stamp_in_order(df.sparkSession, sorted(data_files(target), key=_task_index))
     return target
 
 
-def land_in_order(df: DataFrame, key: str, target: str, single_file: bool = False) -> str:
-    """Write one folder of files per distinct ``key``, one write after another in key order.
+def _task_index(path: str) -> tuple[int, str]:
+    """Order of a written file: its task (range partition) index, then its name."""
+    name = path.rsplit("/", 1)[-1]
+    parts = name.split("-")
+    index = int(parts[1]) if len(parts) > 1 and parts[1].isdigit() else 0
+    return index, name
+
 
-    Used when a stream must receive each keyed dataset as its own batch, in order: file
-    modification times then follow the key order.  The keys are few by contract (a queue of
-    datasets), so listing them on the driver is bounded.
+def land_in_order(df: DataFrame, key: str, target: str) -> str:
+    """Write one file per distinct ``key`` (in a ``key=value`` folder), stamped in key order.
+
+    Used when a stream must receive each keyed dataset as its own batch, in order: with one
+    file taken per trigger, the modification times make the datasets arrive by key.  Every
+    dataset's rows go to one task, so each folder holds exactly one file.
     """
-    keys = [r[0] for r in df.select(key).distinct().orderBy(key).collect()]
-    for i, k in enumerate(keys):
-        part = df.where(F.col(key).eqNullSafe(F.lit(k)))
-        if single_file:
-            # One file per dataset, so a stream taking one file per trigger takes one dataset.
-            part = part.coalesce(1)
-        part.write.mode("overwrite").parquet(f"{target}/part-{i:06d}")
+    df.repartition(key).write.mode("overwrite").partitionBy(key).parquet(target)
+    folders = sorted(
+        (_key_value(name), path) for name, path in list_dirs(target) if name.startswith(f"{key}=")
+    )
+    ordered = [f for _, folder in folders for f in sorted(data_files(folder))]
+    stamp_in_order(df.sparkSession, ordered)
     return target
+
+
+def _key_value(folder_name: str):
+    value = folder_name.split("=", 1)[1]
+    try:
+        return (0, int(value), value)
+    except ValueError:
+        return (1, 0, value)

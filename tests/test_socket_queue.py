@@ -74,3 +74,18 @@ def test_split_pieces_rejoin(spark, tables_mid):
 def test_queue_replay_counts_each_batch(spark, tables_mid):
     got = qu.queue_value_count_per_batch(spark, tables_mid)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), qu.QUEUE_VALUE_COUNT_PER_BATCH_SQL))
+
+
+def test_queue_datasets_arrive_one_per_batch_in_order(spark, tables_mid, tmp_path):
+    from rivulet.sources.landing import land_in_order
+    from rivulet.streaming.runner import await_done, run_foreach_batch, stream_files
+
+    queue = land_in_order(qu.queue_numbers(spark, tables_mid), "batch_no", str(tmp_path / "q"))
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.append(sorted({r.batch_no for r in batch.select("batch_no").distinct().collect()}))
+
+    stream = stream_files(spark, queue, qu.QUEUE_SCHEMA, files_per_batch=1)
+    await_done(run_foreach_batch(stream, handle, str(tmp_path / "ck")))
+    assert seen == [[b] for b in range(20)]

@@ -48,3 +48,8 @@ def test_window_counts(spark, tables_mid):
 def test_window_rejects_bad_lengths(length, slide):
     with pytest.raises(ValueError):
         ss.check_window(length, slide, 5)
+
+
+def test_window_counts_over_several_micro_batches(spark, tables_mid):
+    got = ss.socket_window_word_count(spark, tables_mid, batches=5)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.SOCKET_WINDOW_WORD_COUNT_SQL))
