@@ -42,27 +42,6 @@ def list_dirs(path: str) -> list[tuple[str, str]]:
     return [(i.base_name, _join(path, i.path)) for i in infos if i.type == pafs.FileType.Directory]
 
 
-def mkdirs(path: str) -> None:
-    fs, p = _resolve(path)
-    fs.create_dir(p, recursive=True)
-
-
-def move_all_replacing(moves: list[tuple[str, str]]) -> None:
-    """Rename each (source, target); a target left by an earlier attempt is replaced.
-
-    Callers only pass targets that their own job wrote in the same run.
-    """
-    if not moves:
-        return
-    fs, _ = _resolve(moves[0][0])
-    for source, target in moves:
-        _, src = _resolve(source)
-        _, dst = _resolve(target)
-        if fs.get_file_info(dst).type != pafs.FileType.NotFound:
-            fs.delete_dir(dst)
-        fs.move(src, dst)
-
-
 def write_text(path: str, text: str) -> None:
     """Create (or overwrite) a small marker file."""
     fs, p = _resolve(path)
