@@ -20,11 +20,17 @@ def _resolve(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _join(base: str, resolved: str) -> str:
-    """Express a resolved path in the caller's style (keep a URI scheme when one was given)."""
+    """Express a resolved path in the caller's style (keep the URI scheme when one was given).
+
+    HDFS-style file systems resolve to an absolute path within the authority; object stores
+    resolve to ``bucket/key``.
+    """
     if "://" in base and not base.startswith("file:"):
         scheme, rest = base.split("://", 1)
-        host = rest.split("/", 1)[0]
-        return f"{scheme}://{host}/{resolved.lstrip('/')}" if not resolved.startswith(host) else f"{scheme}://{resolved}"
+        authority = rest.split("/", 1)[0]
+        if resolved.startswith("/"):
+            return f"{scheme}://{authority}{resolved}"
+        return f"{scheme}://{resolved}"
     return resolved
 
 
