@@ -107,8 +107,9 @@ def aggregate(df: DataFrame, agg: Aggregator, columns: list[str]) -> DataFrame:
         yield pd.DataFrame([[out]], columns=agg.output_schema.fieldNames()).astype(object)
 
     buffers = df.select(*columns).mapInPandas(partial, agg.buffer_schema)
-    # One buffer row per input partition reaches the final task.
-    return buffers.coalesce(1).mapInPandas(final, agg.output_schema)
+    # One buffer row per input partition reaches the final task.  A shuffle (not coalesce,
+    # which would pull the partial phase into that single task too) keeps phase one parallel.
+    return buffers.repartition(1).mapInPandas(final, agg.output_schema)
 
 
 def register_mean_merge(spark: SparkSession, name: str = "mean_merge") -> str:

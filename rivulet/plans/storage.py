@@ -7,8 +7,6 @@ so a result row exists only if it survived the storage round trip.
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.plans.people import PEOPLE_SCHEMA, people
-from rivulet.session import local_path, work_dir
+from rivulet.session import work_dir
+from rivulet.sources.fs import data_files
 from rivulet.sources.jdbc import (
     embedded_derby_url,
     key_bounds,
@@ -147,7 +146,7 @@ def default_format_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
     with default_format(spark, "json"):
         src.write.save(target)
         back = spark.read.schema(PEOPLE_SCHEMA).load(target)
-    written = [n for n in os.listdir(local_path(target)) if n.startswith("part-")]
+    written = [p.rsplit("/", 1)[-1] for p in data_files(target)]
     if not written or not all(".json" in n for n in written):
         raise RuntimeError(f"expected JSON files in {target}, found {written[:3]}")
     return back.select("person_id", "name", "age")

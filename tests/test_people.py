@@ -133,3 +133,13 @@ def test_text_parsing_edge_cases(spark):
     records, rejected = pf.parse_text_people(lines)
     assert sorted(map(tuple, records.collect())) == [("f.txt", " bo ", -7), ("f.txt", "ann", 29), ("f.txt", "di", 5)]
     assert rejected.count() == 4
+
+
+def test_partial_buffers_are_computed_in_parallel(spark):
+    from rivulet.operators.aggregates import MeanOf, aggregate
+
+    df = spark.range(0, 1000, numPartitions=6).selectExpr("CAST(id AS INT) AS age")
+    result = aggregate(df, MeanOf("age"), ["age"])
+    assert result.first()[0] == 499.5
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" in plan or "SinglePartition" in plan
