@@ -165,7 +165,7 @@ def save_catalog_table(df: DataFrame, name: str, location: str) -> None:
 def people_warehouse_table(spark: SparkSession, tables_dir: str, name: str = "people_warehouse") -> DataFrame:
     """Create a catalog table of people, find it in the table listing, read it by name."""
     save_catalog_table(people(spark, tables_dir), name, work_dir(spark, "warehouse") + f"/{name}")
-    listed = {r.tableName for r in spark.sql("SHOW TABLES").collect()}
+    listed = {r.tableName for r in spark.sql(f"SHOW TABLES LIKE '{name}'").collect()}
     if name not in listed:
         raise RuntimeError(f"table {name} is missing from the catalog listing")
     return spark.table(name).select("person_id", "name", "age")
