@@ -13,6 +13,7 @@ messages count in the batch of their own timestamp.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -30,6 +31,7 @@ from rivulet.sources.fs import exists
 from rivulet.sources.landing import Landing, land_by_interval, plan_landing
 from rivulet.sources.message_log import read_log
 from rivulet.streaming.runner import (
+    BatchSizes,
     await_done,
     read_batches,
     run_foreach_batch,
@@ -658,26 +660,39 @@ def topic_rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 1
     backlog drains in steps of bounded size.  The input count of every batch is recorded.
     """
     root = work_dir(spark, "topic-rate-limited")
-    out = f"{root}/out"
     landed = land_clean_log(spark, tables_dir, max_records_per_file=cap)
+    result, _ = ingest_capped(spark, landed, cap, root)
+    return result
+
+
+def ingest_capped(spark: SparkSession, landed: Landing, cap: int, root: str) -> tuple[DataFrame, dict[int, int]]:
+    """Drain a landed log of files holding at most ``cap`` records, one file per trigger.
+
+    Returns the sink's content and the input row count of every batch (also written to
+    ``root/batch_sizes``).  Raises when a batch took more than ``cap`` records.
+    """
+    out = f"{root}/out"
     stream = decode(subscribe(spark, landed)).select(
         "topic", "partition", "offset", "key", "value"
     )
-    sizes: dict[int, int] = {}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        try:
-            write_batch(kept, out, batch_id)
-            sizes[batch_id] = kept.count()
-        finally:
-            kept.unpersist()
-
-    await_done(run_foreach_batch(stream, handle, f"{root}/checkpoint"))
+    listener = BatchSizes()
+    spark.streams.addListener(listener)
+    try:
+        query = await_done(run_foreach_batch(stream, plain_handler(out), f"{root}/checkpoint"))
+        # Progress events are delivered asynchronously; wait for the last batch's event.
+        last = query.lastProgress["batchId"] if query.lastProgress else -1
+        for _ in range(100):
+            if last < 0 or last in listener.of(query):
+                break
+            time.sleep(0.05)
+        sizes = {b: n for b, n in listener.of(query).items() if n > 0}
+    finally:
+        spark.streams.removeListener(listener)
     spark.createDataFrame(sorted(sizes.items()), "batch_id long, input_rows long").write.mode(
         "overwrite"
     ).parquet(f"{root}/batch_sizes")
     over = {b: n for b, n in sizes.items() if n > cap}
     if over:
         raise RuntimeError(f"batches above the cap of {cap}: {sorted(over.items())[:5]}")
-    return read_batches(spark, out, "topic string, partition int, offset bigint, key string, value string")
+    rows = read_batches(spark, out, "topic string, partition int, offset bigint, key string, value string")
+    return rows, sizes

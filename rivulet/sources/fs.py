@@ -79,7 +79,8 @@ def stamp_in_order(spark, paths: list[str], start_ms: int | None = None, step_ms
         return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = int(time.time() * 1000) if start_ms is None else start_ms
+    # Times lie in the past, so no file looks newer than the moment it is listed.
+    base = int(time.time() * 1000) - len(paths) * step_ms - step_ms if start_ms is None else start_ms
     first = jvm.org.apache.hadoop.fs.Path(paths[0])
     fs = first.getFileSystem(conf)
     for i, path in enumerate(paths):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.utils import AnalysisException
 
 
@@ -68,3 +68,30 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
+
+
+class BatchSizes(StreamingQueryListener):
+    """Collects the input row count of every batch of the queries it watches.
+
+    Progress events arrive on the driver after each batch commits, so counting costs no
+    extra job and covers every batch (the query's own progress list keeps only recent ones).
+    """
+
+    def __init__(self):
+        self.sizes: dict[str, dict[int, int]] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.sizes.setdefault(str(p.id), {})[int(p.batchId)] = int(p.numInputRows)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def of(self, query: StreamingQuery) -> dict[int, int]:
+        return dict(self.sizes.get(str(query.id), {}))

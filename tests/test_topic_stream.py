@@ -32,3 +32,12 @@ def test_matches_sql(spark, tables_mid, job, sql):
 def test_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(rows_of_spark(job(spark, odd)), rows_of_duck(duck(odd), sql))
+
+
+def test_rate_cap_holds_and_backlog_spans_batches(spark, tables_mid, tmp_path):
+    landed = ts.land_clean_log(spark, tables_mid, max_records_per_file=3000)
+    rows, sizes = ts.ingest_capped(spark, landed, 3000, str(tmp_path))
+    total = rows.count()
+    assert max(sizes.values()) <= 3000
+    assert len(sizes) >= -(-total // 3000)
+    assert sum(sizes.values()) == total
