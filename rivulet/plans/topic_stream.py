@@ -25,9 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import decode_utf8, interval_start, word_count, words
 from rivulet.operators.lookup import lookup_last_wins
-from rivulet.plans.topic_log import LOG, dedup_replays
+from rivulet.plans.topic_log import LOG, TOPIC_KEY_TOPIC_COUNTS_SQL, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
-from rivulet.sources.fs import exists
+from rivulet.sources.fs import exists, list_dirs
 from rivulet.sources.landing import Landing, land_by_interval, plan_landing
 from rivulet.sources.message_log import read_log
 from rivulet.streaming.runner import (
@@ -696,3 +696,73 @@ def ingest_capped(spark: SparkSession, landed: Landing, cap: int, root: str) ->
         raise RuntimeError(f"batches above the cap of {cap}: {sorted(over.items())[:5]}")
     rows = read_batches(spark, out, "topic string, partition int, offset bigint, key string, value string")
     return rows, sizes
+
+
+# -- stream_key_topic_counts -----------------------------------------------------------
+
+STREAM_KEY_TOPIC_COUNTS_SQL = TOPIC_KEY_TOPIC_COUNTS_SQL
+
+
+def merge_count_maps(left, right):
+    """Merge two topic-to-count maps by adding the counts of equal topics (a missing count is 0)."""
+    return F.map_zip_with(
+        left, right, lambda _k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    )
+
+
+def batch_topic_maps(batch: DataFrame) -> DataFrame:
+    """(key, m): per key, a map from topic to the key's messages of that topic in this batch.
+
+    Counted per (key, topic) first, so a busy key contributes one row per topic.
+    """
+    counts = batch.where(F.col("key").isNotNull()).groupBy("key", "topic").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("m"))
+
+
+def previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The latest snapshot written by an earlier batch (found by listing, so restarts work)."""
+    earlier = [
+        int(name.split("=", 1)[1])
+        for name, _ in list_dirs(root)
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
+    ]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{root}/batch_id={max(earlier)}")
+
+
+def stream_key_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, topic-to-count maps merged across micro-batches by adding counts.
+
+    The running maps are a snapshot table: each batch full-outer-joins the previous
+    snapshot with its own maps and merges them, so keys idle in a batch keep their map.
+    The result is the snapshot after the last batch.
+    """
+    root = work_dir(spark, "topic-key-maps")
+    snapshots = f"{root}/snapshots"
+    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir, batches=4)))
+    empty = F.create_map().cast("map<string,bigint>")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch_topic_maps(batch)
+        prev = previous_snapshot(batch.sparkSession, snapshots, batch_id)
+        if prev is None:
+            merged = fresh
+        else:
+            p, f = prev.alias("p"), fresh.alias("f")
+            merged = p.join(f, F.col("p.key") == F.col("f.key"), "full_outer").select(
+                F.coalesce("p.key", "f.key").alias("key"),
+                merge_count_maps(F.coalesce("p.m", empty), F.coalesce("f.m", empty)).alias("m"),
+            )
+        write_batch(merged, snapshots, batch_id)
+
+    await_done(run_foreach_batch(stream, handle, f"{root}/checkpoint"))
+    last = [int(n.split("=", 1)[1]) for n, _ in list_dirs(snapshots) if n.startswith("batch_id=")]
+    if not last:
+        return spark.createDataFrame([], "key string, topic_counts map<string,bigint>, messages bigint")
+    final = spark.read.parquet(f"{snapshots}/batch_id={max(last)}")
+    return final.select(
+        "key",
+        F.col("m").alias("topic_counts"),
+        F.aggregate(F.map_values("m"), F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("messages"),
+    )

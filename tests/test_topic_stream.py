@@ -20,6 +20,7 @@ CASES = [
     (ts.topic_batch_preview, ts.TOPIC_BATCH_PREVIEW_SQL),
     (ts.topic_decode_messages, ts.TOPIC_DECODE_MESSAGES_SQL),
     (ts.topic_rate_limited_ingest, ts.TOPIC_RATE_LIMITED_INGEST_SQL),
+    (ts.stream_key_topic_counts, ts.STREAM_KEY_TOPIC_COUNTS_SQL),
 ]
 
 
