@@ -28,7 +28,7 @@ from rivulet.operators.lookup import lookup_last_wins
 from rivulet.plans.topic_log import LOG, TOPIC_KEY_TOPIC_COUNTS_SQL, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
 from rivulet.sources.fs import exists, list_dirs
-from rivulet.sources.landing import Landing, land_by_interval, plan_landing
+from rivulet.sources.landing import Landing, land_by_interval, plan_landing, reuse_landing
 from rivulet.sources.message_log import read_log
 from rivulet.streaming.runner import (
     BatchSizes,
@@ -55,13 +55,22 @@ WORD_COUNT_SCHEMA = "batch_start timestamp, word string, cnt bigint"
 def land_clean_log(
     spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None, batches: int = 1
 ) -> Landing:
-    """Write the log without replays as stream input files of whole 3-second intervals.
+    """The log without replays as stream input files of whole 3-second intervals.
 
     ``batches`` asks for a backlog drained in at least that many micro-batches (jobs that
     stop, fail and resume need more than one).  With ``max_records_per_file`` no file holds
-    more records than that, and one file is taken per trigger.
+    more records than that, and one file is taken per trigger.  The clean log is landed once
+    per session and shape, and shared by every stream that reads it.
     """
-    log = read_log(spark, table_path(tables_dir, LOG))
+    source = table_path(tables_dir, LOG)
+    return reuse_landing(
+        spark, source, ("clean-log", max_records_per_file, batches),
+        lambda: _land_clean_log(spark, source, max_records_per_file, batches),
+    )
+
+
+def _land_clean_log(spark: SparkSession, source: str, max_records_per_file: int | None, batches: int) -> Landing:
+    log = read_log(spark, source)
     clean = dedup_replays(log)
     target = work_dir(spark, "clean-log-landed")
     # Counting the raw log reads only Parquet footers; replays make it a slight overestimate.

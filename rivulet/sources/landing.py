@@ -28,6 +28,40 @@ class Landing:
     files_per_batch: int
 
 
+# Landings made in this session, keyed by what was landed and how (see ``reuse_landing``).
+_LANDED: dict[tuple, Landing] = {}
+
+
+def source_version(path: str) -> tuple:
+    """(size, modification time) of every data file of a source, as a change marker."""
+    from pyarrow import fs as pafs
+
+    from rivulet.sources.fs import _resolve
+
+    fs, p = _resolve(path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.File:
+        return ((info.size, info.mtime_ns),)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))
+    return tuple(sorted((i.path, i.size, i.mtime_ns) for i in infos if i.type == pafs.FileType.File))
+
+
+def reuse_landing(spark, source: str, how: tuple, make) -> Landing:
+    """Land ``source`` once per session and configuration; later callers read the same files.
+
+    A landing is reused only while the source's files are unchanged and the landed folder
+    still exists, so several streaming jobs over one input share a single copy of it.
+    """
+    from rivulet.sources.fs import exists
+
+    key = (spark.sparkContext.applicationId, source, source_version(source), how)
+    landed = _LANDED.get(key)
+    if landed is None or not exists(landed.path):
+        landed = make()
+        _LANDED[key] = landed
+    return landed
+
+
 def plan_landing(df: DataFrame, rows: int, batches: int = 1, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> tuple[int, int]:
     """(files, files per trigger) for ``rows`` rows drained in at least ``batches`` micro-batches.
 
