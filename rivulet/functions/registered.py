@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# The greeting put in front of a name: "I am" in Chinese, as the greeting function's contract states.
+# The greeting put in front of a name: "I am" in Chinese.
 GREETING = "我是"
 
 # Java regex for one run of ASCII white space (space, tab, LF, VT, FF, CR).
