@@ -19,6 +19,7 @@ from rivulet.sources.fs import data_files
 from rivulet.sources.jdbc import (
     embedded_derby_url,
     key_bounds,
+    read_query,
     read_table_ranges,
     write_table,
 )
@@ -214,8 +215,7 @@ def people_db_append(spark: SparkSession, tables_dir: str, partitions: int = 4)
     """Append two records to the people database table and read the whole table back."""
     url, table = people_database(spark, tables_dir, ["name", "age"])
     append_people(spark, url, table, NEW_PEOPLE)
-    bounds = spark.read.jdbc(url, f"(SELECT MIN(\"age\") AS LO, MAX(\"age\") AS HI FROM {table}) B",
-                             properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}).first()
+    bounds = read_query(spark, url, f'SELECT MIN("age") AS LO, MAX("age") AS HI FROM {table}').first()
     lo = int(bounds["LO"]) if bounds["LO"] is not None else 0
     hi = int(bounds["HI"]) if bounds["HI"] is not None else 0
     df = read_table_ranges(spark, url, table, "age", lo, hi, partitions)
