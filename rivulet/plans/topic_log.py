@@ -134,13 +134,15 @@ FROM p GROUP BY topic, "partition"
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, late messages and the greatest lateness in ms."""
-    messages = log_messages(spark, tables_dir, ["timestamp"])
+    log = read_log(spark, table_path(tables_dir, LOG)).select("topic", "partition", "offset", "timestamp")
+    # Replayed copies are dropped inside the scan, on the same shuffle as the running maximum.
     scanned = previous_max(
-        messages.withColumn("ts_us", F.unix_micros("timestamp")),
+        log.withColumn("ts_us", F.unix_micros("timestamp")),
         ["topic", "partition"],
         "offset",
         "ts_us",
         "prev_us",
+        drop_repeats=True,
     )
     lateness = F.when(F.col("prev_us") > F.col("ts_us"), F.col("prev_us") - F.col("ts_us"))
     return scanned.groupBy("topic", "partition").agg(

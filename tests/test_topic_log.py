@@ -27,3 +27,17 @@ def test_matches_sql(spark, tables_mid, job, sql):
 def test_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(rows_of_spark(job(spark, odd)), rows_of_duck(duck(odd), sql))
+
+
+def test_previous_max_with_small_chunks_and_copies(spark):
+    from rivulet.operators.scan import previous_max
+
+    rows = [("t", 0, o, ts) for o, ts in [(1, 5), (2, 3), (3, 9), (3, 9), (4, 1), (5, 10), (6, 2), (7, 2)]]
+    rows += [("t", 1, 1, 4), ("u", 0, 9, 1)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, v long")
+    got = sorted(map(tuple, previous_max(df, ["topic", "partition"], "offset", "v", "p", chunk_width=2, drop_repeats=True).collect()))
+    assert got == [
+        ("t", 0, 1, 5, None), ("t", 0, 2, 3, 5), ("t", 0, 3, 9, 5), ("t", 0, 4, 1, 9),
+        ("t", 0, 5, 10, 9), ("t", 0, 6, 2, 10), ("t", 0, 7, 2, 10),
+        ("t", 1, 1, 4, None), ("u", 0, 9, 1, None),
+    ]
