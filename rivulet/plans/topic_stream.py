@@ -545,22 +545,34 @@ class InjectedFailure(RuntimeError):
     """A failure raised on purpose between the data write and the ledger write."""
 
 
-def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int]):
-    failed: set[int] = set()
+def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int], fail_after_ledger: set[int] = frozenset()):
+    """Store a batch's counts, then record its offsets in the ledger.
+
+    ``fail_once_at`` injects one failure between the two writes for those batch ids;
+    ``fail_after_ledger`` injects one after the ledger write, before the batch commits, so
+    the replayed batch finds its ledger entry and is skipped.
+    """
+    failed: set[tuple[str, int]] = set()
+
+    def fail_once(stage: str, batch_id: int) -> None:
+        if (stage, batch_id) not in failed:
+            failed.add((stage, batch_id))
+            raise InjectedFailure(f"failure injected {stage} of batch {batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         entry = f"{ledger}/batch_id={batch_id}"
         if exists(f"{entry}/_SUCCESS"):
             return  # already stored and recorded by an earlier attempt
         write_batch(batch_word_counts(batch), out, batch_id)
-        if batch_id in fail_once_at and batch_id not in failed:
-            failed.add(batch_id)
-            raise InjectedFailure(f"failure injected after storing batch {batch_id}")
+        if batch_id in fail_once_at:
+            fail_once("after the data write", batch_id)
         ranges = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
         )
         # One small file per batch: the ledger entry appears only once the counts are stored.
         ranges.coalesce(1).write.mode("overwrite").parquet(entry)
+        if batch_id in fail_after_ledger:
+            fail_once("after the ledger write", batch_id)
 
     return handle
 
@@ -575,14 +587,18 @@ def read_committed(spark: SparkSession, out: str, ledger: str, schema: str) -> D
 
 
 def topic_exactly_once_word_count(
-    spark: SparkSession, tables_dir: str, fail_once_at: Iterable[int] = (0, 2), max_restarts: int = 10
+    spark: SparkSession,
+    tables_dir: str,
+    fail_once_at: Iterable[int] = (0, 2),
+    fail_after_ledger: Iterable[int] = (1,),
+    max_restarts: int = 10,
 ) -> DataFrame:
     """Per-batch word counts stored with an offset ledger written after the data; failures
     injected between the two writes are survived by restarting from the checkpoint."""
     root = work_dir(spark, "topic-exactly-once")
     out, ledger = f"{root}/out", f"{root}/ledger"
     landed = land_clean_log(spark, tables_dir, batches=4)
-    handler = exactly_once_handler(out, ledger, set(fail_once_at))
+    handler = exactly_once_handler(out, ledger, set(fail_once_at), set(fail_after_ledger))
     for _ in range(max_restarts + 1):
         query = run_foreach_batch(decode(subscribe(spark, landed)), handler, f"{root}/checkpoint")
         try:

@@ -53,3 +53,9 @@ def test_window_rejects_bad_lengths(length, slide):
 def test_window_counts_over_several_micro_batches(spark, tables_mid):
     got = ss.socket_window_word_count(spark, tables_mid, batches=5)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.SOCKET_WINDOW_WORD_COUNT_SQL))
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_graceful_stop_at_any_batch(spark, tables_small, stop_after):
+    got = ss.socket_graceful_stop(spark, tables_small, stop_after_batches=stop_after)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ss.SOCKET_GRACEFUL_STOP_SQL))

@@ -42,3 +42,15 @@ def test_rate_cap_holds_and_backlog_spans_batches(spark, tables_mid, tmp_path):
     assert max(sizes.values()) <= 3000
     assert len(sizes) >= -(-total // 3000)
     assert sum(sizes.values()) == total
+
+
+@pytest.mark.parametrize("between,after", [((), ()), ((1,), ()), ((), (0, 1)), ((0, 1, 2, 3), (0, 2))])
+def test_exactly_once_under_failures(spark, tables_small, between, after):
+    got = ts.topic_exactly_once_word_count(spark, tables_small, fail_once_at=between, fail_after_ledger=after)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL))
+
+
+@pytest.mark.parametrize("per_run", [1, 2, 3])
+def test_resumable_counts_whatever_the_stops(spark, tables_small, per_run):
+    got = ts.topic_word_count_resumable(spark, tables_small, batches_per_run=per_run)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_WORD_COUNT_RESUMABLE_SQL))
