@@ -59,3 +59,8 @@ def test_window_counts_over_several_micro_batches(spark, tables_mid):
 def test_graceful_stop_at_any_batch(spark, tables_small, stop_after):
     got = ss.socket_graceful_stop(spark, tables_small, stop_after_batches=stop_after)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ss.SOCKET_GRACEFUL_STOP_SQL))
+
+
+def test_database_sink_survives_a_failure_between_rows_and_ledger(spark, tables_small):
+    got = ss.socket_lines_to_database(spark, tables_small, fail_once_at=(0, 2))
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ss.SOCKET_LINES_TO_DATABASE_SQL))
