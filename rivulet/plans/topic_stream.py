@@ -33,6 +33,7 @@ from rivulet.sources.message_log import read_log
 from rivulet.streaming.runner import (
     BatchSizes,
     await_done,
+    write_batch_once,
     read_batches,
     run_foreach_batch,
     stream_files,
@@ -242,31 +243,47 @@ WHERE key IS NOT NULL GROUP BY 1
 
 KEY_STATE_SCHEMA = "messages long, last_us long"
 KEY_OUTPUT_SCHEMA = "key string, messages long, last_us long"
+KEY_SUMMARY_SCHEMA = "key string, n long, last_us long, batch_id long"
 
 
 def update_key_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a key's new messages into (messages, last timestamp) and emit the new state.
+    """Fold a key's new batch summaries into (messages, last timestamp) and emit the new state.
 
-    The key's rows arrive in chunks, each folded with vectorised pandas, so a very busy key
-    never needs all its rows in memory at once.
+    Each input row already summarises one micro-batch of the key (message count and latest
+    time), so even the busiest key brings one row per micro-batch.
     """
     messages, last_us = state.get if state.exists else (0, None)
     for pdf in batches:
-        messages += len(pdf)
+        messages += int(pdf["n"].sum())
         if len(pdf):
-            m = int(pdf["ts_us"].max())
+            m = int(pdf["last_us"].max())
             last_us = m if last_us is None else max(last_us, m)
     state.update((messages, last_us))
     yield pd.DataFrame({"key": [key[0]], "messages": [messages], "last_us": [last_us]})
 
 
 def stream_keyed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key, messages sent and the latest timestamp, carried in user-defined state."""
+    """Per key, messages sent and the latest timestamp, carried in user-defined state.
+
+    Two chained streams: the first reduces every micro-batch to one summary row per key with
+    built-in partial aggregation (so a key holding a large share of the messages costs one
+    row per task), the second folds those summaries into per-key state kept in its
+    checkpoint and writes the keys it changed after every batch.
+    """
     root = work_dir(spark, "topic-keyed-state")
-    changes = f"{root}/changes"
+    summaries, changes = f"{root}/summaries", f"{root}/changes"
     stream = decode(subscribe(spark, land_clean_log(spark, tables_dir)))
-    keyed = stream.where(F.col("key").isNotNull()).select("key", F.unix_micros("timestamp").alias("ts_us"))
-    updates = keyed.groupBy("key").applyInPandasWithState(
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        per_key = batch.where(F.col("key").isNotNull()).groupBy("key").agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("timestamp")).alias("last_us")
+        )
+        write_batch_once(per_key, summaries, batch_id)
+
+    await_done(run_foreach_batch(stream, summarise, f"{root}/checkpoint-summaries"))
+
+    summary_stream = stream_files(spark, summaries, KEY_SUMMARY_SCHEMA, files_per_batch=None)
+    updates = summary_stream.groupBy("key").applyInPandasWithState(
         update_key_state, KEY_OUTPUT_SCHEMA, KEY_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -276,7 +293,7 @@ def stream_keyed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("checkpointLocation", f"{root}/checkpoint-state")
         .trigger(availableNow=True)
         .start()
     )
