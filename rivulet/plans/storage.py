@@ -20,6 +20,7 @@ from rivulet.sources.jdbc import (
     embedded_derby_url,
     key_bounds,
     read_query,
+    read_table_partitioned,
     read_table_ranges,
     write_table,
 )
@@ -189,7 +190,7 @@ def scan_jdbc_people(spark: SparkSession, tables_dir: str, partitions: int = 4)
     """Read the people database table in parallel range reads over person_id."""
     url, table = people_database(spark, tables_dir, ["person_id", "name", "age"])
     lo, hi = key_bounds(people(spark, tables_dir), "person_id")
-    df = read_table_ranges(spark, url, table, "person_id", lo, hi, partitions)
+    df = read_table_partitioned(spark, url, table, "person_id", lo, hi, partitions)
     return df.select(
         F.col("person_id").cast("bigint"), F.col("name").cast("string"), F.col("age").cast("int")
     )

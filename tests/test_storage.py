@@ -41,3 +41,17 @@ def test_csv_keeps_awkward_strings(spark, scratch):
     path = st.save_as(df, "csv", os.path.join(scratch, "c"), st.CSV_EXACT)
     back = st.load_as(spark, "csv", path, st.PEOPLE_SCHEMA, st.CSV_EXACT)
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_partitioned_reads_neither_lose_nor_repeat_edge_rows(spark, tables_small):
+    from rivulet.sources import jdbc
+
+    url, table = st.people_database(spark, tables_small, ["person_id", "name", "age"])
+    lo, hi = jdbc.key_bounds(st.people(spark, tables_small), "person_id")
+    expected = sorted(map(tuple, st.people(spark, tables_small).collect()))
+    for n in (1, 3, 7):
+        for read in (jdbc.read_table_ranges, jdbc.read_table_partitioned):
+            df = read(spark, url, table, "person_id", lo, hi, n)
+            assert df.rdd.getNumPartitions() == n
+            got = sorted((int(r[0]), r[1], None if r[2] is None else int(r[2])) for r in df.collect())
+            assert got == expected
