@@ -84,7 +84,7 @@ def topic_words_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- topic_dedup_replays ---------------------------------------------------------------
 
 TOPIC_DEDUP_REPLAYS_SQL = r"""
-SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp",
+SELECT topic, "partition", "offset", any_value("timestamp")::TIMESTAMP AS "timestamp",
        any_value(key) AS key, any_value(value) AS value, count(*)::BIGINT AS copies
 FROM topic_messages GROUP BY topic, "partition", "offset"
 """

@@ -131,7 +131,7 @@ def batch_word_counts(batch: DataFrame) -> DataFrame:
 # -- topic_word_count_per_batch --------------------------------------------------------
 
 TOPIC_WORD_COUNT_PER_BATCH_SQL = r"""
-SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3) AS batch_start, word,
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS batch_start, word,
        count(*)::BIGINT AS cnt
 FROM (SELECT "timestamp", unnest(regexp_split_to_array(decode(value), '[ \t\n\x0B\f\r]+')) AS word
       FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
@@ -236,7 +236,7 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- stream_keyed_state ----------------------------------------------------------------
 
 STREAM_KEYED_STATE_SQL = """
-SELECT decode(key) AS key, count(*)::BIGINT AS messages, max("timestamp") AS last_ts
+SELECT decode(key) AS key, count(*)::BIGINT AS messages, max("timestamp")::TIMESTAMP AS last_ts
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
 WHERE key IS NOT NULL GROUP BY 1
 """
@@ -339,7 +339,7 @@ def stream_line_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STREAM_TOPIC_JOIN_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
-                  decode(key) AS key, to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3) AS b
+                  decode(key) AS key, to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS b
            FROM topic_messages WHERE key IS NOT NULL)
 SELECT c.b AS batch_start, c.key, c."partition" AS chat_partition, c."offset" AS chat_offset,
        t."partition" AS text_partition, t."offset" AS text_offset
@@ -404,7 +404,7 @@ def stream_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- stream_batch_metrics --------------------------------------------------------------
 
 STREAM_BATCH_METRICS_SQL = r"""
-SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3) AS batch_start,
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS batch_start,
        count(*)::BIGINT AS records,
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS tombstones,
        count(*) FILTER (WHERE octet_length(value) = 0)::BIGINT AS empty_values,
@@ -458,7 +458,7 @@ def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- topic_offset_ranges_per_batch -----------------------------------------------------
 
 TOPIC_OFFSET_RANGES_PER_BATCH_SQL = """
-SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3) AS batch_start, topic, "partition",
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS batch_start, topic, "partition",
        min("offset") AS from_offset, max("offset") + 1 AS until_offset,
        count(DISTINCT "offset")::BIGINT AS messages
 FROM topic_messages GROUP BY 1, 2, 3
@@ -634,7 +634,7 @@ def topic_exactly_once_word_count(
 
 TOPIC_BATCH_PREVIEW_SQL = """
 SELECT batch_start, rank::INTEGER AS rank, topic, "partition", "offset", key, value FROM (
-  SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3) AS batch_start, topic, "partition",
+  SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS batch_start, topic, "partition",
          "offset", decode(key) AS key, decode(value) AS value,
          row_number() OVER (PARTITION BY floor(epoch_us("timestamp") / 3000000)
                             ORDER BY topic, "partition", "offset") AS rank
@@ -669,7 +669,8 @@ def topic_batch_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 ALL_TOPICS = ("tp-text", "tp-chat", "tp-logs")
 
 TOPIC_DECODE_MESSAGES_SQL = """
-SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
+SELECT topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", decode(key) AS key,
+       decode(value) AS value
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
 WHERE topic IN ('tp-text', 'tp-chat', 'tp-logs')
 """
