@@ -30,6 +30,7 @@ from rivulet.session import read_table, table_path, work_dir
 from rivulet.sources.fs import exists, list_dirs
 from rivulet.sources.landing import Landing, land_by_interval, plan_landing, reuse_landing
 from rivulet.sources.message_log import read_log
+from rivulet.streaming.control import run_in_steps
 from rivulet.streaming.runner import (
     BatchSizes,
     await_done,
@@ -164,26 +165,6 @@ WHERE word <> '' GROUP BY word
 """
 
 
-def committed_batches(query) -> int:
-    """Number of batches with input that the query has committed (progress is reported after commit)."""
-    return len({p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0})
-
-
-def run_in_steps(make_stream, handler, checkpoint: str, batches_per_run: int = 1, max_runs: int = 10_000) -> int:
-    """Run a query from ``checkpoint`` repeatedly, stopping each run after a few committed
-    batches, until a run drains the input.  Returns the number of runs."""
-    for run in range(1, max_runs + 1):
-        query = run_foreach_batch(make_stream(), handler, checkpoint)
-        while True:
-            if query.awaitTermination(0.2):
-                await_done(query)
-                return run
-            if committed_batches(query) >= batches_per_run:
-                query.stop()
-                break
-    raise RuntimeError("the stream did not drain within the allowed number of runs")
-
-
 def topic_word_count_resumable(spark: SparkSession, tables_dir: str, batches_per_run: int = 1) -> DataFrame:
     """Total word counts from a stream stopped and restarted from its checkpoint after
     every ``batches_per_run`` batches; the first start reads from the earliest offsets."""
