@@ -1,11 +1,11 @@
 """Streaming jobs over the message log.
 
-The stream reads the *clean* log: the copy that the replay-removal job writes (one row per
-log position, producer retries kept), landed as files of whole 3-second intervals of the
-message timestamp.  Because every copy of a replayed record carries the same timestamp, the
-copies are collapsed before landing and no streaming state is needed to drop them later; and
-because an interval never straddles two files, each micro-batch holds complete batches, so
-per-batch results are final when their micro-batch ends.
+The stream reads the *clean* log: the log reduced to one row per position by the same
+replay removal as ``topic_dedup_replays`` (producer retries kept), landed as files of whole
+3-second intervals of the message timestamp.  Copies are collapsed before landing, so no
+streaming state is needed to drop them later; and because an interval never straddles two
+files, each micro-batch holds complete batches, so per-batch results are final when their
+micro-batch ends.
 
 A message's batch is its producer timestamp floored to 3 seconds since the epoch; late
 messages count in the batch of their own timestamp.
