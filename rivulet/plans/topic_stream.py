@@ -505,9 +505,12 @@ def topic_read_from_stored_offsets(spark: SparkSession, tables_dir: str, group:
     lowest = clean.groupBy("topic", "partition").agg(F.min("offset").alias("lo"))
     stored = stored_offsets(read_table(spark, tables_dir, "offset_commits"), group)
     # Start positions: one row per topic partition, so the table is as small as the partition count.
-    starts = lowest.join(stored, ["topic", "partition"], "left").select(
+    start_table = f"{root}/starts"
+    lowest.join(stored, ["topic", "partition"], "left").select(
         "topic", "partition", F.greatest(F.coalesce("stored", "lo"), F.col("lo")).alias("start")
-    ).persist()
+    ).write.mode("overwrite").parquet(start_table)
+    # Written once and read back: the stream and the report use the same start positions.
+    starts = spark.read.parquet(start_table)
     assigned = subscribe(spark, landed).join(F.broadcast(starts), ["topic", "partition"]).where(
         F.col("offset") >= F.col("start")
     )
