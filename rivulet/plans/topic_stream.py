@@ -24,7 +24,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import decode_utf8, interval_start, word_count, words
-from rivulet.operators.lookup import lookup_last_wins
+from rivulet.operators.lookup import checked_broadcast, lookup_last_wins
 from rivulet.plans.topic_log import LOG, TOPIC_KEY_TOPIC_COUNTS_SQL, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
 from rivulet.sources.fs import exists, list_dirs
@@ -511,7 +511,7 @@ def topic_read_from_stored_offsets(spark: SparkSession, tables_dir: str, group:
     ).write.mode("overwrite").parquet(start_table)
     # Written once and read back: the stream and the report use the same start positions.
     starts = spark.read.parquet(start_table)
-    assigned = subscribe(spark, landed).join(F.broadcast(starts), ["topic", "partition"]).where(
+    assigned = subscribe(spark, landed).join(checked_broadcast(starts), ["topic", "partition"]).where(
         F.col("offset") >= F.col("start")
     )
 
