@@ -25,8 +25,9 @@ def score_against(vectors: DataFrame, reference: DataFrame, column: str = "embed
     ``reference`` holds exactly one row, so broadcasting it is bounded by construction:
     every executor receives the vector once and every task scores its rows locally.
     """
-    ref = F.broadcast(reference.select(F.col(column).alias("__ref")).limit(1))
-    return vectors.crossJoin(ref).select("vec_id", dot_with(F.col(column), F.col("__ref")).alias("score"))
+    ref = F.broadcast(reference.select(F.lit(1).alias("__one"), F.col(column).alias("__ref")).limit(1))
+    keyed = vectors.withColumn("__one", F.lit(1))
+    return keyed.join(ref, "__one").select("vec_id", dot_with(F.col(column), F.col("__ref")).alias("score"))
 
 
 def broadcast_vector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
