@@ -101,3 +101,49 @@ def test_running_totals_keep_idle_words(spark, tables):
         (ep(at(6)), "tp-chat", 1, 10, 11, 1),
         (ep(at(9)), "tp-chat", 1, 11, 12, 1),
     ]
+
+
+LINES = "line_id bigint, file_name string, line string"
+
+
+def test_json_people_edge_cases(spark, tables):
+    from rivulet.plans import people_files as pf
+
+    # Made-up people lines covering the loader's rules.
+    lines = [
+        '{"name":"Ann","age":23}',
+        "",
+        '{"name":"Bo","age":"23"}',
+        '{"name":"Cy","age":23.0}',
+        '{"name":"Di","age":99999999999999999999}',
+        '{"name":"Ed"',
+        '{ "age" : 7 , "name" : "\\u00c9mile", "nick": "E" }',
+        '{"name":null,"age":null}',
+        '{"name":5,"age":-4}',
+        '[1, 2]',
+        '{"Name":"caps","age":1}',
+    ]
+    tables("person_lines", [(i, "people-000-00001.json", t) for i, t in enumerate(lines)], LINES)
+    got = sorted(pf.people_json_load(spark, tables.dir).collect(), key=lambda r: str(r.name))
+    assert [(r.name, r.age) for r in got] == sorted(
+        [("Ann", 23), ("Bo", None), ("Cy", None), ("Di", None), ("Émile", 7), (None, None), (None, -4), (None, 1)],
+        key=lambda t: str(t[0]),
+    )
+    schema = {r.column_name: r.data_type for r in pf.people_json_schema(spark, tables.dir).collect()}
+    assert schema == {"name": "string", "age": "string", "nick": "string", "Name": "string"}
+    report = {r.field: (r.found, r.ok) for r in pf.people_typed_check(spark, tables.dir).collect()}
+    assert report == {"name": ("string", True), "age": ("string", False)}
+
+
+def test_json_schema_number_rules(spark, tables):
+    from rivulet.plans import people_files as pf
+
+    # Made-up lines: whole numbers only, a fraction among numbers, only nulls, an oversized integer.
+    lines = [
+        '{"a":1,"b":1,"c":null,"d":1}',
+        '{"a":2,"b":2.5,"c":null,"d":123456789012345678901}',
+        '{"a":null}',
+    ]
+    tables("person_lines", [(i, "people-000-00002.json", t) for i, t in enumerate(lines)], LINES)
+    schema = {r.column_name: r.data_type for r in pf.people_json_schema(spark, tables.dir).collect()}
+    assert schema == {"a": "bigint", "b": "double", "c": "string", "d": "double"}
