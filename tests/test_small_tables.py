@@ -147,3 +147,15 @@ def test_json_schema_number_rules(spark, tables):
     tables("person_lines", [(i, "people-000-00002.json", t) for i, t in enumerate(lines)], LINES)
     schema = {r.column_name: r.data_type for r in pf.people_json_schema(spark, tables.dir).collect()}
     assert schema == {"a": "bigint", "b": "double", "c": "string", "d": "double"}
+
+
+def test_rerun_batch_replaces_its_text_directory(spark, tmp_path):
+    from rivulet.sources.files import read_group_text_dirs, write_group_text_dirs
+
+    root = str(tmp_path / "dirs")
+    first = spark.createDataFrame([("wc-1.txt", "(a,1)"), ("wc-1.txt", "(b,2)"), ("wc-2.txt", "(c,1)")], "d string, v string")
+    write_group_text_dirs(first, "d", "v", root).collect()
+    again = spark.createDataFrame([("wc-1.txt", "(a,3)")], "d string, v string")
+    write_group_text_dirs(again, "d", "v", root).collect()
+    got = sorted(map(tuple, read_group_text_dirs(spark, root).collect()))
+    assert got == [("wc-1.txt", "(a,3)"), ("wc-2.txt", "(c,1)")]
