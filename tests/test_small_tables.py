@@ -159,3 +159,13 @@ def test_rerun_batch_replaces_its_text_directory(spark, tmp_path):
     write_group_text_dirs(again, "d", "v", root).collect()
     got = sorted(map(tuple, read_group_text_dirs(spark, root).collect()))
     assert got == [("wc-1.txt", "(a,3)"), ("wc-2.txt", "(c,1)")]
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from rivulet.operators.lookup import checked_broadcast, fits_broadcast
+
+    small = spark.range(3)
+    assert fits_broadcast(small, 3) and not fits_broadcast(small, 2)
+    hinted = checked_broadcast(small, 3)._jdf.queryExecution().logical().toString()
+    unhinted = checked_broadcast(small, 2)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
