@@ -79,11 +79,7 @@ def _land_clean_log(spark: SparkSession, source: str, max_records_per_file: int
     files, per_batch = plan_landing(log, log.count(), batches)
     interval = interval_start("timestamp", BATCH_SECONDS)
     if max_records_per_file:
-        spark.conf.set("spark.sql.files.maxRecordsPerFile", str(int(max_records_per_file)))
-        try:
-            land_by_interval(clean, interval, target, files=files)
-        finally:
-            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+        land_by_interval(clean, interval, target, files=files, max_records_per_file=max_records_per_file)
         return Landing(target, files, 1)
     land_by_interval(clean, interval, target, files=files)
     return Landing(target, files, per_batch)

@@ -80,6 +80,7 @@ def land_by_interval(
     target: str,
     files: int | None = None,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    max_records_per_file: int | None = None,
 ) -> str:
     """Write ``df`` to ``target`` as range-partitioned files of whole intervals.
 
@@ -95,6 +96,7 @@ def land_by_interval(
         .sortWithinPartitions("__interval")
         .drop("__interval")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", str(int(max_records_per_file or 0)))
         .parquet(target)
     )
     stamp_in_order(df.sparkSession, sorted(data_files(target), key=_task_index))
