@@ -169,3 +169,20 @@ def test_broadcast_only_within_the_bound(spark):
     hinted = checked_broadcast(small, 3)._jdf.queryExecution().logical().toString()
     unhinted = checked_broadcast(small, 2)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
+
+
+def test_text_people_teens_from_built_files(spark, tables):
+    from rivulet.plans import people_files as pf
+
+    # Made-up comma-separated people lines, including lines that must be rejected.
+    lines = ["Ann, 13", " Bo ,19 ", "Cy,20", "Di,12", "", "Ed", "Fay,x", "Gus, 15, extra", "Hal,99999999999", "Ann, 13"]
+    rows = [(i, "people-000-00003.txt", t) for i, t in enumerate(lines)]
+    rows.append((100, "people-000-00004.json", '{"name":"Jo","age":14}'))
+    tables("person_lines", rows, LINES)
+    got = sorted(map(tuple, pf.people_text_teens(spark, tables.dir).collect()))
+    assert got == sorted([
+        ("people-000-00003.txt", "Ann", 13), ("people-000-00003.txt", " Bo ", 19),
+        ("people-000-00003.txt", "Gus", 15), ("people-000-00003.txt", "Ann", 13),
+    ])
+    scanned = sorted(r.value for r in pf.scan_text_lines(spark, tables.dir).collect())
+    assert scanned == sorted(lines)
