@@ -186,3 +186,14 @@ def test_text_people_teens_from_built_files(spark, tables):
     ])
     scanned = sorted(r.value for r in pf.scan_text_lines(spark, tables.dir).collect())
     assert scanned == sorted(lines)
+
+
+def test_queue_arrays_with_null_only_batch_and_extremes(spark, tables):
+    from rivulet.plans import queue as qu
+
+    rows = [(1, 0, 7), (2, 0, 6), (3, 0, 7), (4, 0, None), (5, 1, None), (6, 2, 2147483647), (7, 2, -2147483648)]
+    tables("queue_numbers", rows, "row_id bigint, batch_no int, value int")
+    got = {r.batch_no: (r.batch_values, r.first_value, r.total) for r in qu.queue_batch_arrays(spark, tables.dir).collect()}
+    assert got == {0: ([6, 7, 7], 6, 20), 1: ([], None, 0), 2: ([-2147483648, 2147483647], -2147483648, -1)}
+    succ = {r.row_id: r.next_value for r in qu.queue_value_successor(spark, tables.dir).collect()}
+    assert succ[6] == 2147483648 and succ[4] is None
