@@ -127,8 +127,8 @@ def _bucket(content: Column) -> tuple[Column, Column]:
     return F.floor(spread / 32768), spread % 32768
 
 
-def _sets_of(docs: DataFrame, contents: DataFrame) -> DataFrame:
-    """(content, shingles) for the given contents and few others, once each.
+def _sets_of(docs: DataFrame, contents: DataFrame, form: Callable[[np.ndarray], np.ndarray] = lambda s: s) -> DataFrame:
+    """(content, size, shingles) for the given contents, once each; ``form`` is what to store of a set.
 
     A bitmap of fixed size marks the wanted contents, so that texts need not be shuffled to find them.
     """
@@ -149,24 +149,57 @@ def _sets_of(docs: DataFrame, contents: DataFrame) -> DataFrame:
                     continue
                 spread = content % (_BUCKETS * 32768)
                 if wanted[spread >> 3] >> (spread & 7) & 1:
-                    found[content] = s.tobytes()
+                    found[content] = (len(s), form(s).tobytes())
             done.update(found)
             if len(done) > 1_000_000:
                 done.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["content", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), *(pa.array([x[i] for x in found.values()], t) for i, t in ((0, pa.int64()), (1, pa.binary())))],
+                names=["content", "size", "shingles"],
+            )
 
-    rows = docs.select("text").mapInArrow(sets_of, "content long, shingles binary")
+    rows = docs.select("text").mapInArrow(sets_of, "content long, size long, shingles binary")
     return rows.join(contents, "content", "left_semi").dropDuplicates(["content"])
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A bit for each hashed shingle, four times as many bits as the largest set has shingles."""
-    bits = max(64, 1 << (4 * max(map(len, sets)) - 1).bit_length())
-    maps = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, s in zip(maps, sets):
-        at = (s & np.uint64(bits - 1)).astype(np.int64)
-        np.bitwise_or.at(row, at >> 3, (1 << (at & 7)).astype(np.uint8))
-    return maps.view(np.uint64)
+def bitmap(shingles: np.ndarray, size: int | None = None) -> np.ndarray:
+    """A bit for each hashed shingle, in at least four bits for each of ``size`` shingles."""
+    bits = max(64, 1 << (4 * int(size or len(shingles)) - 1).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(shingles & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks, bitorder="little").view(np.uint64)
+
+
+def may_link(size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether sets with these bitmaps could link: a shingle whose bit the other set lacks is not shared."""
+    missing = np.bitwise_count(own & ~others).sum(1, dtype=np.int64)
+    lacking = np.bitwise_count(~own & others).sum(1, dtype=np.int64)
+    most = np.minimum(size - missing, sizes - lacking)
+    return UNITED * most >= SHARED * (size + sizes - most)
+
+
+def screened(labels: np.ndarray, sizes: np.ndarray, maps: list[np.ndarray]) -> np.ndarray:
+    """Which documents of a tile could link with one of another label, by size band and bitmaps."""
+    possible, words = np.zeros(len(sizes), bool), np.array([len(m) for m in maps])
+    for width in np.unique(words):
+        own = np.flatnonzero(words == width)
+        wider = np.flatnonzero(words == 2 * width)
+        # A bitmap twice as long is folded; sets in one size band differ by no more than that.
+        folded = [maps[i][:width] | maps[i][width:] for i in wider]
+        members = np.concatenate([own, wider])
+        stack = np.stack([*(maps[i] for i in own), *folded])
+        order = np.argsort(sizes[members], kind="stable")
+        members, stack = members[order], stack[order]
+        ordered = sizes[members]
+        ends = np.searchsorted(ordered, UNITED * ordered // SHARED, "right")
+        for i in np.flatnonzero(words[members] == width):
+            for start in range(i + 1, ends[i], 1024):
+                part = np.arange(start, min(start + 1024, ends[i]))
+                part = part[labels[members[part]] != labels[members[i]]]
+                near = members[part[may_link(ordered[i], stack[i], ordered[part], stack[part])]]
+                possible[near] = True
+                possible[members[i]] |= len(near) > 0
+    return possible
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -186,7 +219,8 @@ def groups_in_tile(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray])
         return [(ids[0], ids[1])] if labels[0] != labels[1] and linked(*sets) else []
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, labels, sets = ids[order], labels[order], [sets[i] for i in order]
-    sizes, maps = np.array([len(s) for s in sets]), _bitmaps(sets)
+    sizes = np.array([len(s) for s in sets])
+    maps = np.stack([bitmap(s, sizes[-1]) for s in sets])
     waiting, edges = np.ones(len(ids), bool), []
     for seed in range(len(ids)):
         queue = [seed] if waiting[seed] else []
@@ -202,11 +236,7 @@ def groups_in_tile(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray])
             near = low + np.flatnonzero(waiting[low:high])
             for start in range(0, len(near), 1024):
                 part = near[start : start + 1024]
-                # Shingles whose bit the other lacks cannot be shared.
-                missing = np.bitwise_count(maps[at] & ~maps[part]).sum(1, dtype=np.int64)
-                lacking = np.bitwise_count(~maps[at] & maps[part]).sum(1, dtype=np.int64)
-                most = np.minimum(sizes[at] - missing, sizes[part] - lacking)
-                for other in part[UNITED * most >= SHARED * (sizes[at] + sizes[part] - most)].tolist():
+                for other in part[may_link(sizes[at], maps[at], sizes[part], maps[part])].tolist():
                     if linked(sets[at], sets[other]):
                         edges.append((ids[at], ids[other]))
                         waiting[other] = False
@@ -214,54 +244,80 @@ def groups_in_tile(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray])
     return edges
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges of each tile; the rows come sorted by tile."""
+def _by_tile(work: Callable[[list[dict]], list[dict]], schema: pa.Schema):
+    """Apply ``work`` to the rows of each tile; the rows come sorted by tile."""
 
-    def found(rows: list[tuple]) -> list[tuple[int, int]]:
-        if len(rows) < 2:
-            return []
-        return groups_in_tile(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [np.frombuffer(r[2], np.uint64) for r in rows])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, rows = None, []
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if (at := (row["key"], row["i"], row["j"])) != tile:
+                    out += work(rows) if len(rows) > 1 else []
+                    tile, rows = at, []
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(out, schema)
+        yield pa.RecordBatch.from_pylist(work(rows) if len(rows) > 1 else [], schema)
 
-    tile, rows = None, []
-    for batch in batches:
-        edges = []
-        for key, i, j, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "i", "j", "content", "label", "shingles"))):
-            if (key, i, j) != tile:
-                edges += found(rows)
-                tile, rows = (key, i, j), []
-            rows.append(row)
-        yield _edge_batch(edges)
-    yield _edge_batch(found(rows))
+    return run
+
+
+_TILE = [("key", pa.int64()), ("i", pa.int64()), ("j", pa.int64()), ("content", pa.int64()), ("label", pa.int64())]
+
+
+def _screen(rows: list[dict]) -> list[dict]:
+    labels, sizes = np.array([r["label"] for r in rows]), np.array([r["size"] for r in rows])
+    possible = screened(labels, sizes, [np.frombuffer(r["shingles"], np.uint64) for r in rows])
+    return [{name: row[name] for name, _ in _TILE} for row, keep in zip(rows, possible) if keep]
 
 
-def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([int(e[k]) for e in edges], pa.int64()) for k in (0, 1)], names=["a", "b"])
+def _compare(rows: list[dict]) -> list[dict]:
+    ids, labels = np.array([r["content"] for r in rows]), np.array([r["label"] for r in rows])
+    edges = groups_in_tile(ids, labels, [np.frombuffer(r["shingles"], np.uint64) for r in rows])
+    return [{"a": int(a), "b": int(b)} for a, b in edges]
+
+
+def _alike_once(rows: DataFrame, *tile: str) -> DataFrame:
+    """Keep one of the tiles that bring the same documents together, and add ``n``, their number."""
+    who = rows.groupBy(*tile).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who"))
+    least = who.groupBy("n", "who").agg(F.min(F.struct(*tile)).alias("t")).select("t.*", "n")
+    return rows.join(least, list(tile))
 
 
 def _links(docs: DataFrame, postings: DataFrame, labels: DataFrame | None, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Edges between documents that share a key of ``postings`` (key, content) and link."""
+    """Edges between documents that share a key of ``postings`` (key, content) and link.
+
+    With ``labels`` of groups already found, only documents of different groups are compared, and bitmaps
+    decide first which of them are worth sending their shingles.
+    """
     by_key = Window.partitionBy("key")
 
     def mixed(rows: DataFrame, column: str) -> DataFrame:
         ends = rows.withColumn("__low", F.min(column).over(by_key)).withColumn("__high", F.max(column).over(by_key))
         return ends.where("__low <> __high").drop("__low", "__high")
 
+    def tiled(rows: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        sets = _sets_of(docs, rows.select("content").distinct(), form)
+        order = "key", "i", "j"
+        return rows.join(sets, "content").select(*order, "content", "label", "size", "shingles").repartition(*order).sortWithinPartitions(*order)
+
     rows = store(mixed(postings, "content").distinct(), "met")
     if labels is None:
         rows = rows.withColumn("label", F.col("content"))
     else:
         joined = rows.join(labels, F.col("content") == F.col("node"), "left")
         rows = mixed(joined.select("key", "content", F.coalesce("label", "content").alias("label")), "label")
-    # Keys that bring the same documents together make one tile.
-    alike = rows.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who")).groupBy("n", "who").agg(F.min("key").alias("key"))
-    rows = store(rows.join(alike.select("key", "n"), "key"), "tiles")
+    # Large tiles are split into pairs of parts.
     parts = F.ceil(F.col("n") / TILE)
     own = F.pmod(F.xxhash64("content"), parts)
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: F.struct(F.least(own, p).alias("i"), F.greatest(own, p).alias("j"))))
-    split = rows.select("key", "content", "label", cells.alias("cell")).select("key", "cell.*", "content", "label")
-    sets = _sets_of(docs, rows.select("content").distinct())
-    tiles = split.join(sets, "content").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    return tiles.select("key", "i", "j", "content", "label", "shingles").mapInArrow(_tiles, "a long, b long")
+    rows = _alike_once(rows, "key").select("key", "content", "label", cells.alias("cell")).select("key", "cell.*", "content", "label")
+    rows = store(rows, "tiles")
+    if labels is not None:
+        possible = tiled(rows, bitmap).mapInArrow(_by_tile(_screen, pa.schema(_TILE)), "key long, i long, j long, content long, label long")
+        rows = store(_alike_once(store(possible, "possible"), "key", "i", "j").drop("n"), "screened")
+    edges = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    return tiled(rows, lambda s: s).mapInArrow(_by_tile(_compare, edges), "a long, b long")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
