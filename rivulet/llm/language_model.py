@@ -32,10 +32,10 @@ from rivulet.llm.words import in_blocks, word_hashes
 from rivulet.session import read_table, work_dir
 
 # Bytes of text in a block, tokens for each shard, and strength S of the prior in pair probabilities.
-BLOCK_BYTES, SHARD_TOKENS, STRENGTH = 16 << 20, 2_000_000, 500.0
+BLOCK_BYTES, SHARD_TOKENS, STRENGTH = 32 << 20, 2_000_000, 500.0
 END = np.uint64(0x9E3779B97F4A7C15)
 # Steps of a quantised log10 probability.
-STEPS = 2000.0
+STEPS = 4000.0
 # Successors of one context are spread over this many shards.
 SPREAD = 8
 
@@ -62,6 +62,16 @@ def _quantised(p: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(p) * STEPS), 0, 65535).astype(np.uint16)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of an array, compressed more tightly than shuffles are."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(content: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(content[:8], "little")
+    return np.frombuffer(pa.decompress(content[8:], size, "zstd", asbytes=True) if size else b"", kind)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block: its documents, its distinct words, and its tokens as places among those."""
     held: list[tuple] = []
@@ -71,7 +81,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pa.array(np.concatenate([h[1] for h in held]))
         columns = [
             pa.array([uuid.uuid4().int >> 65]), _one_list(pa.concat_arrays([h[2] for h in held])), _one_list(counts),
-            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([words.tobytes()]), pa.array([codes.astype(np.int32).tobytes()]),
+            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([words.tobytes()]), pa.array([_packed(codes.astype(np.int32))]),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["block", "ids", "tokens", "train", "words", "codes"])
 
@@ -99,7 +109,7 @@ class _Block:
     """The arrays of one row of blocks."""
 
     def __init__(self, row: dict):
-        self.words, self.codes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["codes"], np.int32)
+        self.words, self.codes = np.frombuffer(row["words"], np.uint64), _unpacked(row["codes"], np.int32)
         self.tokens = np.array(row["tokens"], np.int64)
         self.train = np.repeat(np.array(row["train"], bool), self.tokens)
 
@@ -131,7 +141,7 @@ def _ask_words(bits: int):
                 cuts = list(zip(range(len(at) - 1), at[:-1], at[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s for s, _, _ in cuts], pa.int64()), pa.array([row["block"]] * len(cuts), pa.int64()),
-                     pa.array([b.words[i:j].tobytes() for _, i, j in cuts]), pa.array([seen[i:j].tobytes() for _, i, j in cuts])],
+                     pa.array([b.words[i:j].tobytes() for _, i, j in cuts]), pa.array([_packed(seen[i:j]) for _, i, j in cuts])],
                     names=["shard", "block", "words", "seen"],
                 )
 
@@ -152,18 +162,18 @@ def _answers(level: int, shard: int, blocks: list, answers: list[bytes], totals:
 
 def _count_words(asked: pa.Table) -> pa.Table:
     words = [np.frombuffer(x, np.uint64) for x in asked["words"].to_pylist()]
-    seen = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["seen"].to_pylist()])
+    seen = np.concatenate([_unpacked(x, np.uint32) for x in asked["seen"].to_pylist()])
     every, which = np.unique(np.concatenate(words), return_inverse=True)
     counts = np.bincount(which, seen, minlength=len(every)).astype(np.int64)
     ends = np.cumsum([len(w) for w in words])[:-1]
-    answers = [x.tobytes() for x in np.split(counts[which], ends)]
+    answers = [_packed(x) for x in np.split(counts[which], ends)]
     totals = int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum())
     return _answers(1, asked["shard"][0].as_py(), asked["block"].to_pylist(), answers, totals)
 
 
 def _joined(answers: pa.Table, level: int, kind: type) -> np.ndarray:
     rows = sorted((r["shard"], r["answer"]) for r in answers.select(["level", "shard", "answer"]).to_pylist() if r["level"] == level)
-    return np.frombuffer(b"".join(r[1] for r in rows), kind)
+    return np.concatenate([_unpacked(r[1], kind) for r in rows])
 
 
 def _ask_pairs(bits: int, totals: Totals):
@@ -179,10 +189,10 @@ def _ask_pairs(bits: int, totals: Totals):
                 first = i + np.flatnonzero(np.diff(context[i:j], prepend=-1))
                 own = context[first]
                 out.append({
-                    "shard": int(shard[i]), "block": row["block"], "contexts": b.words[own].tobytes(),
-                    "runs": np.diff(np.append(first, j)).astype(np.int32).tobytes(), "totals": counts[own].tobytes(),
-                    "successors": (b.words[successor[i:j]] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                    "seen": seen[i:j].tobytes(), "prior": prior[successor[i:j]].tobytes(),
+                    "shard": int(shard[i]), "block": row["block"], "contexts": _packed(b.words[own]),
+                    "runs": _packed(np.diff(np.append(first, j)).astype(np.int32)), "totals": _packed(counts[own]),
+                    "successors": _packed((b.words[successor[i:j]] >> np.uint64(32)).astype(np.uint32)),
+                    "seen": _packed(seen[i:j]), "prior": _packed(prior[successor[i:j]]),
                 })
         return pa.Table.from_pylist(out, _PAIRS)
 
@@ -200,7 +210,7 @@ def _score_pairs(asked: pa.Table) -> pa.Table:
     """Build the trie of one shard and answer the quantised probability of every pair asked for."""
 
     def column(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(x, kind) for x in asked[name].to_pylist()]
+        return [_unpacked(x, kind) for x in asked[name].to_pylist()]
 
     contexts, runs, totals = column("contexts", np.uint64), column("runs", np.int32), column("totals", np.int64)
     successors, seen, prior = column("successors", np.uint32), column("seen", np.uint32), column("prior", np.uint16)
@@ -216,7 +226,7 @@ def _score_pairs(asked: pa.Table) -> pa.Table:
     answers = []
     for c, r, t, s, p in zip(contexts, runs, totals, successors, prior):
         known, value = trie.find(c, r, s)
-        answers.append(np.where(known, value, _smoothed(np.zeros(1), np.repeat(t, r), p)).astype(np.uint16).tobytes())
+        answers.append(_packed(np.where(known, value, _smoothed(np.zeros(1), np.repeat(t, r), p)).astype(np.uint16)))
     return _answers(2, asked["shard"][0].as_py(), asked["block"].to_pylist(), answers)
 
 
@@ -258,7 +268,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     texts = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     # Stored, because block ids must not change when a task is repeated.
     blocks = store(texts.mapInArrow(_gathered, "block long, ids array<long>, tokens array<long>, train array<boolean>, words binary, codes binary"), "blocks")
-    size = blocks.agg(F.sum(F.length("codes")) / 4).first()[0] or 0
+    size = blocks.agg(F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     bits = max(int(size / SHARD_TOKENS) - 1, 0).bit_length()
     asked = blocks.mapInArrow(_ask_words(bits), "shard long, block long, words binary, seen binary")
     counts = store(asked.groupBy("shard").applyInArrow(_count_words, _ANSWERS), "counts")
