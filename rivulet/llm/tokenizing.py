@@ -17,6 +17,11 @@ from rivulet.llm.words import utf8_buffer, word_spans
 KEPT_WORDS = 400_000
 
 
+# Byte-level vocabularies write bytes that do not print as letters from U+0100 on.
+_UNPRINTED = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_UNPRINTED)}
+
+
 class WordTokenizer:
     """Encodes string columns with a tokenizer given as the text of its JSON file.
 
@@ -29,6 +34,17 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[int, bytes] = {}
 
+    def _plain(self, word: str) -> list[int] | None:
+        """Ids of a word of Latin letters and perhaps a full stop or comma; null for any other word.
+
+        Normalising and splitting leave such words as they are, but for their case, so the merges alone decide.
+        """
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        if not letters.isalpha() or max(letters) > "\u00ff":
+            return None
+        merged = self._tokenizer.model.tokenize(letters.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))
+        return [token.id for token in merged] + ([token.id for token in self._tokenizer.model.tokenize(mark)] if mark else [])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); nulls are empty."""
         hashes, counts, starts, lengths = word_spans(texts)
@@ -41,9 +57,16 @@ class WordTokenizer:
         keys = words.tolist()
         missing = [i for i, key in enumerate(keys) if key not in self._ids]
         at, size = starts[first], lengths[first]
-        spelled = [data[at[i] : at[i] + size[i]].tobytes().decode() for i in missing]
-        for i, found in zip(missing, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            self._ids[keys[i]] = np.array(found.ids, np.uint32).tobytes()
+        others = []
+        for i in missing:
+            word = data[at[i] : at[i] + size[i]].tobytes().decode()
+            if (ids := self._plain(word)) is None:
+                others.append((keys[i], word))
+            else:
+                self._ids[keys[i]] = np.array(ids, np.uint32).tobytes()
+        found = self._tokenizer.encode_batch_fast([word for _, word in others], add_special_tokens=False)
+        for (key, _), encoding in zip(others, found):
+            self._ids[key] = np.array(encoding.ids, np.uint32).tobytes()
         parts = [self._ids[key] for key in keys]
         ids = np.frombuffer(b"".join(parts), np.uint32)
         each = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
