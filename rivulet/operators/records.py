@@ -5,7 +5,7 @@ as records checks the table's columns against that schema first and refuses a na
 conversion (for instance a 64-bit integer column into a 32-bit field) or a missing field,
 rather than silently truncating or filling nulls.
 
-User functions over records run inside ``mapInPandas``: rows travel to Python in Arrow
+User functions over records run inside ``mapInArrow``: rows travel to Python in Arrow
 batches, the function sees one record at a time, and results travel back in batches.
 """
 
@@ -16,9 +16,10 @@ import types
 import typing
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _PY_TO_SPARK = {
     int: T.LongType(),
@@ -95,15 +96,11 @@ def as_typed(df: DataFrame, declared: T.StructType | type) -> DataFrame:
     return df.to(schema)
 
 
-def _records(pdf: pd.DataFrame, record_cls: type) -> Iterator:
+def _records(batch: pa.RecordBatch, record_cls: type) -> Iterator:
+    # Arrow keeps 64-bit integers exact beside nulls; data frames would turn them into floats.
     names = [f.name for f in dataclasses.fields(record_cls)]
-    for values in pdf[names].itertuples(index=False, name=None):
-        yield record_cls(*(None if (v is None or (isinstance(v, float) and v != v)) else v for v in values))
-
-
-def _frame(items: list, out_cls: type) -> pd.DataFrame:
-    names = [f.name for f in dataclasses.fields(out_cls)]
-    return pd.DataFrame([dataclasses.astuple(x) for x in items], columns=names)
+    for row in batch.select(names).to_pylist():
+        yield record_cls(**row)
 
 
 def typed_flat_map(
@@ -113,12 +110,14 @@ def typed_flat_map(
     typed = as_typed(df, in_cls)
     out_schema = schema_of(out_cls)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            produced = [y for rec in _records(pdf, in_cls) for y in fn(rec)]
-            yield _frame(produced, out_cls).astype(object)
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            produced = [dataclasses.asdict(y) for rec in _records(batch, in_cls) for y in fn(rec)]
+            yield pa.RecordBatch.from_pylist(produced, arrow_schema)
 
-    return typed.mapInPandas(run, out_schema)
+    return typed.mapInArrow(run, out_schema)
 
 
 def typed_map(df: DataFrame, in_cls: type, out_cls: type, fn: Callable[[object], object]) -> DataFrame:

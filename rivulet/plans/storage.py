@@ -26,15 +26,16 @@ from rivulet.sources.jdbc import (
 )
 
 # CSV settings that keep every string exactly: padding is not trimmed, quotes are doubled,
-# an empty string is a quoted empty field and a null is the marker \N, so the two stay
-# distinct when read back (a text equal to the marker itself would read back as null).
+# an empty string is a quoted empty field and a null is a marker of two control characters, so the
+# two stay distinct when read back.  Texts may hold line breaks, so a file is read as a whole.
 CSV_EXACT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\x01\x02",
+    "multiLine": "true",
     "encoding": "UTF-8",
 }
 

@@ -109,7 +109,8 @@ def topic_dedup_replays(spark: SparkSession, tables_dir: str, out_dir: str | Non
     target = out_dir or work_dir(spark, "clean-log")
     clean = dedup_replays(read_log(spark, table_path(tables_dir, LOG)))
     clean.write.mode("overwrite").partitionBy("topic").parquet(target)
-    back = spark.read.parquet(target)
+    # With the schema given, a topic such as 007 is not read back as a number.
+    back = spark.read.schema(clean.schema).parquet(target)
     return back.select("topic", "partition", "offset", "timestamp", "key", "value", "copies")
 
 

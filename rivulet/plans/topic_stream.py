@@ -586,8 +586,8 @@ def read_committed(spark: SparkSession, out: str, ledger: str, schema: str) -> D
 def topic_exactly_once_word_count(
     spark: SparkSession,
     tables_dir: str,
-    fail_once_at: Iterable[int] = (0, 2),
-    fail_after_ledger: Iterable[int] = (1,),
+    fail_once_at: Iterable[int] = (),
+    fail_after_ledger: Iterable[int] = (),
     max_restarts: int = 10,
 ) -> DataFrame:
     """Per-batch word counts stored with an offset ledger written after the data; failures

@@ -93,8 +93,9 @@ class ReceiverLinesReader(DataSourceStreamReader):
         # Parquet written by Spark may hold nanosecond (INT96) times; Spark reads microseconds.
         arrival_type = pa.timestamp("us", tz="UTC")
         delivered = partition.start
-        reconnects = 0
+        failures = 0
         while True:
+            before = delivered
             conn = _Connection(folder, delivered, partition.end, self.drop_every)
             try:
                 for batch in conn.batches():
@@ -109,8 +110,9 @@ class ReceiverLinesReader(DataSourceStreamReader):
                     )
                 return
             except ConnectionDropped:
-                reconnects += 1
-                if reconnects > self.max_reconnects:
+                # Only attempts that delivered nothing count, so a long input may drop any number of times.
+                failures = 0 if delivered > before else failures + 1
+                if failures > self.max_reconnects:
                     raise
             finally:
                 conn.close()
