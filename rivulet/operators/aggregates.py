@@ -3,7 +3,7 @@
 A mergeable aggregate has a zero buffer, a step that folds input into a buffer, a merge of
 two buffers and a finish.  Run naively as a grouped pandas aggregate, a global aggregate
 would pull every input row into one Python worker.  Here the first phase folds each input
-partition into one buffer inside ``mapInPandas`` (so partial buffers are computed where the
+partition into one buffer inside ``mapInArrow`` (so partial buffers are computed where the
 data lies), and only those buffers -- one per partition -- are merged and finished.
 """
 
@@ -14,9 +14,11 @@ from collections.abc import Iterator
 from typing import Generic, TypeVar
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 IN = TypeVar("IN")
 BUF = TypeVar("BUF")
@@ -58,10 +60,10 @@ class SumCount:
 
 
 class MeanOf(Aggregator[object, SumCount, float | None]):
-    """Mean of one integer column: buffer is a 64-bit sum and a count; nulls are skipped."""
+    """Mean of one integer column: buffer is an exact sum and a count; nulls are skipped."""
 
     buffer_schema = T.StructType(
-        [T.StructField("total", T.LongType()), T.StructField("count", T.LongType())]
+        [T.StructField("total", T.DecimalType(38, 0)), T.StructField("count", T.LongType())]
     )
 
     def __init__(self, column: str, output: str = "mean"):
@@ -78,11 +80,13 @@ class MeanOf(Aggregator[object, SumCount, float | None]):
         return SumCount(buf.total + int(value), buf.count + 1)
 
     def reduce_batch(self, buf: SumCount, pdf: pd.DataFrame) -> SumCount:
-        values = pdf[self.column].dropna().astype("int64")
-        return SumCount(buf.total + int(values.sum()), buf.count + int(values.size))
+        values = pdf[self.column].dropna().to_numpy("int64")
+        # Summed in halves, because a sum of 64-bit integers may need more than 64 bits.
+        total = (int((values >> 32).sum()) << 32) + int((values & 0xFFFFFFFF).sum())
+        return SumCount(buf.total + total, buf.count + int(values.size))
 
     def merge(self, a: SumCount, b: SumCount) -> SumCount:
-        return SumCount(a.total + b.total, a.count + b.count)
+        return SumCount(int(a.total) + int(b.total), a.count + b.count)
 
     def finish(self, buf: SumCount) -> float | None:
         return None if buf.count == 0 else buf.total / buf.count
@@ -92,11 +96,13 @@ def aggregate(df: DataFrame, agg: Aggregator, columns: list[str]) -> DataFrame:
     """One-row result of ``agg`` over ``df`` with partial buffers per partition."""
     buf_fields = agg.buffer_schema.fieldNames()
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf = agg.zero()
-        for pdf in batches:
-            buf = agg.reduce_batch(buf, pdf)
-        yield pd.DataFrame([dataclasses.astuple(buf)], columns=buf_fields)
+        for batch in batches:
+            # Integers beside nulls stay integers; as floats, large ones would change.
+            buf = agg.reduce_batch(buf, batch.to_pandas(integer_object_nulls=True))
+        row = dict(zip(buf_fields, dataclasses.astuple(buf)))
+        yield pa.RecordBatch.from_pylist([row], schema=to_arrow_schema(agg.buffer_schema))
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buf = agg.zero()
@@ -106,7 +112,7 @@ def aggregate(df: DataFrame, agg: Aggregator, columns: list[str]) -> DataFrame:
         out = agg.finish(buf)
         yield pd.DataFrame([[out]], columns=agg.output_schema.fieldNames()).astype(object)
 
-    buffers = df.select(*columns).mapInPandas(partial, agg.buffer_schema)
+    buffers = df.select(*columns).mapInArrow(partial, agg.buffer_schema)
     # One buffer row per input partition reaches the final task.  A shuffle (not coalesce,
     # which would pull the partial phase into that single task too) keeps phase one parallel.
     return buffers.repartition(1).mapInPandas(final, agg.output_schema)
@@ -126,7 +132,7 @@ def register_mean_merge(spark: SparkSession, name: str = "mean_merge") -> str:
         n = int(count.fillna(0).sum())
         if n == 0:
             return None
-        return int(total.fillna(0).astype("int64").sum()) / n
+        return sum(map(int, total.dropna())) / n
 
     spark.udf.register(name, mean_merge)
     return name

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import decode_utf8, interval_start, word_count, words
+from rivulet.functions.text import decode_utf8, word_count, words
 from rivulet.operators.lookup import attach_descriptions, lookup_last_wins
 from rivulet.operators.scan import previous_max
 from rivulet.session import read_table, table_path, work_dir
-from rivulet.sources.message_log import distinct_positions, read_log
+from rivulet.sources.message_log import POSITION, distinct_positions, read_log
 
 LOG = "topic_messages"
 
@@ -49,9 +49,21 @@ GROUP BY word
 
 
 def topic_word_count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word count over every message of the log (each log position once)."""
-    messages = log_messages(spark, tables_dir, ["value"]).select(decode_utf8("value").alias("line"))
-    return count_words(messages, "line")
+    """Word count over every message of the log (each log position once).
+
+    Replayed positions are found from the narrow columns and written as a table, whose size tells Spark
+    whether to broadcast it.  So messages are counted where they are read, without a shuffle of their
+    text: all copies of a position count, and the counts are divided by the number of copies.
+    """
+    log = read_log(spark, table_path(tables_dir, LOG))
+    path = f"{work_dir(spark, 'replays')}/positions"
+    log.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(path)
+    replays = spark.read.parquet(path).select(*(F.col(c).alias(f"r_{c}") for c in POSITION), "copies")
+    same = [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in POSITION]
+    lines = log.join(replays, same, "left").select("copies", decode_utf8("value").alias("line"))
+    counts = count_words(lines, "line", ("copies",))
+    once = F.expr("cnt div coalesce(copies, 1)")
+    return counts.groupBy("word").agg(F.sum(once).alias("cnt"))
 
 
 # -- topic_words_per_message -----------------------------------------------------------
@@ -72,8 +84,9 @@ FROM w GROUP BY topic
 
 def topic_words_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, words and mean words per message for each topic."""
-    messages = log_messages(spark, tables_dir, ["value"])
-    per_message = messages.select("topic", word_count(decode_utf8("value")).alias("n"))
+    log = read_log(spark, table_path(tables_dir, LOG))
+    # Counted before replays are removed: copies have equal counts, and no text is shuffled.
+    per_message = log.select(*POSITION, word_count(decode_utf8("value")).alias("n")).distinct()
     return per_message.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("n").cast("bigint")).alias("words"),
@@ -304,18 +317,14 @@ FROM k GROUP BY key
 """
 
 
-def key_topic_counts(messages: DataFrame, batch_seconds: int = 3) -> DataFrame:
-    """Per key, a topic-to-count map built per batch and merged over all batches.
+def key_topic_counts(messages: DataFrame) -> DataFrame:
+    """Per key, a map from topic to the number of the key's messages.
 
-    Per-batch maps are formed from (key, batch, topic) counts; merging by adding values is
-    associative, so the maps are reduced as their entries: one sum per (key, topic).  Each
-    key's final map has at most one entry per topic, so no group grows with the data.
+    Counted per (key, topic) first.  Each key's map has at most one entry per topic, so no group grows
+    with the data.
     """
-    per_batch = messages.groupBy(
-        "key", interval_start("timestamp", batch_seconds).alias("batch"), "topic"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    merged = per_batch.groupBy("key", "topic").agg(F.sum("n").alias("n")).where("n > 0")
-    return merged.groupBy("key").agg(
+    counts = messages.groupBy("key", "topic").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("key").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("topic", "n")))).alias(
             "topic_counts"
         ),
@@ -325,6 +334,6 @@ def key_topic_counts(messages: DataFrame, batch_seconds: int = 3) -> DataFrame:
 
 def topic_key_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer key (null keys ignored), messages per topic as a map, and their sum."""
-    messages = log_messages(spark, tables_dir, ["key", "timestamp"]).where(F.col("key").isNotNull())
-    messages = messages.select("topic", "timestamp", decode_utf8("key").alias("key"))
+    messages = log_messages(spark, tables_dir, ["key"]).where(F.col("key").isNotNull())
+    messages = messages.select("topic", decode_utf8("key").alias("key"))
     return key_topic_counts(messages)

@@ -2,6 +2,10 @@
 
 import dataclasses
 
+from pyspark.sql import functions as F
+
+from rivulet.functions.records import json_person
+from rivulet.operators.aggregates import MeanOf, aggregate
 from rivulet.operators.records import typed_map
 from rivulet.plans import storage, topic_log
 
@@ -27,3 +31,23 @@ def test_numeric_topic_names_stay_text(spark, scratch):
     log = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
     spark.createDataFrame([("007", 0, 1, None, None, None)], log).write.parquet(f"{scratch}/topic_messages.parquet")
     assert topic_log.topic_dedup_replays(spark, scratch).first().topic == "007"
+
+
+def test_mean_of_integers_beyond_64_bits_in_sum(spark):
+    ages = spark.createDataFrame([(2**62,), (2**62,), (2**62,), (None,)], "age long").coalesce(1)
+    assert aggregate(ages, MeanOf("age"), ["age"]).first()["mean"] == 2.0**62
+
+
+def test_text_after_a_json_object_is_not_json(spark):
+    # Made-up lines: one object, then objects followed by something else.
+    lines = ['{"name":"a","age":1} ', '{"name":"a"} junk', '{"name":"a"},{}', '{"name":"a"}, "b":1', '{}} junk', '{} ] [ {}']
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", json_person(F.col("line")).alias("p"))
+    assert [r.i for r in rows.collect() if r.p.is_object] == [0]
+
+
+def test_no_message_text_is_shuffled(spark, tables_small):
+    for job in (topic_log.topic_words_per_message, topic_log.topic_word_count_total):
+        plan = job(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert exchanges and not any("value#" in line for line in exchanges)
+        assert "SortMergeJoin" not in plan
