@@ -1,11 +1,10 @@
 """Streaming jobs over the message log.
 
 The stream reads the *clean* log: the log reduced to one row per position by the same
-replay removal as ``topic_dedup_replays`` (producer retries kept), landed as files of whole
-3-second intervals of the message timestamp.  Copies are collapsed before landing, so no
-streaming state is needed to drop them later; and because an interval never straddles two
-files, each micro-batch holds complete batches, so per-batch results are final when their
-micro-batch ends.
+replay removal as ``topic_dedup_replays`` (producer retries kept), landed as one file for each
+span of the message timestamp.  Copies are collapsed before landing, so no streaming state is
+needed to drop them later; and because a span is a whole number of 3-second batches, each
+micro-batch holds complete batches, so per-batch results are final when their micro-batch ends.
 
 A message's batch is its producer timestamp floored to 3 seconds since the epoch; late
 messages count in the batch of their own timestamp.
@@ -14,6 +13,7 @@ messages count in the batch of their own timestamp.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -27,17 +27,15 @@ from rivulet.functions.text import decode_utf8, interval_start, word_count, word
 from rivulet.operators.lookup import checked_broadcast, lookup_last_wins
 from rivulet.plans.topic_log import LOG, TOPIC_KEY_TOPIC_COUNTS_SQL, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
-from rivulet.sources.fs import exists, list_dirs
-from rivulet.sources.landing import Landing, land_by_interval, plan_landing, reuse_landing
+from rivulet.sources.fs import list_dirs
+from rivulet.sources.landing import TRIGGER_SECONDS, Landing, land_by_interval, land_by_span, reuse_landing, stream_landed
 from rivulet.sources.message_log import read_log
 from rivulet.streaming.control import run_in_steps
 from rivulet.streaming.runner import (
     BatchSizes,
     await_done,
-    write_batch_once,
     read_batches,
     run_foreach_batch,
-    stream_files,
     write_batch,
 )
 
@@ -54,35 +52,30 @@ CLEAN_LOG_SCHEMA = T.StructType(
     ]
 )
 WORD_COUNT_SCHEMA = "batch_start timestamp, word string, cnt bigint"
+
+
 def land_clean_log(
-    spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None, batches: int = 1
+    spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS, max_records_per_file: int | None = None
 ) -> Landing:
-    """The log without replays as stream input files of whole 3-second intervals.
+    """The log without replays as stream input, ``trigger_seconds`` of messages per trigger.
 
-    ``batches`` asks for a backlog drained in at least that many micro-batches (jobs that
-    stop, fail and resume need more than one).  With ``max_records_per_file`` no file holds
-    more records than that, and one file is taken per trigger.  The clean log is landed once
-    per session and shape, and shared by every stream that reads it.
+    The span is a multiple of 3 seconds, so every trigger takes whole batches.  With
+    ``max_records_per_file`` a trigger takes one file of at most that many records instead.  The clean
+    log is landed once per session and shape, and shared by every stream that reads it.
     """
     source = table_path(tables_dir, LOG)
-    return reuse_landing(
-        spark, source, ("clean-log", max_records_per_file, batches),
-        lambda: _land_clean_log(spark, source, max_records_per_file, batches),
-    )
 
+    def land() -> Landing:
+        log = read_log(spark, source)
+        clean, target = dedup_replays(log), work_dir(spark, "clean-log-landed")
+        if not max_records_per_file:
+            return land_by_span(clean, "timestamp", target, trigger_seconds)
+        # Several full files for each task, so that few files are left partly filled.
+        tasks = log.count() // (8 * max_records_per_file) + 1
+        land_by_interval(clean, interval_start("timestamp", BATCH_SECONDS), target, tasks, max_records_per_file)
+        return Landing(target, 1, by_span=False)
 
-def _land_clean_log(spark: SparkSession, source: str, max_records_per_file: int | None, batches: int) -> Landing:
-    log = read_log(spark, source)
-    clean = dedup_replays(log)
-    target = work_dir(spark, "clean-log-landed")
-    # Counting the raw log reads only Parquet footers; replays make it a slight overestimate.
-    files, per_batch = plan_landing(log, log.count(), batches)
-    interval = interval_start("timestamp", BATCH_SECONDS)
-    if max_records_per_file:
-        land_by_interval(clean, interval, target, files=files, max_records_per_file=max_records_per_file)
-        return Landing(target, files, 1)
-    land_by_interval(clean, interval, target, files=files)
-    return Landing(target, files, per_batch)
+    return reuse_landing(spark, source, ("clean-log", trigger_seconds, max_records_per_file), land)
 
 
 def subscribe(
@@ -91,7 +84,7 @@ def subscribe(
     topics: Iterable[str] | None = None,
 ) -> DataFrame:
     """The clean log as a stream of the subscribed topics, key and value still as bytes."""
-    stream = stream_files(spark, landed.path, CLEAN_LOG_SCHEMA, landed.files_per_batch)
+    stream = stream_landed(spark, landed, CLEAN_LOG_SCHEMA)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(sorted(set(topics))))
     return stream
@@ -110,10 +103,10 @@ def decode(stream: DataFrame) -> DataFrame:
     )
 
 
-def _run(spark, tables_dir, name, handler_factory, topics=None, transform=None, **kwargs) -> str:
+def _run(spark, tables_dir, name, handler_factory, topics=None, transform=None, trigger_seconds=TRIGGER_SECONDS, **kwargs) -> str:
     root = work_dir(spark, name)
     out = f"{root}/out"
-    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir), topics))
+    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir, trigger_seconds), topics))
     if transform is not None:
         stream = transform(stream)
     await_done(run_foreach_batch(stream, handler_factory(out, **kwargs), f"{root}/checkpoint"))
@@ -144,9 +137,9 @@ def word_count_handler(out: str):
     return handle
 
 
-def topic_word_count_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_word_count_per_batch(spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Word counts of every 3-second batch of the topic stream, each batch on its own."""
-    out = _run(spark, tables_dir, "topic-wc", word_count_handler)
+    out = _run(spark, tables_dir, "topic-wc", word_count_handler, trigger_seconds=trigger_seconds)
     return read_batches(spark, out, WORD_COUNT_SCHEMA)
 
 
@@ -166,7 +159,7 @@ def topic_word_count_resumable(spark: SparkSession, tables_dir: str, batches_per
     every ``batches_per_run`` batches; the first start reads from the earliest offsets."""
     root = work_dir(spark, "topic-resumable")
     out = f"{root}/out"
-    landed = land_clean_log(spark, tables_dir, batches=4)
+    landed = land_clean_log(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         exploded = batch.select(F.explode(words("value")).alias("word"))
@@ -182,32 +175,23 @@ def topic_word_count_resumable(spark: SparkSession, tables_dir: str, batches_per
 TOPIC_RUNNING_WORD_COUNT_SQL = TOPIC_WORD_COUNT_RESUMABLE_SQL.replace("AS cnt", "AS total")
 
 
-def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running total per word kept in streaming state; the full table of totals is written
-    after every batch, and the last snapshot is returned."""
+def running_word_snapshots(spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """The full table of running totals after every micro-batch (``batch_id``), idle words included."""
     root = work_dir(spark, "topic-running")
-    snapshots = f"{root}/snapshots"
-    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir)))
+    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir, trigger_seconds)))
     totals = stream.select(F.explode(words("value")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("total")
     )
-    last = {"id": None}
+    write_outputs(totals, "complete", f"{root}/snapshots", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/snapshots", "word string, total bigint, batch_id long")
 
-    def handle(snapshot: DataFrame, batch_id: int) -> None:
-        write_batch(snapshot, snapshots, batch_id)
-        last["id"] = batch_id
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_done(query)
-    if last["id"] is None:
-        return spark.createDataFrame([], "word string, total bigint")
-    return spark.read.parquet(f"{snapshots}/batch_id={last['id']}").select("word", "total")
+def topic_running_word_count(spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """Running total per word kept in streaming state; the full table of totals is written
+    after every batch, and the last snapshot is returned."""
+    snapshots = running_word_snapshots(spark, tables_dir, trigger_seconds)
+    last = snapshots.agg(F.max("batch_id").alias("last")).first()["last"]
+    return snapshots.where(F.col("batch_id") == F.lit(last)).select("word", "total")
 
 
 # -- stream_keyed_state ----------------------------------------------------------------
@@ -220,15 +204,16 @@ WHERE key IS NOT NULL GROUP BY 1
 
 KEY_STATE_SCHEMA = "messages long, last_us long"
 KEY_OUTPUT_SCHEMA = "key string, messages long, last_us long"
-KEY_SUMMARY_SCHEMA = "key string, n long, last_us long, batch_id long"
 
 
-def update_key_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a key's new batch summaries into (messages, last timestamp) and emit the new state.
+def summarise_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(key, n, last_us): messages and latest time of each key in a chunk of rows."""
+    for pdf in batches:
+        yield pdf.groupby("key", as_index=False).agg(n=("us", "size"), last_us=("us", "max"))
 
-    Each input row already summarises one micro-batch of the key (message count and latest
-    time), so even the busiest key brings one row per micro-batch.
-    """
+
+def update_key_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a key's new summaries into (messages, last timestamp) and emit the new state."""
     messages, last_us = state.get if state.exists else (0, None)
     for pdf in batches:
         messages += int(pdf["n"].sum())
@@ -239,49 +224,48 @@ def update_key_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     yield pd.DataFrame({"key": [key[0]], "messages": [messages], "last_us": [last_us]})
 
 
-def stream_keyed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key, messages sent and the latest timestamp, carried in user-defined state.
+def keyed_state_changes(stream: DataFrame) -> DataFrame:
+    """The new state of every key that a micro-batch changed.
 
-    Two chained streams: the first reduces every micro-batch to one summary row per key with
-    built-in partial aggregation (so a key holding a large share of the messages costs one
-    row per task), the second folds those summaries into per-key state kept in its
-    checkpoint and writes the keys it changed after every batch.
+    Rows are reduced to one summary per key and chunk where they are read, so a key holding a large
+    share of the messages sends few rows to the task that keeps its state.
     """
-    root = work_dir(spark, "topic-keyed-state")
-    summaries, changes = f"{root}/summaries", f"{root}/changes"
-    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir)))
-
-    def summarise(batch: DataFrame, batch_id: int) -> None:
-        per_key = batch.where(F.col("key").isNotNull()).groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("timestamp")).alias("last_us")
-        )
-        write_batch_once(per_key, summaries, batch_id)
-
-    await_done(run_foreach_batch(stream, summarise, f"{root}/checkpoint-summaries"))
-
-    summary_stream = stream_files(spark, summaries, KEY_SUMMARY_SCHEMA, files_per_batch=None)
-    updates = summary_stream.groupBy("key").applyInPandasWithState(
+    keyed = stream.where(F.col("key").isNotNull()).select("key", F.unix_micros("timestamp").alias("us"))
+    return keyed.mapInPandas(summarise_keys, "key string, n long, last_us long").groupBy("key").applyInPandasWithState(
         update_key_state, KEY_OUTPUT_SCHEMA, KEY_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.withColumn("batch_id_", F.lit(batch_id)), changes, batch_id)
 
-    query = (
-        updates.writeStream.outputMode("update")
+def write_outputs(result: DataFrame, mode: str, out: str, checkpoint: str) -> None:
+    """Run a stateful stream to its end and keep what it emits after every batch, with the batch's id."""
+
+    def handle(emitted: DataFrame, batch_id: int) -> None:
+        write_batch(emitted, out, batch_id)
+
+    await_done(
+        result.writeStream.outputMode(mode)
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoint-state")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    await_done(query)
-    emitted = read_batches(spark, changes, f"{KEY_OUTPUT_SCHEMA}, batch_id_ long")
-    latest = emitted.groupBy("key").agg(
-        F.max_by(F.struct("messages", "last_us"), "batch_id_").alias("s")
-    )
+
+
+def stream_keyed_state(spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """Per key, messages sent and the latest timestamp, carried in user-defined state from batch to batch."""
+    emitted = key_state_log(spark, tables_dir, trigger_seconds)
+    latest = emitted.groupBy("key").agg(F.max_by(F.struct("messages", "last_us"), "batch_id").alias("s"))
     return latest.select("key", F.col("s.messages").alias("messages"), F.timestamp_micros("s.last_us").alias("last_ts"))
 
 
+def key_state_log(spark: SparkSession, tables_dir: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """The keys changed by every micro-batch (``batch_id``) with their state after it."""
+    root = work_dir(spark, "topic-keyed-state")
+    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir, trigger_seconds)))
+    write_outputs(keyed_state_changes(stream), "update", f"{root}/changes", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/changes", f"{KEY_OUTPUT_SCHEMA}, batch_id long")
+
+
 # -- stream_line_sizes -----------------------------------------------------------------
 
 STREAM_LINE_SIZES_SQL = r"""
@@ -542,12 +526,20 @@ class InjectedFailure(RuntimeError):
     """A failure raised on purpose between the data write and the ledger write."""
 
 
+LEDGER_SCHEMA = (
+    "topic string, partition int, from_offset bigint, until_offset bigint, last_batch timestamp, attempt string"
+)
+
+
 def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int], fail_after_ledger: set[int] = frozenset()):
-    """Store a batch's counts, then record its offsets in the ledger.
+    """Store the counts of the batches not yet stored, then record what was consumed in the ledger.
 
-    ``fail_once_at`` injects one failure between the two writes for those batch ids;
-    ``fail_after_ledger`` injects one after the ledger write, before the batch commits, so
-    the replayed batch finds its ledger entry and is skipped.
+    A ledger entry names the attempt whose counts it makes visible, the offsets consumed, and the last
+    3-second batch among them.  Batches arrive whole and in order, so that time is where to go on,
+    whatever a trigger takes and whether or not the checkpoint still exists.
+
+    ``fail_once_at`` injects one failure between the two writes for those micro-batches;
+    ``fail_after_ledger`` injects one after the ledger write, before the micro-batch commits.
     """
     failed: set[tuple[str, int]] = set()
 
@@ -557,17 +549,20 @@ def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int], fail_aft
             raise InjectedFailure(f"failure injected {stage} of batch {batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entry = f"{ledger}/batch_id={batch_id}"
-        if exists(f"{entry}/_SUCCESS"):
-            return  # already stored and recorded by an earlier attempt
-        write_batch(batch_word_counts(batch), out, batch_id)
+        stored = read_batches(batch.sparkSession, ledger, LEDGER_SCHEMA).agg(F.max("last_batch").alias("t"))
+        # One row: the batches up to that time are stored already.
+        fresh = batch.crossJoin(F.broadcast(stored)).where(F.col("t").isNull() | (F.col("batch_start") > F.col("t"))).drop("t")
+        ranges = fresh.groupBy("topic", "partition").agg(
+            F.min("offset").alias("from_offset"),
+            (F.max("offset") + 1).alias("until_offset"),
+            F.max("batch_start").alias("last_batch"),
+        )
+        attempt = uuid.uuid4().hex
+        batch_word_counts(fresh).write.parquet(f"{out}/attempt={attempt}")
         if batch_id in fail_once_at:
             fail_once("after the data write", batch_id)
-        ranges = batch.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
-        )
-        # One small file per batch: the ledger entry appears only once the counts are stored.
-        ranges.coalesce(1).write.mode("overwrite").parquet(entry)
+        # One small file per attempt: the entry appears only once the counts are stored.
+        ranges.coalesce(1).write.parquet(f"{ledger}/attempt={attempt}")
         if batch_id in fail_after_ledger:
             fail_once("after the ledger write", batch_id)
 
@@ -575,12 +570,10 @@ def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int], fail_aft
 
 
 def read_committed(spark: SparkSession, out: str, ledger: str, schema: str) -> DataFrame:
-    """Rows of the batches whose ledger entry exists; other batches are invisible."""
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(out) if exists(out) else None
-    if rows is None or not exists(ledger):
-        return spark.createDataFrame([], schema)
-    done = spark.read.schema("topic string, batch_id long").parquet(ledger).select("batch_id").distinct()
-    return rows.join(done, "batch_id", "left_semi").drop("batch_id")
+    """Rows of the attempts that have a ledger entry; others are invisible."""
+    rows = read_batches(spark, out, f"{schema}, attempt string")
+    done = read_batches(spark, ledger, LEDGER_SCHEMA).select("attempt").distinct()
+    return rows.join(done, "attempt", "left_semi").drop("attempt")
 
 
 def topic_exactly_once_word_count(
@@ -589,12 +582,17 @@ def topic_exactly_once_word_count(
     fail_once_at: Iterable[int] = (),
     fail_after_ledger: Iterable[int] = (),
     max_restarts: int = 10,
+    trigger_seconds: int = TRIGGER_SECONDS,
+    store: str | None = None,
 ) -> DataFrame:
-    """Per-batch word counts stored with an offset ledger written after the data; failures
-    injected between the two writes are survived by restarting from the checkpoint."""
+    """Per-batch word counts stored with an offset ledger written after the data.
+
+    ``store`` is the folder of counts and ledger; a later run on the same folder goes on after the last
+    batch in the ledger, with a checkpoint of its own.  Injected failures are survived by restarting.
+    """
     root = work_dir(spark, "topic-exactly-once")
-    out, ledger = f"{root}/out", f"{root}/ledger"
-    landed = land_clean_log(spark, tables_dir, batches=4)
+    out, ledger = f"{store or root}/out", f"{store or root}/ledger"
+    landed = land_clean_log(spark, tables_dir, trigger_seconds)
     handler = exactly_once_handler(out, ledger, set(fail_once_at), set(fail_after_ledger))
     for _ in range(max_restarts + 1):
         query = run_foreach_batch(decode(subscribe(spark, landed)), handler, f"{root}/checkpoint")
@@ -603,7 +601,7 @@ def topic_exactly_once_word_count(
         except StreamingQueryException as exc:
             if "InjectedFailure" not in str(exc):
                 raise
-            continue  # restart from the checkpoint: the failed batch is replayed
+            continue  # restart: what the ledger holds is not stored again
         break
     else:
         raise RuntimeError("too many restarts")
@@ -763,7 +761,7 @@ def stream_key_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "topic-key-maps")
     snapshots = f"{root}/snapshots"
-    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir, batches=4)))
+    stream = decode(subscribe(spark, land_clean_log(spark, tables_dir)))
     empty = F.create_map().cast("map<string,bigint>")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -66,11 +66,16 @@ def write_group_text_dirs(df: DataFrame, dir_col: str, line_col: str, root: str)
     import pandas as pd
     from pyarrow import fs as pafs
 
-    from rivulet.sources.fs import _resolve
+    from rivulet.sources.fs import qualified
+
+    # Tasks use Arrow's file systems, which know the scheme s3a as s3.
+    base_uri = qualified(root).replace("s3a://", "s3://", 1)
+    local = base_uri.startswith("file:")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         name = str(pdf[dir_col].iloc[0])
-        fs, base = _resolve(f"{root}/{name}")
+        fs, base = (pafs.LocalFileSystem(), base_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(base_uri)
+        base = f"{base}/{name}"
         fs.create_dir(base, recursive=True)
         tmp = f"{base}/.part-{uuid.uuid4().hex}.txt.tmp"
         with fs.open_output_stream(tmp) as out:

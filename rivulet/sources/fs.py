@@ -1,69 +1,66 @@
-"""File-system metadata operations on the cluster's storage (local files, HDFS, object stores).
+"""File-system metadata operations on the cluster's storage.
 
-PySpark has no Python file-system API; these use ``pyarrow.fs``, which resolves ``file:``,
-``hdfs://`` and ``s3://`` locations, so listing, renaming and deleting many folders costs one
-native call each instead of round trips into the JVM.  They run on the driver and only touch
-metadata.
+They run on the driver through the Hadoop file system of the session, so a path means here what it
+means to Spark: ``s3a://`` and other schemes work as configured, and a path without a scheme lies on
+the default file system.
 """
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
+from pyspark import SparkContext
 
 
-def _resolve(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+def _resolve(path: str):
+    """(file system, path) of a location, as Hadoop objects."""
+    sc = SparkContext._active_spark_context
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
 
 
-def _join(base: str, resolved: str) -> str:
-    """Express a resolved path in the caller's style (keep the URI scheme when one was given).
-
-    HDFS-style file systems resolve to an absolute path within the authority; object stores
-    resolve to ``bucket/key``.
-    """
-    if "://" in base and not base.startswith("file:"):
-        scheme, rest = base.split("://", 1)
-        authority = rest.split("/", 1)[0]
-        if resolved.startswith("/"):
-            return f"{scheme}://{authority}{resolved}"
-        return f"{scheme}://{resolved}"
-    return resolved
+def qualified(path: str) -> str:
+    """``path`` with the scheme and host that Spark would use for it."""
+    fs, p = _resolve(path)
+    return fs.makeQualified(p).toString()
 
 
 def exists(path: str) -> bool:
     fs, p = _resolve(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
+    return fs.exists(p)
 
 
 def list_dirs(path: str) -> list[tuple[str, str]]:
     """(name, full path) of the sub-directories of ``path``; empty when it does not exist."""
     fs, p = _resolve(path)
-    if fs.get_file_info(p).type != pafs.FileType.Directory:
-        return []
-    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
-    return [(i.base_name, _join(path, i.path)) for i in infos if i.type == pafs.FileType.Directory]
+    found = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [(d.getName(), d.toString()) for d in found]
 
 
 def write_text(path: str, text: str) -> None:
     """Create (or overwrite) a small marker file."""
     fs, p = _resolve(path)
-    with fs.open_output_stream(p) as out:
-        out.write(text.encode("utf-8"))
+    out = fs.create(p, True)
+    out.write(text.encode("utf-8"))
+    out.close()
 
 
 def data_files(path: str, recursive: bool = False) -> list[str]:
     """Data files below ``path`` (hidden and marker files such as ``_SUCCESS`` left out)."""
     fs, p = _resolve(path)
-    infos = fs.get_file_info(pafs.FileSelector(p, recursive=recursive, allow_not_found=True))
-    return [
-        _join(path, i.path)
-        for i in infos
-        if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
-    ]
+    if not fs.exists(p):
+        return []
+    files, found = fs.listFiles(p, recursive), []
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return found
+
+
+def version(path: str) -> tuple[int, int, int]:
+    """(bytes, files, modification time) of a file or folder, which change when it is written again."""
+    fs, p = _resolve(path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
 def stamp_in_order(spark, paths: list[str], start_ms: int | None = None, step_ms: int = 1000) -> None:
@@ -71,7 +68,8 @@ def stamp_in_order(spark, paths: list[str], start_ms: int | None = None, step_ms
 
     A file stream source takes new files in modification-time order, so this fixes the
     order in which landed files become micro-batches.  Uses the Hadoop file system of the
-    session (``setTimes``); stores without settable times keep their write order.
+    session (``setTimes``).  Some stores ignore it: the times are read back, and an error says so
+    rather than let a stream take its input in the wrong order.
     """
     import time
 
@@ -85,3 +83,6 @@ def stamp_in_order(spark, paths: list[str], start_ms: int | None = None, step_ms
     fs = first.getFileSystem(conf)
     for i, path in enumerate(paths):
         fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), base + i * step_ms, -1)
+    times = [fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path)).getModificationTime() for path in paths]
+    if any(a >= b for a, b in zip(times, times[1:])):
+        raise RuntimeError(f"the store of {paths[0]} does not keep modification times, so files have no order")

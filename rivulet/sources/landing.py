@@ -1,60 +1,48 @@
 """Landing tables as stream input files.
 
 A stream source reads files as they land.  Landing writes a table as a sequence of Parquet
-files, each holding a contiguous range of *whole* micro-batch intervals: rows are range-
-partitioned on the interval key, and Spark's range partitioner never splits rows with equal
-keys, so an interval never straddles two files.  Read with ``maxFilesPerTrigger``, every
-micro-batch then sees complete intervals and per-interval results need no later merge.
+files, one for each span of time (:data:`TRIGGER_SECONDS` by default).  A span is a whole number
+of batch intervals, so an interval never straddles two files.  Read with ``maxFilesPerTrigger``,
+every micro-batch then sees complete intervals and per-interval results need no later merge.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rivulet.sources.fs import data_files, list_dirs, stamp_in_order
+from rivulet.functions.text import interval_start
+from rivulet.sources.fs import data_files, exists, list_dirs, stamp_in_order, version
+from rivulet.streaming.runner import stream_files
 
-# Rows per landed file aimed at; the number of files is derived from the row count.
-DEFAULT_ROWS_PER_FILE = 2_000_000
+# Time span of the rows that one trigger takes when a stream works through stored rows: a day.
+TRIGGER_SECONDS = 24 * 3600
+SPAN = "trigger_span"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Where a table was landed, in how many files, and how many files one trigger takes."""
+    """Where a table was landed, how many files one trigger takes, and whether a file is a time span."""
 
     path: str
-    files: int
-    files_per_batch: int
+    files_per_batch: int = 1
+    by_span: bool = True
 
 
 # Landings made in this session, keyed by what was landed and how (see ``reuse_landing``).
 _LANDED: dict[tuple, Landing] = {}
 
 
-def source_version(path: str) -> tuple:
-    """(size, modification time) of every data file of a source, as a change marker."""
-    from pyarrow import fs as pafs
-
-    from rivulet.sources.fs import _resolve
-
-    fs, p = _resolve(path)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.File:
-        return ((info.size, info.mtime_ns),)
-    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))
-    return tuple(sorted((i.path, i.size, i.mtime_ns) for i in infos if i.type == pafs.FileType.File))
-
-
 def reuse_landing(spark, source: str, how: tuple, make) -> Landing:
     """Land ``source`` once per session and configuration; later callers read the same files.
 
     A landing is reused only while the source's files are unchanged and the landed folder
     still exists, so several streaming jobs over one input share a single copy of it.
     """
-    from rivulet.sources.fs import exists
-
-    key = (spark.sparkContext.applicationId, source, source_version(source), how)
+    key = (spark.sparkContext.applicationId, source, version(source), how)
     landed = _LANDED.get(key)
     if landed is None or not exists(landed.path):
         landed = make()
@@ -62,41 +50,43 @@ def reuse_landing(spark, source: str, how: tuple, make) -> Landing:
     return landed
 
 
-def plan_landing(df: DataFrame, rows: int, batches: int = 1, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> tuple[int, int]:
-    """(files, files per trigger) for ``rows`` rows drained in at least ``batches`` micro-batches.
+def land_by_span(df: DataFrame, time: str, target: str, seconds: int = TRIGGER_SECONDS) -> Landing:
+    """Land ``df`` as one file for every span of ``seconds`` of its ``time`` column, oldest first.
 
-    A trigger takes about one file per core, so a micro-batch's scan runs on every core;
-    bigger inputs get more files of bounded size, and so more micro-batches.
+    One trigger takes one span, so the times of the rows alone decide what a micro-batch holds, not
+    their number or the cores of the cluster.  Big files are read by several tasks, one for each
+    group of row groups.  Rows without a time come last.
     """
-    cores = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    files = max(cores * max(batches, 1), -(-rows // rows_per_file))
-    per_batch = max(1, min(cores, files // max(batches, 1)))
-    return files, per_batch
+    span = F.unix_seconds(interval_start(time, seconds))
+    return Landing(land_in_order(df.withColumn(SPAN, span), SPAN, target), 1)
+
+
+def stream_landed(spark: SparkSession, landing: Landing, schema: T.StructType) -> DataFrame:
+    """A landed table as a stream that takes one span (or one capped file) per trigger."""
+    if not landing.by_span:
+        return stream_files(spark, landing.path, schema, landing.files_per_batch)
+    with_span = T.StructType([*schema.fields, T.StructField(SPAN, T.LongType())])
+    return stream_files(spark, landing.path, with_span, landing.files_per_batch).drop(SPAN)
 
 
 def land_by_interval(
     df: DataFrame,
     interval: Column,
     target: str,
-    files: int | None = None,
-    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    max_records_per_file: int | None = None,
+    files: int,
+    max_records_per_file: int,
 ) -> str:
-    """Write ``df`` to ``target`` as range-partitioned files of whole intervals.
+    """Write ``df`` to ``target`` in interval order, in files of at most ``max_records_per_file`` rows.
 
-    Files are then stamped in interval order, so a stream takes them oldest first.
+    Files are then stamped in that order, so a stream takes them oldest first.
     """
-    n = files
-    if n is None:
-        rows = df.count()
-        n = max(1, -(-rows // rows_per_file))
     (
         df.withColumn("__interval", interval)
-        .repartitionByRange(n, "__interval")
+        .repartitionByRange(files, "__interval")
         .sortWithinPartitions("__interval")
         .drop("__interval")
         .write.mode("overwrite")
-        .option("maxRecordsPerFile", str(int(max_records_per_file or 0)))
+        .option("maxRecordsPerFile", str(int(max_records_per_file)))
         .parquet(target)
     )
     stamp_in_order(df.sparkSession, sorted(data_files(target), key=_task_index))

@@ -32,20 +32,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
-    """Per-batch output written once: a replayed batch whose output is complete is skipped.
-
-    For outputs that a downstream stream reads as new files, where replacing them would
-    make the files look new again.
-    """
-    from rivulet.sources.fs import exists
-
-    folder = batch_folder(root, batch_id)
-    if exists(f"{folder}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(folder)
-
-
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All per-batch outputs under ``root`` (no rows when no batch wrote any)."""
     empty = spark.createDataFrame([], schema)

@@ -69,7 +69,7 @@ def test_per_batch_counts_forget_earlier_batches(spark, socket_batches):
 def test_window_of_two_batches_sliding_by_one(spark, tables):
     # 5-second batches: "a a b" / "b" / empty / "c"; windows of 10 s every 5 s.
     tables("socket_lines", [(1, at(1), 0, "a a b"), (2, at(6), 0, "b"), (3, at(11), 0, ""), (4, at(16), 0, "c")], SOCKET)
-    got = sorted((ep(r.window_end), r.word, r.cnt) for r in ss.socket_window_word_count(spark, tables.dir, batches=4).collect())
+    got = sorted((ep(r.window_end), r.word, r.cnt) for r in ss.socket_window_word_count(spark, tables.dir, trigger_seconds=5).collect())
     assert got == [
         (ep(at(5)), "a", 2), (ep(at(5)), "b", 1),
         (ep(at(10)), "a", 2), (ep(at(10)), "b", 2),
@@ -90,9 +90,14 @@ def test_running_totals_keep_idle_words(spark, tables):
         (b"k2", b"c", "tp-chat", 1, 11, at(9.0)),
     ]
     tables("topic_messages", rows, LOG)
-    got = sorted(map(tuple, ts.topic_running_word_count(spark, tables.dir).collect()))
-    assert got == [("a", 2), ("b", 2), ("c", 1)]
-    state = {r.key: (r.messages, ep(r.last_ts)) for r in ts.stream_keyed_state(spark, tables.dir).collect()}
+    snapshots = {}
+    for r in ts.running_word_snapshots(spark, tables.dir, trigger_seconds=3).collect():
+        snapshots.setdefault(r.batch_id, {})[r.word] = r.total
+    assert snapshots == {0: {"a": 2, "b": 1}, 1: {"a": 2, "b": 2}, 2: {"a": 2, "b": 2}, 3: {"a": 2, "b": 2, "c": 1}}
+    assert sorted(map(tuple, ts.topic_running_word_count(spark, tables.dir).collect())) == [("a", 2), ("b", 2), ("c", 1)]
+    changes = sorted((r.batch_id, r.key, r.messages) for r in ts.key_state_log(spark, tables.dir, trigger_seconds=3).collect())
+    assert changes == [(0, "k1", 1), (1, "k2", 1), (3, "k2", 2)]  # k1 is idle after the first batch
+    state = {r.key: (r.messages, ep(r.last_ts)) for r in ts.stream_keyed_state(spark, tables.dir, trigger_seconds=3).collect()}
     assert state == {"k1": (1, ep(at(0.1))), "k2": (2, ep(at(9.0)))}
     ranges = sorted((ep(r[0]), *r[1:]) for r in ts.topic_offset_ranges_per_batch(spark, tables.dir).collect())
     assert ranges == [
@@ -161,14 +166,19 @@ def test_rerun_batch_replaces_its_text_directory(spark, tmp_path):
     assert got == [("wc-1.txt", "(a,3)"), ("wc-2.txt", "(c,1)")]
 
 
-def test_broadcast_only_within_the_bound(spark):
-    from rivulet.operators.lookup import checked_broadcast, fits_broadcast
+def test_broadcast_only_within_the_bound(spark, scratch):
+    from rivulet.operators.lookup import estimated_bytes
 
-    small = spark.range(3)
-    assert fits_broadcast(small, 3) and not fits_broadcast(small, 2)
-    hinted = checked_broadcast(small, 3)._jdf.queryExecution().logical().toString()
-    unhinted = checked_broadcast(small, 2)._jdf.queryExecution().logical().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
+    spark.range(5000).selectExpr("id AS pos", "CAST(id AS string) AS code", "id AS val").write.parquet(f"{scratch}/codes")
+    codes = spark.read.parquet(f"{scratch}/codes")
+    left = spark.createDataFrame([("7",)], "k string")
+
+    def plan(max_bytes):
+        joined = lookup_last_wins(left, "k", codes, "code", "val", "pos", max_bytes=max_bytes)
+        return joined._jdf.queryExecution().optimizedPlan().toString()
+
+    assert 0 < estimated_bytes(codes) < 1 << 20
+    assert "strategy=broadcast" in plan(1 << 20) and "strategy=broadcast" not in plan(10)
 
 
 def test_text_people_teens_from_built_files(spark, tables):

@@ -51,7 +51,7 @@ def test_window_rejects_bad_lengths(length, slide):
 
 
 def test_window_counts_over_several_micro_batches(spark, tables_mid):
-    got = ss.socket_window_word_count(spark, tables_mid, batches=5)
+    got = ss.socket_window_word_count(spark, tables_mid, trigger_seconds=36000)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.SOCKET_WINDOW_WORD_COUNT_SQL))
 
 

@@ -54,3 +54,11 @@ def test_exactly_once_under_failures(spark, tables_small, between, after):
 def test_resumable_counts_whatever_the_stops(spark, tables_small, per_run):
     got = ts.topic_word_count_resumable(spark, tables_small, batches_per_run=per_run)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_WORD_COUNT_RESUMABLE_SQL))
+
+
+def test_exactly_once_goes_on_from_the_ledger_without_its_checkpoint(spark, tables_small, scratch):
+    # The first run stops for good after two micro-batches; the second has a new checkpoint and other triggers.
+    with pytest.raises(RuntimeError, match="too many restarts"):
+        ts.topic_exactly_once_word_count(spark, tables_small, fail_after_ledger=(1,), max_restarts=0, store=scratch)
+    got = ts.topic_exactly_once_word_count(spark, tables_small, trigger_seconds=36 * 3600, store=scratch)
+    assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL))
