@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokenizing import WordTokenizer
+from rivulet.llm.tokenizing import shared_tokenizer
 from rivulet.llm.words import in_blocks
 from rivulet.session import read_table, work_dir
 
@@ -115,7 +115,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = shared_tokenizer(shared.value)
         for batch in batches:
             done = 0
             for part in in_blocks(batch.column("text")):

@@ -1,20 +1,23 @@
 """Token ids of texts for a tokenizer that never joins characters across white space.
 
 Most words of a corpus are repeated, so each distinct word of a block is encoded once and the ids of
-a text are put together from those of its words.  Ids of recent words are kept between blocks, up to a
-fixed number of words.
+a text are put together from those of its words.  A worker process keeps the ids of words, up to a fixed
+number, for its later blocks and tasks.
 """
 
 from __future__ import annotations
 
+import functools
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from rivulet.llm.words import utf8_buffer, word_spans
 
-# Words whose ids a worker keeps; the store is emptied when it is full.
-KEPT_WORDS = 400_000
+# Words whose ids a worker keeps, in about 150 bytes each; the store is emptied when it is full.
+KEPT_WORDS = 1_500_000
 
 
 # Byte-level vocabularies write bytes that do not print as letters from U+0100 on.
@@ -32,18 +35,25 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._marks = {mark: self._merged(mark) for mark in (".", ",")} | {"": []}
         self._ids: dict[int, bytes] = {}
 
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
+
     def _plain(self, word: str) -> list[int] | None:
         """Ids of a word of Latin letters and perhaps a full stop or comma; null for any other word.
 
         Normalising and splitting leave such words as they are, but for their case, so the merges alone decide.
         """
         letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-        if not letters.isalpha() or max(letters) > "\u00ff":
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= "\u00ff"):
             return None
-        merged = self._tokenizer.model.tokenize(letters.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))
-        return [token.id for token in merged] + ([token.id for token in self._tokenizer.model.tokenize(mark)] if mark else [])
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return self._merged(letters) + self._marks[mark]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); nulls are empty."""
@@ -56,17 +66,17 @@ class WordTokenizer:
             self._ids.clear()
         keys = words.tolist()
         missing = [i for i, key in enumerate(keys) if key not in self._ids]
-        at, size = starts[first], lengths[first]
+        content, at, end = data.tobytes(), starts[first].tolist(), (starts + lengths)[first].tolist()
         others = []
         for i in missing:
-            word = data[at[i] : at[i] + size[i]].tobytes().decode()
+            word = content[at[i] : end[i]].decode()
             if (ids := self._plain(word)) is None:
                 others.append((keys[i], word))
             else:
-                self._ids[keys[i]] = np.array(ids, np.uint32).tobytes()
+                self._ids[keys[i]] = array("I", ids).tobytes()
         found = self._tokenizer.encode_batch_fast([word for _, word in others], add_special_tokens=False)
         for (key, _), encoding in zip(others, found):
-            self._ids[key] = np.array(encoding.ids, np.uint32).tobytes()
+            self._ids[key] = array("I", encoding.ids).tobytes()
         parts = [self._ids[key] for key in keys]
         ids = np.frombuffer(b"".join(parts), np.uint32)
         each = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
@@ -76,3 +86,9 @@ class WordTokenizer:
         gathered = ids[np.repeat(begin[which] - (upto - taken), taken) + np.arange(upto[-1])]
         words_before = np.concatenate([[0], np.cumsum(counts)])
         return gathered, np.diff(np.concatenate([[0], upto])[words_before])
+
+
+@functools.lru_cache(1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which later tasks find with the words of earlier ones."""
+    return WordTokenizer(definition)

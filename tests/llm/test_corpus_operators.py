@@ -106,7 +106,7 @@ def test_classifiers_learn_and_score_odd_texts(spark, docs, score, train, label,
 
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokenizer = packing.WordTokenizer(open(path, encoding="utf-8").read())._tokenizer
+    tokenizer = packing.shared_tokenizer(open(path, encoding="utf-8").read())._tokenizer
     rows = packing.pack_documents(docs, path).collect()
     expected = []
     for i, t in texts:
