@@ -63,13 +63,25 @@ def _quantised(p: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The bytes of an array, compressed more tightly than shuffles are."""
-    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """The bytes of an array, compressed more tightly than shuffles are, in the shorter of two layouts.
+
+    The second layout has the first byte of every value, then the second byte of every value, and so on.
+    """
+    codec = pa.Codec("zstd", compression_level=3)
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    plain, split = (codec.compress(x, asbytes=True) for x in (values.tobytes(), planes.tobytes()))
+    layout = len(split) < len(plain)
+    return bytes([layout]) + values.nbytes.to_bytes(8, "little") + (split if layout else plain)
 
 
 def _unpacked(content: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(content[:8], "little")
-    return np.frombuffer(pa.decompress(content[8:], size, "zstd", asbytes=True) if size else b"", kind)
+    layout, size = content[0], int.from_bytes(content[1:9], "little")
+    if not size:
+        return np.empty(0, kind)
+    values = np.frombuffer(pa.decompress(content[9:], size, "zstd", asbytes=True), np.uint8)
+    if layout:
+        values = np.ascontiguousarray(values.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1)
+    return values.view(kind)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +93,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pa.array(np.concatenate([h[1] for h in held]))
         columns = [
             pa.array([uuid.uuid4().int >> 65]), _one_list(pa.concat_arrays([h[2] for h in held])), _one_list(counts),
-            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([words.tobytes()]), pa.array([_packed(codes.astype(np.int32))]),
+            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([_packed(words)]), pa.array([_packed(codes.astype(np.int32))]),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["block", "ids", "tokens", "train", "words", "codes"])
 
@@ -109,7 +121,7 @@ class _Block:
     """The arrays of one row of blocks."""
 
     def __init__(self, row: dict):
-        self.words, self.codes = np.frombuffer(row["words"], np.uint64), _unpacked(row["codes"], np.int32)
+        self.words, self.codes = _unpacked(row["words"], np.uint64), _unpacked(row["codes"], np.int32)
         self.tokens = np.array(row["tokens"], np.int64)
         self.train = np.repeat(np.array(row["train"], bool), self.tokens)
 
@@ -141,7 +153,7 @@ def _ask_words(bits: int):
                 cuts = list(zip(range(len(at) - 1), at[:-1], at[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s for s, _, _ in cuts], pa.int64()), pa.array([row["block"]] * len(cuts), pa.int64()),
-                     pa.array([b.words[i:j].tobytes() for _, i, j in cuts]), pa.array([_packed(seen[i:j]) for _, i, j in cuts])],
+                     pa.array([_packed(b.words[i:j]) for _, i, j in cuts]), pa.array([_packed(seen[i:j]) for _, i, j in cuts])],
                     names=["shard", "block", "words", "seen"],
                 )
 
@@ -161,7 +173,7 @@ def _answers(level: int, shard: int, blocks: list, answers: list[bytes], totals:
 
 
 def _count_words(asked: pa.Table) -> pa.Table:
-    words = [np.frombuffer(x, np.uint64) for x in asked["words"].to_pylist()]
+    words = [_unpacked(x, np.uint64) for x in asked["words"].to_pylist()]
     seen = np.concatenate([_unpacked(x, np.uint32) for x in asked["seen"].to_pylist()])
     every, which = np.unique(np.concatenate(words), return_inverse=True)
     counts = np.bincount(which, seen, minlength=len(every)).astype(np.int64)
