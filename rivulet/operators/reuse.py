@@ -26,7 +26,7 @@ def cache_then_checkpoint(df: DataFrame, level: StorageLevel = StorageLevel.MEMO
 
     The returned frame reads the checkpoint files; its plan no longer contains the source.
     """
-    checkpoint_root(df.sparkSession)  # fails early when no reliable folder is configured
+    checkpoint_root(df.sparkSession)  # sets the folder
     cached = df.persist(level)
     stored = cached.checkpoint(eager=True)
     cached.unpersist(blocking=True)

@@ -8,20 +8,20 @@ uniquely named sub-folder so concurrent or repeated runs never share state by ac
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+from rivulet.sources.fs import make_dirs
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The reliable shared folder of the cluster, as configured on the session.
 
-    Prefers the folder the SparkContext already uses; falls back to the
-    ``spark.checkpoint.dir`` setting.  Raises when neither is set, because a job
-    must not silently fall back to a folder that only one machine can see.
+    Prefers the folder the SparkContext already uses, then the ``spark.checkpoint.dir`` setting.
+    Without either, it is a folder in the warehouse, which all machines share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,9 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/").rsplit("/", 1)[0]
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
@@ -50,8 +48,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     path = f"{root}/rivulet-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    make_dirs(path)
     return path
 
 

@@ -28,6 +28,12 @@ def exists(path: str) -> bool:
     return fs.exists(p)
 
 
+def make_dirs(path: str) -> None:
+    """Create a folder and those above it."""
+    fs, p = _resolve(path)
+    fs.mkdirs(p)
+
+
 def list_dirs(path: str) -> list[tuple[str, str]]:
     """(name, full path) of the sub-directories of ``path``; empty when it does not exist."""
     fs, p = _resolve(path)
