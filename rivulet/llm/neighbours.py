@@ -1,8 +1,9 @@
 """Nearest vectors by several shifted space-filling curves.
 
-Each ordering projects the vectors onto a few random directions, shifts them by a random amount and
-takes their place along a Hilbert curve through the projected space, so vectors that are close tend to get
-close keys.  The keys of every ordering are cut into blocks of equal size (Spark shuffles by block); a
+Each ordering projects the vectors onto a few random directions, replaces each coordinate by the share of the
+table below it, shifts them by a random amount and takes their place along a Hilbert curve through that space,
+so vectors that are close tend to get close keys.  Shares give a crowded region as much of the curve as it has
+vectors: near copies of one vector are told apart like any others, and a few huge vectors change nothing.  The keys of every ordering are cut into blocks of equal size (Spark shuffles by block); a
 query looks through its own block and the blocks next to it, in all orderings, and the candidates are
 merged and ranked by their exact distances.
 
@@ -63,15 +64,31 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_keys(vectors: np.ndarray, ordering: int, scale: float, p: Curves) -> np.ndarray:
-    """Keys of the vectors in one ordering; ``scale`` is the typical length of a vector."""
+def projected(vectors: np.ndarray, ordering: int, p: Curves) -> np.ndarray:
+    """Coordinates of the vectors along the random directions of one ordering."""
     random = np.random.default_rng(1000 + ordering)
     axes, _ = np.linalg.qr(random.standard_normal((vectors.shape[1], min(p.dimensions, vectors.shape[1]))))
-    spread = 3.0 * max(scale, 1e-300) / np.sqrt(vectors.shape[1])
-    placed = (vectors @ axes / spread + random.uniform(-0.3, 0.3, axes.shape[1])) / 2.6 + 0.5
-    return hilbert_keys(np.clip(placed * (1 << p.bits), 0, (1 << p.bits) - 1), p.bits)
+    return vectors @ axes
 
 
+def shares_below(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the sampled values, rising, and the share of the sample below each (equal values count half)."""
+    ordered = np.sort(sample)
+    values = np.unique(ordered[np.linspace(0, len(ordered) - 1, KNOTS).astype(int)])
+    below = np.searchsorted(ordered, values, "left") + np.searchsorted(ordered, values, "right")
+    return values, below / (2 * len(ordered))
+
+
+def curve_keys(places: np.ndarray, ordering: int, shares: list[tuple[np.ndarray, np.ndarray]], p: Curves) -> np.ndarray:
+    """Keys in one ordering of :func:`projected` vectors; ``shares`` has :func:`shares_below` of each coordinate."""
+    shifts = np.random.default_rng(2000 + ordering).uniform(0, 0.4, len(shares))
+    cells = [(np.interp(x, *known) + shift) / 1.4 * (1 << p.bits) for x, known, shift in zip(places.T, shares, shifts)]
+    return hilbert_keys(np.clip(np.stack(cells, 1), 0, (1 << p.bits) - 1), p.bits)
+
+
+# Vectors, about, whose coordinates are collected to find the shares and the bounds of blocks, and values kept of each.
+SAMPLE = 20_000
+KNOTS = 512
 # Vectors that one task compares with its queries at a time.
 ROWS_TOGETHER = 50_000
 _TIES = 14
@@ -95,9 +112,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _keys(ids: np.ndarray, vectors: np.ndarray, ordering: int, scale: float, p: Curves) -> np.ndarray:
+def _keys(ids: np.ndarray, places: np.ndarray, ordering: int, shares: list[tuple[np.ndarray, np.ndarray]], p: Curves) -> np.ndarray:
     # The lowest bits spread vectors that share a cell, so that blocks stay even.
-    return curve_keys(vectors, ordering, scale, p) << _TIES | (mix(ids) >> np.uint64(64 - _TIES)).astype(np.int64)
+    return curve_keys(places, ordering, shares, p) << _TIES | (mix(ids) >> np.uint64(64 - _TIES)).astype(np.int64)
+
+
+def _orderings(rows: DataFrame, n: int, p: Curves) -> dict[int, tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+    """Shares of the coordinates and upper bounds of the blocks of each ordering, from a sample of the ``n`` rows."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                vectors = _matrix(b.column("vector"))
+                places = np.hstack([projected(vectors, ordering, p) for ordering in range(p.orderings)])
+                yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(list(places))], names=["id", "places"])
+
+    part = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 30)) < int(min(SAMPLE / max(n, 1), 1) * (1 << 30))
+    sample = rows.where(part).mapInArrow(placed, "id long, places array<double>").toArrow()
+    if not len(sample):
+        return {}
+    ids, found = sample["id"].to_numpy(), {}
+    for ordering, places in enumerate(np.split(_matrix(sample["places"]), p.orderings, axis=1)):
+        shares = [shares_below(x) for x in places.T]
+        keys = np.sort(_keys(ids, places, ordering, shares, p))
+        found[ordering] = shares, keys[[max(len(keys) * i // p.blocks - 1, 0) for i in range(1, p.blocks)]]
+    return found
 
 
 def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, p: Curves = Curves()) -> DataFrame:
@@ -112,32 +151,16 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, p: Curves =
     path = work_dir(candidates.sparkSession, "vectors") + "/rows"
     kept.withColumn("query", F.lit(False)).unionByName(queries.select("id", "vector", F.lit(True).alias("query"))).write.parquet(path)
     rows = candidates.sparkSession.read.parquet(path)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    found = rows.where("NOT query").agg(F.count("*").alias("n"), F.avg(norm).alias("scale")).first()
-    scale, slots = found["scale"] or 1.0, found["n"] // (p.blocks * ROWS_TOGETHER) + 1
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids, vectors = b.column("id").to_numpy(), _matrix(b.column("vector"))
-            for ordering in range(p.orderings) if len(ids) else ():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), ordering, np.int32)), pa.array(_keys(ids, vectors, ordering, scale, p))],
-                    names=["ordering", "key"],
-                )
-
-    shares = [i / p.blocks for i in range(1, p.blocks)]
-    quantiles = rows.where("NOT query").mapInArrow(keyed, "ordering int, key long").groupBy("ordering").agg(
-        F.percentile_approx("key", F.array(*map(F.lit, shares)), 1000).alias("cuts")
-    )
-    cuts = {row["ordering"]: np.array(row["cuts"]) for row in quantiles.collect()}
+    n = rows.where("NOT query").count()
+    slots, orderings = n // (p.blocks * ROWS_TOGETHER) + 1, _orderings(rows.where("NOT query"), n, p)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            if not b.num_rows or not cuts:
+            if not b.num_rows or not orderings:
                 continue
             ids, vectors, query = b.column("id").to_numpy(), _matrix(b.column("vector")), b.column("query").to_numpy(zero_copy_only=False)
-            for ordering, bounds in cuts.items():
-                block = np.searchsorted(bounds, _keys(ids, vectors, ordering, scale, p))
+            for ordering, (shares, bounds) in orderings.items():
+                block = np.searchsorted(bounds, _keys(ids, projected(vectors, ordering, p), ordering, shares, p))
                 slot = (mix(ids) % np.uint64(slots)).astype(np.int64)
                 own = np.flatnonzero(~query)
                 parts = [(own, block[own], slot[own])]
@@ -155,10 +178,12 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, p: Curves =
         ids, vectors = tile["id"].to_numpy(), _matrix(tile["vector"]) if len(tile) else np.empty((0, 0))
         asked, own = np.flatnonzero(query), np.flatnonzero(~query)
         out = [[], [], []]
-        lengths = (vectors[own] ** 2).sum(1)
+        # Near copies lie close to the middle of their block; from there, rough distances tell them apart.
+        moved = vectors - np.median(vectors[own[:1000]], axis=0) if len(own) else vectors
+        lengths = (moved[own] ** 2).sum(1)
         for start in range(0, len(asked) if len(own) else 0, 256):
             part = asked[start : start + 256]
-            rough = lengths - 2 * vectors[part] @ vectors[own].T
+            rough = lengths - 2 * moved[part] @ moved[own].T
             rough[ids[part][:, None] == ids[own]] = np.inf
             most = min(2 * k + 2, len(own))
             near = own[np.argpartition(rough, most - 1, axis=1)[:, :most]]

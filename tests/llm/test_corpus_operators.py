@@ -148,6 +148,32 @@ def test_url_rules(spark):
     ]
 
 
+def nearest_recall(spark, matrix, queries):
+    """Share of the 10 nearest rows of ``matrix`` that are found for the rows ``queries``."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table.where(F.col("id").isin(queries))).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    hits = 0
+    for q in queries:
+        distance = ((matrix - matrix[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        hits += len(found.get(q, set()) & set(np.argsort(distance)[:10].tolist()))
+    return hits / (10 * len(queries))
+
+
+@pytest.mark.parametrize("case", ["noisy copies", "huge vector"])
+def test_nearest_vectors_in_crowded_regions(spark, case):
+    rng = np.random.default_rng(4)
+    matrix = rng.standard_normal((6000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    if case == "noisy copies":
+        matrix[:2000] = matrix[0] + 1e-7 * rng.standard_normal((2000, 32))
+    else:
+        matrix[5999] *= 1e9
+    assert nearest_recall(spark, matrix, list(range(0, 2000, 50))) >= 0.9
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((800, 16)))] + [(i, [1.0] * 16) for i in range(900, 930)]
