@@ -5,7 +5,8 @@ table below it, shifts them by a random amount and takes their place along a Hil
 so vectors that are close tend to get close keys.  Shares give a crowded region as much of the curve as it has
 vectors: near copies of one vector are told apart like any others, and a few huge vectors change nothing.  The keys of every ordering are cut into blocks of equal size (Spark shuffles by block); a
 query looks through its own block and the blocks next to it, in all orderings, and the candidates are
-merged and ranked by their exact distances.
+merged and ranked by their exact distances.  Small tables have fewer blocks, so that none gets too few
+vectors; a table of one or two blocks is compared whole.
 
 Vectors without any structure in many dimensions have neighbours barely closer than the average vector.
 There, only wide windows find them: ``reach`` sets the share of the table a query looks through.
@@ -14,7 +15,7 @@ There, only wide windows find them: ``reach`` sets the share of the table a quer
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,17 @@ from rivulet.session import read_table, work_dir
 
 @dataclass(frozen=True)
 class Curves:
-    """Orderings, projected dimensions, bits of each, blocks of an ordering, and blocks looked at on each side."""
+    """Orderings, projected dimensions, bits of each, and blocks of an ordering.
+
+    A query looks at ``reach`` blocks on each side of its own; a block has about ``least`` vectors or more.
+    """
 
     orderings: int = 12
     dimensions: int = 6
     bits: int = 8
     blocks: int = 20
     reach: int = 1
+    least: int = 200
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -152,6 +157,9 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, p: Curves =
     kept.withColumn("query", F.lit(False)).unionByName(queries.select("id", "vector", F.lit(True).alias("query"))).write.parquet(path)
     rows = candidates.sparkSession.read.parquet(path)
     n = rows.where("NOT query").count()
+    blocks = min(p.blocks, n // max(p.least, 2 * k))
+    # Where every query sees all blocks, one ordering with one block finds the same.
+    p = replace(p, blocks=blocks) if blocks > p.reach + 1 else replace(p, blocks=1, orderings=1)
     slots, orderings = n // (p.blocks * ROWS_TOGETHER) + 1, _orderings(rows.where("NOT query"), n, p)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -174,6 +174,19 @@ def test_nearest_vectors_in_crowded_regions(spark, case):
     assert nearest_recall(spark, matrix, list(range(0, 2000, 50))) >= 0.9
 
 
+@pytest.mark.parametrize("n, copies", [(1, 1), (5, 1), (11, 1), (30, 1), (1, 300)])
+def test_nearest_vectors_of_small_tables_and_copies(spark, n, copies):
+    matrix = np.tile(np.random.default_rng(5).standard_normal((n, 16)), (copies, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.id)
+    for q in range(len(matrix)):
+        distance = np.sqrt(((matrix - matrix[q]) ** 2).sum(1))
+        order = [int(i) for i in np.lexsort((np.arange(len(matrix)), distance)) if i != q]
+        assert found.get(q, []) == order[:10]
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((800, 16)))] + [(i, [1.0] * 16) for i in range(900, 930)]
