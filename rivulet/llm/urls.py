@@ -1,7 +1,8 @@
 """URL filter: explicit host and path rules, and path templates judged by the rules' own verdicts.
 
 The urls of each host form a tree of path templates.  Segments that vary become wildcards: those with
-digits at once, and others where a branch has many different ones.  Urls that a rule decides label the
+digits at once, and rare ones where a branch has many different ones; frequent segments keep their own
+templates, so that a rule for one of them does not judge the others.  Urls that a rule decides label the
 templates they fall in.  Branches of one parent with about the same share of blocked urls are merged, and
 a template is rejected when its smoothed share of blocked urls is high.  Everything is counted on distinct
 paths, so a hot host or a repeated url costs one row per task.
@@ -29,6 +30,8 @@ RULES = (
 DEPTH = 3
 # A branch with more different segments than this varies there, if most segments are rare.
 MOST_BRANCHES = 50
+# A segment with fewer urls than this is rare.
+FREQUENT_FROM = 5
 # Strength of the prior share, in urls, and the share from which a template is rejected.
 PRIOR, STRENGTH, REJECT_FROM = 0.1, 5.0, 0.8
 _KEYS = ("host", *(f"s{i}" for i in range(DEPTH + 1)))
@@ -64,16 +67,19 @@ def _segments(path: Column) -> list[Column]:
 
 
 def _generalised(paths: DataFrame, level: int) -> DataFrame:
-    """Turn segment ``level`` into a wildcard below every branch where it varies."""
+    """Turn the rare ones of segment ``level`` into wildcards below every branch where it varies."""
     parent, segment = list(_KEYS[: level + 1]), _KEYS[level + 1]
+
+    def side(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+        same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys))
+        return rows.select(*(F.col(k).alias(f"__{k}") for k in keys), F.lit(True).alias("__found")), same
+
     children = paths.groupBy(*parent, segment).agg(F.sum("n").alias("n"))
     varied = children.groupBy(*parent).agg(F.count(segment).alias("different"), F.sum("n").alias("all"))
-    varied = varied.where((F.col("different") > MOST_BRANCHES) & (F.col("all") < 5 * F.col("different")))
-    side = varied.select(*(F.col(k).alias(f"__{k}") for k in parent), F.lit(True).alias("__varies"))
-    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in parent))
-    joined = paths.join(side, same, "left")
-    wild = F.when(F.col("__varies") & F.col(segment).isNotNull(), F.lit("*")).otherwise(F.col(segment))
-    return joined.withColumn(segment, wild).select(*paths.columns)
+    varied = varied.where((F.col("different") > MOST_BRANCHES) & (F.col("all") < FREQUENT_FROM * F.col("different")))
+    rare = children.where(F.col(segment).isNotNull() & (F.col("n") < FREQUENT_FROM)).join(*side(varied, parent), "left_semi")
+    joined = paths.join(*side(rare, [*parent, segment]), "left")
+    return joined.withColumn(segment, F.when(F.col("__found"), F.lit("*")).otherwise(F.col(segment))).select(*paths.columns)
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:

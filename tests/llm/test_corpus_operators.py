@@ -148,6 +148,14 @@ def test_url_rules(spark):
     ]
 
 
+def test_url_rules_do_not_judge_other_branches(spark):
+    # An invented shop with 60 rare categories, and one frequent branch that a rule blocks.
+    shop = [f"http://shop.net/{a}{b}/{i}" for i, (a, b) in enumerate((a, b) for a in "ghijkl" for b in "mnopqrstuv")]
+    rows = list(enumerate(shop + [f"http://shop.net/es/{i}" for i in range(18)]))
+    found = {r.page_id: r.verdict for r in urls.filtered_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert found == {i: "block" if "/es/" in url else "allow" for i, url in rows}
+
+
 def nearest_recall(spark, matrix, queries):
     """Share of the 10 nearest rows of ``matrix`` that are found for the rows ``queries``."""
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<double>")
