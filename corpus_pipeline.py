@@ -18,13 +18,13 @@ from rivulet.session import read_table, work_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that resemble labelled good ones; labels come from the ``labels`` table."""
-    return without_low_quality(docs, read_table(spark, tables_dir, "labels"))
+    """Documents that resemble labelled good ones; examples come from the tables ``documents`` and ``labels``."""
+    return without_low_quality(docs, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject; labels come from the ``labels`` table."""
-    return without_toxic(docs, read_table(spark, tables_dir, "labels"))
+    """Documents that the toxicity model does not reject; examples come from the tables ``documents`` and ``labels``."""
+    return without_toxic(docs, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

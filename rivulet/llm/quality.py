@@ -122,9 +122,17 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Col
     return score(text)
 
 
-def without_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, params: Neighbours = Neighbours()) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    model = train_quality(docs, labels, params)
+def without_low_quality(
+    docs: DataFrame, examples: DataFrame, labels: DataFrame, threshold: float = 0.7, params: Neighbours = Neighbours()
+) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns.
+
+    The model learns from the labelled ones of ``examples``.  Where these are not of both classes, nothing
+    tells good documents from others, and all are kept.
+    """
+    model = train_quality(examples, labels, params)
+    if len(np.unique(model.labels)) < 2:
+        return docs
     return docs.where(quality_score(docs.sparkSession, F.col("text"), model) >= threshold)
 
 

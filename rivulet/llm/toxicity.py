@@ -73,7 +73,7 @@ def _fit(batches: Iterator[pa.RecordBatch], p: Ftrl) -> Iterator[pa.RecordBatch]
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1[at], 0.0)
         return -shrunk / ((p.beta + np.sqrt(n[at])) / p.alpha)
 
-    for _ in range(p.epochs):
+    for _ in range(p.epochs if share.all() else 0):
         for i in order.permutation(len(examples)):
             at, y = np.append(examples[i][0], len(z) - 1), examples[i][1]
             w = weights(at)
@@ -91,7 +91,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, params: Ftrl = Ftrl()) ->
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  FTRL is
     a sequential method, so one task works through the sample, whose size ``params`` bounds.
-    Without labelled documents all weights are zero and every score is one half.
+    Without labelled documents of both classes all weights are zero and every score is one half.
     """
     sample = labelled_sample(docs, labels, "toxic", params.per_class).repartition(1)
     fitted = sample.mapInArrow(lambda rows: _fit(rows, params), "bucket long, weight double").toArrow()
@@ -120,9 +120,17 @@ def toxicity_score(spark: SparkSession, text: Column, weights: np.ndarray) -> Co
     return score(text)
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, params: Ftrl = Ftrl()) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
-    weights = train_toxicity(docs, labels, params)
+def without_toxic(
+    docs: DataFrame, examples: DataFrame, labels: DataFrame, threshold: float = 0.7, params: Ftrl = Ftrl()
+) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns.
+
+    The model learns from the labelled ones of ``examples``.  Where these are not of both classes, nothing
+    tells toxic documents from others, and all are kept.
+    """
+    weights = train_toxicity(examples, labels, params)
+    if not weights.any():
+        return docs
     return docs.where(toxicity_score(docs.sparkSession, F.col("text"), weights) < threshold)
 
 

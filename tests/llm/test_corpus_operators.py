@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rivulet.llm import byte_bpe, chat, language_model, near_duplicates, neighbours, packing, quality, rules, toxicity, urls
 from rivulet.llm.elias_fano import EliasFano, PairTrie
 from rivulet.llm.words import word_hashes
@@ -104,6 +105,23 @@ def test_classifiers_learn_and_score_odd_texts(spark, docs, score, train, label,
     assert train(empty(own), labels) is not None
 
 
+@pytest.mark.parametrize("stage, label, bad", [
+    (corpus_pipeline.drop_toxic, "toxic", "vilewordone"), (corpus_pipeline.drop_low_quality, "quality", "$$$ %%%"),
+])
+def test_filters_learn_from_the_tables_and_not_from_their_input(spark, scratch, stage, label, bad):
+    # Invented texts; every second one has marks that its label goes by.
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(rng.choice(SOME.split(), 40)) + (f" {bad}" * 4 if i % 2 else "")) for i in range(300)]
+    own = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = int(label == "toxic")
+    labels = own.select("doc_id", F.when(F.col("doc_id") % 2 == 1, marked).otherwise(1 - marked).alias(label))
+    new = own.select((F.col("doc_id") + 1000).alias("doc_id"), "text")
+    for name, known, kept in (("both", "true", 150), ("none", "false", 300), ("one", f"{label} = {marked}", 300)):
+        own.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.where(known).write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert abs(stage(spark, new, f"{scratch}/{name}").count() - kept) <= 5
+
+
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.shared_tokenizer(open(path, encoding="utf-8").read())._tokenizer
