@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from rivulet.llm.words import utf8_buffer, word_spans
 
 # Words whose ids a worker keeps, in about 150 bytes each; the store is emptied when it is full.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 250_000
 
 
 # Byte-level vocabularies write bytes that do not print as letters from U+0100 on.
