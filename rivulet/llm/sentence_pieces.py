@@ -6,8 +6,8 @@ proposes pairs with its neighbours, until the agenda is empty.  Characters witho
 bytes.  No piece of the usual vocabularies goes on after a space, so words never influence each other: each has
 an agenda of its own, and a worker keeps the ids of words for later texts.
 
-Every text is also encoded by the sentencepiece library, batch by batch, and a difference stops the job: ids of
-two encoders must never be mixed in one corpus.
+The ids of all words that are new in a batch are checked against those of the sentencepiece library, and a
+difference stops the job: ids of two encoders must never be mixed in one corpus.
 """
 
 from __future__ import annotations
@@ -40,14 +40,16 @@ _NEVER = 1 << 30
 
 
 class PieceMerger:
-    """Encoder and decoder for one model file, given as its bytes."""
+    """Encoder and decoder for one model file, given as its bytes; about ``kept`` words keep their ids for later texts."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kept: int = KEPT_WORDS):
         self.library = SentencePieceProcessor(model_proto=model)
         proto = ModelProto.FromString(model)
         kind = ModelProto.SentencePiece
         if proto.trainer_spec.model_type != TrainerSpec.BPE or not proto.trainer_spec.byte_fallback:
             raise ValueError("only merge-type vocabularies that write unknown characters as bytes are supported")
+        if not proto.normalizer_spec.add_dummy_prefix or proto.normalizer_spec.remove_extra_whitespaces:
+            raise ValueError("only models that put a space before a text and keep all others are supported")
         if any(p.type in (kind.USER_DEFINED, kind.UNUSED) for p in proto.pieces):
             raise ValueError("vocabularies with user-defined or unused pieces are not supported")
         normal = [(p.piece, i, p.score) for i, p in enumerate(proto.pieces) if p.type == kind.NORMAL]
@@ -57,6 +59,7 @@ class PieceMerger:
         self._byte_ids = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
         self._known: dict[str, tuple[int, ...]] = {}
+        self._kept = kept
         self._index_pairs()
 
     def _index_pairs(self) -> None:
@@ -159,18 +162,26 @@ class PieceMerger:
         """Ids of each text, without start or end."""
         normal = map(self.library.normalize, texts)
         words = [[text] if self._spans_words and text else _WORD.findall(text) for text in normal]
-        if len(self._known) > KEPT_WORDS:
+        if len(self._known) > self._kept:
             self._known.clear()
         known = self._known
         new = [word for word in dict.fromkeys(chain.from_iterable(words)) if word not in known]
         short, long = [w for w in new if len(w) <= SHORT], [w for w in new if len(w) > SHORT]
         known.update(zip(short, self._merged_together(short) if short else ()))
         known.update((word, self._merged(word)) for word in long)
+        self._check(new)
         ids = [list(chain.from_iterable(map(known.__getitem__, text))) for text in words]
         for word in long:
             del known[word]
         return ids
 
+    def _check(self, words: list[str]) -> None:
+        """Compare the ids of normalised words with those of the library, which puts a space before a text."""
+        words = [word for word in words if word.startswith(SPACE) and word != SPACE]
+        for word, ids in zip(words, self.library.encode([word[1:].replace(SPACE, " ") for word in words])):
+            if self._known[word] != tuple(ids):
+                raise ValueError(f"the sentencepiece library encodes this word in another way: {word[:200]!r}")
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids; start, end and the space put before a text are left out."""
         return self.library.decode(ids)
@@ -194,11 +205,8 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
         merger = shared_merger(shared.value)
         ids, decoded = [np.empty(0, np.int32)], []
         for block in in_blocks(texts):
-            own = [text or "" for text in block.to_pylist()]
-            for text, found in zip(own, merger.encode(own)):
+            for found in merger.encode([text or "" for text in block.to_pylist()]):
                 found.append(merger.library.eos_id())
-                if found != merger.library.encode(text, add_eos=True):
-                    raise ValueError(f"the sentencepiece library encodes this text in another way: {text[:200]!r}")
                 ids.append(np.array(found, np.int32))
                 decoded.append(merger.decode(found))
         lists = pa.ListArray.from_arrays(np.cumsum([*map(len, ids)], dtype=np.int32), np.concatenate(ids))
