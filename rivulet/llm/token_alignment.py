@@ -22,10 +22,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rivulet.llm.byte_bpe import SPLIT
 from rivulet.llm.sentence_pieces import SPACE, PieceMerger
 from rivulet.llm.words import in_blocks
 from rivulet.session import read_table, work_dir
@@ -34,7 +36,7 @@ from rivulet.session import read_table, work_dir
 _PRINTED = "[!-~¡-˿]"
 _SPACES = re.compile(f"(?<={_PRINTED}) (?={_PRINTED})")
 # Parts of texts whose ids a worker keeps, in about 400 bytes each; the store is emptied when it is full.
-KEPT_PARTS = 100_000
+KEPT_PARTS = 250_000
 # Pairs of ids that every task gets with their counts, in 17 bytes each, and pairs that a task counts before it writes them.
 COMMON_PAIRS, COUNTED_PAIRS = 500_000, 2_000_000
 # Tokens of A whose links are worked out at once, in about 200 bytes each.
@@ -60,7 +62,7 @@ class TokenizerPair:
     def __init__(self, definition: str, model: bytes):
         self._a = Tokenizer.from_str(definition)
         self._a.encode_special_tokens = True
-        self._b = PieceMerger(model)
+        self._b = PieceMerger(model, kept=0)
         letters = byte_letters()
         added = {int(token["id"]) for token in json.loads(definition)["added_tokens"]}
         a = {i: token.encode() if i in added else bytes(map(letters.__getitem__, token)) for token, i in self._a.get_vocab().items()}
@@ -71,14 +73,27 @@ class TokenizerPair:
             for i, piece in enumerate(map(library.id_to_piece, range(library.vocab_size())))
         ]
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
-        self._known: dict[str, tuple[tuple[int, ...], tuple[int, ...]] | None] = {}
+        # The ids of a byte-level vocabulary are its ranks; this encoder is many times faster for single words.
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in added}
+        self._ranked = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._known: dict[str, tuple[list[int], list[int]] | None] = {}
 
     def _learn(self, parts: list[str]) -> None:
-        a = self._a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)
-        for part, first, b in zip(parts, a, self._b.encode(parts)):
-            written, ids = (" " + part).encode(), first.ids
-            same = b"".join(map(self.a_bytes.__getitem__, ids)) == written == b"".join(map(self.b_bytes.__getitem__, b))
-            self._known[part] = (tuple(ids), tuple(b)) if same else None
+        for ascii_only in (True, False):
+            own = [part for part in parts if part.isascii() == ascii_only]
+            if ascii_only:
+                a = [self._ranked.encode_ordinary(" " + part) for part in own]
+            else:
+                a = [self._a.encode(" " + part, add_special_tokens=False).ids for part in own]
+            b, written = self._b.encode(own), [(" " + part).encode() for part in own]
+            same = np.ones(len(own), bool)
+            for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
+                tokens = [known[i] for i in chain.from_iterable(ids)]
+                upto = np.cumsum([0, *map(len, tokens)])[np.cumsum([0, *map(len, ids)])]
+                joined = b"".join(tokens)
+                if joined != b"".join(written) or (np.diff(upto) != [*map(len, written)]).any():
+                    same &= [joined[start:end] == part for start, end, part in zip(upto, upto[1:], written)]
+            self._known.update(zip(own, ((x, y) if good else None for x, y, good in zip(a, b, same.tolist()))))
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """(ids of A, ids of B) of each text; both are empty where one of them doesn't write the bytes of the text."""
