@@ -25,10 +25,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rivulet.llm.byte_bpe import SPLIT
-from rivulet.llm.sentence_pieces import SPACE, PieceMerger
+from rivulet.llm.sentence_pieces import SPACE
 from rivulet.llm.words import in_blocks
 from rivulet.session import read_table, work_dir
 
@@ -36,7 +37,7 @@ from rivulet.session import read_table, work_dir
 _PRINTED = "[!-~¡-˿]"
 _SPACES = re.compile(f"(?<={_PRINTED}) (?={_PRINTED})")
 # Parts of texts whose ids a worker keeps, in about 400 bytes each; the store is emptied when it is full.
-KEPT_PARTS = 250_000
+KEPT_PARTS = 150_000
 # Pairs of ids that every task gets with their counts, in 17 bytes each, and pairs that a task counts before it writes them.
 COMMON_PAIRS, COUNTED_PAIRS = 500_000, 2_000_000
 # Tokens of A whose links are worked out at once, in about 200 bytes each.
@@ -62,15 +63,14 @@ class TokenizerPair:
     def __init__(self, definition: str, model: bytes):
         self._a = Tokenizer.from_str(definition)
         self._a.encode_special_tokens = True
-        self._b = PieceMerger(model, kept=0)
+        self._b = SentencePieceProcessor(model_proto=model)
         letters = byte_letters()
         added = {int(token["id"]) for token in json.loads(definition)["added_tokens"]}
         a = {i: token.encode() if i in added else bytes(map(letters.__getitem__, token)) for token, i in self._a.get_vocab().items()}
         self.a_bytes = [a.get(i, b"") for i in range(max(a) + 1)]
-        library = self._b.library
         self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.replace(SPACE, " ").encode()
-            for i, piece in enumerate(map(library.id_to_piece, range(library.vocab_size())))
+            bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.vocab_size())))
         ]
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
         # The ids of a byte-level vocabulary are its ranks; this encoder is many times faster for single words.
@@ -163,7 +163,7 @@ def aligned(docs: DataFrame, definition_file: str, model_file: str) -> DataFrame
         pair = shared_pair(*shared.value)
         for batch in batches:
             row = 0
-            for texts in in_blocks(batch["text"]):
+            for texts in in_blocks(batch["text"], 1 << 20):
                 (a, a_sizes), (b, b_sizes) = map(_flat, pair.encode([text or "" for text in texts.to_pylist()]))
                 a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
                 last = np.cumsum(a_sizes)
