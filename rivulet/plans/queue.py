@@ -86,6 +86,6 @@ def queue_value_count_per_batch(spark: SparkSession, tables_dir: str) -> DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("batch_no", "value").agg(F.count(F.lit(1)).alias("cnt")), out, batch_id)
 
-    stream = stream_files(spark, queue, QUEUE_SCHEMA, files_per_batch=1)
+    stream = stream_files(spark, queue.path, QUEUE_SCHEMA, queue.files_per_batch)
     await_done(run_foreach_batch(stream, handle, f"{root}/checkpoint"))
     return read_batches(spark, out, "batch_no int, value int, cnt bigint")

@@ -7,7 +7,7 @@ are genuine records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import decode_utf8, word_count, words
@@ -34,6 +34,24 @@ def count_words(lines: DataFrame, text: str, keys: tuple[str, ...] = ()) -> Data
     return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def words_counted_once(spark: SparkSession, log: DataFrame, keys: list[Column | str] = ()) -> DataFrame:
+    """(keys, word, cnt) over every message of the log, each log position once.
+
+    Replayed positions are found from the narrow columns and written as a table, whose size tells Spark
+    whether to broadcast it.  So messages are counted where they are read, without a shuffle of their
+    text: all copies of a position count, and the counts are divided by the number of copies.
+    """
+    path = f"{work_dir(spark, 'replays')}/positions"
+    log.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(path)
+    replays = spark.read.parquet(path).select(*(F.col(c).alias(f"r_{c}") for c in POSITION), "copies")
+    same = [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in POSITION]
+    lines = log.join(replays, same, "left").select(*keys, "copies", decode_utf8("value").alias("line"))
+    names = tuple(c for c in lines.columns if c not in ("copies", "line"))
+    counts = count_words(lines, "line", (*names, "copies"))
+    once = F.expr("cnt div coalesce(copies, 1)")
+    return counts.groupBy(*names, "word").agg(F.sum(once).alias("cnt"))
+
+
 # -- topic_word_count_total ------------------------------------------------------------
 
 TOPIC_WORD_COUNT_TOTAL_SQL = r"""
@@ -49,21 +67,8 @@ GROUP BY word
 
 
 def topic_word_count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word count over every message of the log (each log position once).
-
-    Replayed positions are found from the narrow columns and written as a table, whose size tells Spark
-    whether to broadcast it.  So messages are counted where they are read, without a shuffle of their
-    text: all copies of a position count, and the counts are divided by the number of copies.
-    """
-    log = read_log(spark, table_path(tables_dir, LOG))
-    path = f"{work_dir(spark, 'replays')}/positions"
-    log.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(path)
-    replays = spark.read.parquet(path).select(*(F.col(c).alias(f"r_{c}") for c in POSITION), "copies")
-    same = [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in POSITION]
-    lines = log.join(replays, same, "left").select("copies", decode_utf8("value").alias("line"))
-    counts = count_words(lines, "line", ("copies",))
-    once = F.expr("cnt div coalesce(copies, 1)")
-    return counts.groupBy("word").agg(F.sum(once).alias("cnt"))
+    """Word count over every message of the log (each log position once)."""
+    return words_counted_once(spark, read_log(spark, table_path(tables_dir, LOG)))
 
 
 # -- topic_words_per_message -----------------------------------------------------------

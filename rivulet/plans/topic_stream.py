@@ -1,8 +1,8 @@
 """Streaming jobs over the message log.
 
 The stream reads the *clean* log: the log reduced to one row per position by the same
-replay removal as ``topic_dedup_replays`` (producer retries kept), landed as one file for each
-span of the message timestamp.  Copies are collapsed before landing, so no streaming state is
+replay removal as ``topic_dedup_replays`` (producer retries kept), landed in order of spans of
+the message timestamp.  Copies are collapsed before landing, so no streaming state is
 needed to drop them later; and because a span is a whole number of 3-second batches, each
 micro-batch holds complete batches, so per-batch results are final when their micro-batch ends.
 
@@ -24,12 +24,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import decode_utf8, interval_start, word_count, words
-from rivulet.operators.lookup import checked_broadcast, lookup_last_wins
+from rivulet.operators.lookup import lookup_last_wins
 from rivulet.plans.topic_log import LOG, TOPIC_KEY_TOPIC_COUNTS_SQL, dedup_replays
 from rivulet.session import read_table, table_path, work_dir
 from rivulet.sources.fs import list_dirs
-from rivulet.sources.landing import TRIGGER_SECONDS, Landing, land_by_interval, land_by_span, reuse_landing, stream_landed
-from rivulet.sources.message_log import read_log
+from rivulet.sources.landing import (
+    TRIGGER_SECONDS,
+    Landing,
+    land_by_interval,
+    land_by_offset,
+    land_by_span,
+    reuse_landing,
+    stream_landed,
+)
+from rivulet.sources.message_log import not_read, read_log
 from rivulet.streaming.control import run_in_steps
 from rivulet.streaming.runner import (
     BatchSizes,
@@ -491,9 +499,7 @@ def topic_read_from_stored_offsets(spark: SparkSession, tables_dir: str, group:
     ).write.mode("overwrite").parquet(start_table)
     # Written once and read back: the stream and the report use the same start positions.
     starts = spark.read.parquet(start_table)
-    assigned = subscribe(spark, landed).join(checked_broadcast(starts), ["topic", "partition"]).where(
-        F.col("offset") >= F.col("start")
-    )
+    assigned = not_read(subscribe(spark, landed), starts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(
@@ -522,49 +528,40 @@ def topic_read_from_stored_offsets(spark: SparkSession, tables_dir: str, group:
 TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL = TOPIC_WORD_COUNT_PER_BATCH_SQL
 
 
-class InjectedFailure(RuntimeError):
-    """A failure raised on purpose between the data write and the ledger write."""
+LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, attempt string"
 
 
-LEDGER_SCHEMA = (
-    "topic string, partition int, from_offset bigint, until_offset bigint, last_batch timestamp, attempt string"
-)
+def next_offsets(spark: SparkSession, ledger: str) -> DataFrame:
+    """(topic, partition, start): the first offset of each partition that is not stored yet."""
+    return read_batches(spark, ledger, LEDGER_SCHEMA).groupBy("topic", "partition").agg(F.max("next_offset").alias("start"))
 
 
-def exactly_once_handler(out: str, ledger: str, fail_once_at: set[int], fail_after_ledger: set[int] = frozenset()):
-    """Store the counts of the batches not yet stored, then record what was consumed in the ledger.
+def store_counts(fresh: DataFrame, out: str, attempt: str) -> None:
+    """Write the word counts of new messages, which nobody sees before the ledger names the attempt."""
+    batch_word_counts(fresh).write.parquet(f"{out}/attempt={attempt}")
 
-    A ledger entry names the attempt whose counts it makes visible, the offsets consumed, and the last
-    3-second batch among them.  Batches arrive whole and in order, so that time is where to go on,
-    whatever a trigger takes and whether or not the checkpoint still exists.
 
-    ``fail_once_at`` injects one failure between the two writes for those micro-batches;
-    ``fail_after_ledger`` injects one after the ledger write, before the micro-batch commits.
-    """
-    failed: set[tuple[str, int]] = set()
+def store_offsets(fresh: DataFrame, ledger: str, attempt: str) -> None:
+    """Record where each partition goes on.  One small file, so the entry appears whole."""
+    ends = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    ends.coalesce(1).write.parquet(f"{ledger}/attempt={attempt}")
 
-    def fail_once(stage: str, batch_id: int) -> None:
-        if (stage, batch_id) not in failed:
-            failed.add((stage, batch_id))
-            raise InjectedFailure(f"failure injected {stage} of batch {batch_id}")
+
+def exactly_once_handler(out: str, ledger: str):
+    """Store the counts of messages that are not stored yet, then the offsets up to which they reach.
+
+    Every micro-batch continues the partitions by offset, so the ledger alone tells what is new, whatever a trigger
+    takes and whether or not the checkpoint still exists.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(batch.sparkSession, ledger, LEDGER_SCHEMA).agg(F.max("last_batch").alias("t"))
-        # One row: the batches up to that time are stored already.
-        fresh = batch.crossJoin(F.broadcast(stored)).where(F.col("t").isNull() | (F.col("batch_start") > F.col("t"))).drop("t")
-        ranges = fresh.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"),
-            (F.max("offset") + 1).alias("until_offset"),
-            F.max("batch_start").alias("last_batch"),
-        )
+        fresh = not_read(batch, next_offsets(batch.sparkSession, ledger)).persist()
         attempt = uuid.uuid4().hex
-        batch_word_counts(fresh).write.parquet(f"{out}/attempt={attempt}")
-        if batch_id in fail_once_at:
-            fail_once("after the data write", batch_id)
-        # One small file per attempt: the entry appears only once the counts are stored.
-        ranges.coalesce(1).write.parquet(f"{ledger}/attempt={attempt}")
-        if batch_id in fail_after_ledger:
-            fail_once("after the ledger write", batch_id)
+        try:
+            store_counts(fresh, out, attempt)
+            store_offsets(fresh, ledger, attempt)
+        finally:
+            fresh.unpersist()
 
     return handle
 
@@ -576,36 +573,37 @@ def read_committed(spark: SparkSession, out: str, ledger: str, schema: str) -> D
     return rows.join(done, "attempt", "left_semi").drop("attempt")
 
 
+def land_log_by_offset(spark: SparkSession, tables_dir: str, triggers: int) -> Landing:
+    """The log without replays as stream input in offset order, to be taken in ``triggers`` micro-batches."""
+    source = table_path(tables_dir, LOG)
+    return reuse_landing(
+        spark, source, ("by-offset", triggers),
+        lambda: land_by_offset(dedup_replays(read_log(spark, source)), work_dir(spark, "log-by-offset"), triggers),
+    )
+
+
 def topic_exactly_once_word_count(
-    spark: SparkSession,
-    tables_dir: str,
-    fail_once_at: Iterable[int] = (),
-    fail_after_ledger: Iterable[int] = (),
-    max_restarts: int = 10,
-    trigger_seconds: int = TRIGGER_SECONDS,
-    store: str | None = None,
+    spark: SparkSession, tables_dir: str, max_restarts: int = 3, triggers: int = 4, store: str | None = None
 ) -> DataFrame:
-    """Per-batch word counts stored with an offset ledger written after the data.
+    """Word counts of 3-second batches, stored with an offset ledger that is written after the data.
 
-    ``store`` is the folder of counts and ledger; a later run on the same folder goes on after the last
-    batch in the ledger, with a checkpoint of its own.  Injected failures are survived by restarting.
+    ``store`` is the folder of counts and ledger; a later run on the same folder goes on at the offsets in the ledger,
+    with a checkpoint of its own.  Messages that come late for a stored batch add to its counts.  After a failure the
+    query is restarted, up to ``max_restarts`` times.
     """
     root = work_dir(spark, "topic-exactly-once")
     out, ledger = f"{store or root}/out", f"{store or root}/ledger"
-    landed = land_clean_log(spark, tables_dir, trigger_seconds)
-    handler = exactly_once_handler(out, ledger, set(fail_once_at), set(fail_after_ledger))
-    for _ in range(max_restarts + 1):
-        query = run_foreach_batch(decode(subscribe(spark, landed)), handler, f"{root}/checkpoint")
+    landed = land_log_by_offset(spark, tables_dir, triggers)
+    for restarts_left in range(max_restarts, -1, -1):
+        query = run_foreach_batch(decode(subscribe(spark, landed)), exactly_once_handler(out, ledger), f"{root}/checkpoint")
         try:
             query.awaitTermination()
-        except StreamingQueryException as exc:
-            if "InjectedFailure" not in str(exc):
+            break
+        except StreamingQueryException:
+            if not restarts_left:
                 raise
-            continue  # restart: what the ledger holds is not stored again
-        break
-    else:
-        raise RuntimeError("too many restarts")
-    return read_committed(spark, out, ledger, WORD_COUNT_SCHEMA)
+    counts = read_committed(spark, out, ledger, WORD_COUNT_SCHEMA)
+    return counts.groupBy("batch_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 # -- topic_batch_preview ---------------------------------------------------------------

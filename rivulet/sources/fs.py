@@ -49,6 +49,13 @@ def write_text(path: str, text: str) -> None:
     out.close()
 
 
+def copy_file(source: str, target: str) -> None:
+    """Copy one file to a new place on the same file system."""
+    fs, p = _resolve(source)
+    sc = SparkContext._active_spark_context
+    sc._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, p, fs, _resolve(target)[1], False, sc._jsc.hadoopConfiguration())
+
+
 def data_files(path: str, recursive: bool = False) -> list[str]:
     """Data files below ``path`` (hidden and marker files such as ``_SUCCESS`` left out)."""
     fs, p = _resolve(path)

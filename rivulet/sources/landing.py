@@ -1,8 +1,8 @@
 """Landing tables as stream input files.
 
 A stream source reads files as they land.  Landing writes a table as a sequence of Parquet
-files, one for each span of time (:data:`TRIGGER_SECONDS` by default).  A span is a whole number
-of batch intervals, so an interval never straddles two files.  Read with ``maxFilesPerTrigger``,
+files, equally many for each span of time (:data:`TRIGGER_SECONDS` by default).  A span is a whole
+number of batch intervals, so an interval never straddles two spans.  Read with ``maxFilesPerTrigger``,
 every micro-batch then sees complete intervals and per-interval results need no later merge.
 """
 
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import interval_start
-from rivulet.sources.fs import data_files, exists, list_dirs, stamp_in_order, version
+from rivulet.operators.lookup import checked_broadcast
+from rivulet.sources.fs import copy_file, data_files, exists, list_dirs, stamp_in_order, version
 from rivulet.streaming.runner import stream_files
 
 # Time span of the rows that one trigger takes when a stream works through stored rows: a day.
 TRIGGER_SECONDS = 24 * 3600
 SPAN = "trigger_span"
+# Groups that rows are dealt in when a dataset is written; small ones end up in one task.
+SLICES = 1000
 
 
 @dataclass(frozen=True)
@@ -51,14 +54,13 @@ def reuse_landing(spark, source: str, how: tuple, make) -> Landing:
 
 
 def land_by_span(df: DataFrame, time: str, target: str, seconds: int = TRIGGER_SECONDS) -> Landing:
-    """Land ``df`` as one file for every span of ``seconds`` of its ``time`` column, oldest first.
+    """Land ``df`` in order of the spans of ``seconds`` of its ``time`` column, oldest first.
 
     One trigger takes one span, so the times of the rows alone decide what a micro-batch holds, not
-    their number or the cores of the cluster.  Big files are read by several tasks, one for each
-    group of row groups.  Rows without a time come last.
+    their number or the cores of the cluster.  Rows without a time come last.
     """
     span = F.unix_seconds(interval_start(time, seconds))
-    return Landing(land_in_order(df.withColumn(SPAN, span), SPAN, target), 1)
+    return land_in_order(df.withColumn(SPAN, span), SPAN, target)
 
 
 def stream_landed(spark: SparkSession, landing: Landing, schema: T.StructType) -> DataFrame:
@@ -101,20 +103,38 @@ def _task_index(path: str) -> tuple[int, str]:
     return index, name
 
 
-def land_in_order(df: DataFrame, key: str, target: str) -> str:
-    """Write one file per distinct ``key`` (in a ``key=value`` folder), stamped in key order.
+def land_in_order(df: DataFrame, key: str, target: str) -> Landing:
+    """Write the rows of each distinct ``key`` to a ``key=value`` folder, stamped in key order.
 
-    Used when a stream must receive each keyed dataset as its own batch, in order: with one
-    file taken per trigger, the modification times make the datasets arrive by key.  Every
-    dataset's rows go to one task, so each folder holds exactly one file.
+    Used when a stream must receive each keyed dataset as its own batch, in order.  Rows are dealt to tasks by
+    their content, so a dataset with most of the rows is written and read by many tasks.  Folders with fewer files
+    than others are filled up with empty ones: a trigger that takes that many files takes exactly one dataset.
     """
-    df.repartition(key).write.mode("overwrite").partitionBy(key).parquet(target)
+    slices = F.pmod(F.xxhash64(*df.columns), F.lit(SLICES))
+    df.repartition(slices).write.mode("overwrite").partitionBy(key).parquet(target)
     folders = sorted(
         (_key_value(name), path) for name, path in list_dirs(target) if name.startswith(f"{key}=")
     )
-    ordered = [f for _, folder in folders for f in sorted(data_files(folder))]
-    stamp_in_order(df.sparkSession, ordered)
-    return target
+    files = {folder: sorted(data_files(folder)) for _, folder in folders}
+    most = max(map(len, files.values()), default=1)
+    if any(len(own) < most for own in files.values()):
+        df.drop(key).limit(0).coalesce(1).write.parquet(f"{target}/_empty")
+        empty = next(file for file in data_files(f"{target}/_empty"))
+        for folder, own in files.items():
+            for i in range(len(own), most):
+                own.append(f"{folder}/part-empty-{i}.parquet")
+                copy_file(empty, own[-1])
+    stamp_in_order(df.sparkSession, [file for own in files.values() for file in own])
+    return Landing(target, most)
+
+
+def land_by_offset(df: DataFrame, target: str, triggers: int) -> Landing:
+    """Land log messages so that each of ``triggers`` micro-batches continues every topic partition by an equal
+    share of its offsets."""
+    bounds = df.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    share = F.floor((F.col("offset") - F.col("lo")) * triggers / (F.col("hi") - F.col("lo") + 1))
+    shared = df.join(checked_broadcast(bounds), ["topic", "partition"]).withColumn(SPAN, share)
+    return land_in_order(shared.drop("lo", "hi"), SPAN, target)
 
 
 def _key_value(folder_name: str):

@@ -14,12 +14,15 @@ file stream source, so offsets of processed files live in the query checkpoint.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import decode_utf8
+from rivulet.operators.lookup import checked_broadcast
 
 LOG_SCHEMA = T.StructType(
     [
@@ -33,6 +36,8 @@ LOG_SCHEMA = T.StructType(
 )
 
 POSITION = ["topic", "partition", "offset"]
+# Partitions whose start offsets are written into the filter of a scan; those of more are joined.
+MOST_BOUNDS = 200
 
 
 def _subscribe(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
@@ -61,7 +66,20 @@ def read_log_stream(
     return _subscribe(reader.load(path), topics)
 
 
-def distinct_positions(log: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+def not_read(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages from the start offset of their partition on; partitions without one are read whole.
+
+    One bound for each partition goes into the scan, where it skips row groups of messages that were read before.
+    """
+    bounds = starts.collect()  # one row for each partition, as a consumer of the log holds them
+    if len(bounds) > MOST_BOUNDS:
+        joined = log.join(checked_broadcast(starts), ["topic", "partition"], "left")
+        return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
+    read = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & (F.col("offset") < r["start"]) for r in bounds]
+    return log.where(~reduce(or_, read, F.lit(False)))
+
+
+def distinct_positions(log: DataFrame, columns: Iterable[Column | str] = ()) -> DataFrame:
     """One row per log position (topic, partition, offset) with the requested columns.
 
     Replays are identical rows, so de-duplicating the position together with any of its
@@ -69,7 +87,7 @@ def distinct_positions(log: DataFrame, columns: Iterable[str] = ()) -> DataFrame
     plans as a hash aggregate that drops local copies before the shuffle, instead of the
     sort-based aggregate that keeping the "first" binary value would need.
     """
-    wanted = [c for c in columns if c not in POSITION]
+    wanted = [c for c in columns if not isinstance(c, str) or c not in POSITION]
     return log.select(*POSITION, *wanted).distinct()
 
 

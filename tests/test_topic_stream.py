@@ -1,6 +1,9 @@
 """Streaming jobs over the message log, run to completion and checked against DuckDB SQL."""
 
+import datetime as dt
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rivulet.plans import topic_stream as ts
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -44,9 +47,30 @@ def test_rate_cap_holds_and_backlog_spans_batches(spark, tables_mid, tmp_path):
     assert sum(sizes.values()) == total
 
 
-@pytest.mark.parametrize("between,after", [((), ()), ((1,), ()), ((), (0, 1)), ((0, 1, 2, 3), (0, 2))])
-def test_exactly_once_under_failures(spark, tables_small, between, after):
-    got = ts.topic_exactly_once_word_count(spark, tables_small, fail_once_at=between, fail_after_ledger=after)
+@pytest.fixture()
+def failing(monkeypatch):
+    """Lets the exactly-once job fail before or after the given calls of its ledger write (made up for the test)."""
+
+    def install(before=(), after=()):
+        write, calls = ts.store_offsets, iter(range(1000))
+
+        def unreliable(*args):
+            call = next(calls)
+            if call in before:
+                raise OSError("connection lost before the ledger write")
+            write(*args)
+            if call in after:
+                raise OSError("connection lost after the ledger write")
+
+        monkeypatch.setattr(ts, "store_offsets", unreliable)
+
+    return install
+
+
+@pytest.mark.parametrize("before,after", [((), ()), ((1,), ()), ((), (0, 2)), ((0, 1, 3, 5), (2, 7))])
+def test_exactly_once_under_failures(spark, tables_small, failing, before, after):
+    failing(before, after)
+    got = ts.topic_exactly_once_word_count(spark, tables_small, max_restarts=10)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL))
 
 
@@ -56,9 +80,27 @@ def test_resumable_counts_whatever_the_stops(spark, tables_small, per_run):
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_WORD_COUNT_RESUMABLE_SQL))
 
 
-def test_exactly_once_goes_on_from_the_ledger_without_its_checkpoint(spark, tables_small, scratch):
+def test_exactly_once_goes_on_from_the_ledger_without_its_checkpoint(spark, tables_small, scratch, failing):
     # The first run stops for good after two micro-batches; the second has a new checkpoint and other triggers.
-    with pytest.raises(RuntimeError, match="too many restarts"):
-        ts.topic_exactly_once_word_count(spark, tables_small, fail_after_ledger=(1,), max_restarts=0, store=scratch)
-    got = ts.topic_exactly_once_word_count(spark, tables_small, trigger_seconds=36 * 3600, store=scratch)
+    failing(after=(1,))
+    with pytest.raises(StreamingQueryException):
+        ts.topic_exactly_once_word_count(spark, tables_small, max_restarts=0, store=scratch)
+    got = ts.topic_exactly_once_word_count(spark, tables_small, triggers=3, store=scratch)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL))
+
+
+def test_exactly_once_counts_late_messages_of_stored_batches(spark, scratch):
+    def run(rows):
+        log = "value binary, offset bigint, timestamp timestamp"
+        rows = spark.createDataFrame(rows, log).selectExpr("binary('k') AS key", "value", "'t' AS topic", "0 AS partition", "offset", "timestamp")
+        rows.write.mode("overwrite").parquet(f"{scratch}/topic_messages.parquet")
+        found = ts.topic_exactly_once_word_count(spark, scratch, store=f"{scratch}/store").collect()
+        return sorted((r.batch_start.timestamp() % 60, r.word, r.cnt) for r in found)
+
+    def second(s):
+        return dt.datetime(2025, 3, 3, 0, 0, s, tzinfo=dt.timezone.utc)
+
+    first = [(b"a b", 1, second(0)), (b"a", 2, second(9))]
+    assert run(first) == [(0, "a", 1), (0, "b", 1), (9, "a", 1)]
+    # One message is late for the first batch, one is new.
+    assert run(first + [(b"a", 3, second(1)), (b"c", 4, second(12))]) == [(0, "a", 2), (0, "b", 1), (9, "a", 1), (12, "c", 1)]
