@@ -16,6 +16,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain, count
 from pathlib import Path
@@ -36,12 +37,12 @@ from rivulet.session import read_table, work_dir
 # Neither tokenizer joins characters across a space between two of these printed characters.
 _PRINTED = "[!-~¡-˿]"
 _SPACES = re.compile(f"(?<={_PRINTED}) (?={_PRINTED})")
-# Parts of texts whose ids a worker keeps, in about 400 bytes each; the store is emptied when it is full.
-KEPT_PARTS = 150_000
+# Parts of texts whose ids a task keeps, in about 300 bytes each; the store is emptied when it is full.
+KEPT_PARTS = 100_000
 # Pairs of ids that every task gets with their counts, in 17 bytes each, and pairs that a task counts before it writes them.
 COMMON_PAIRS, COUNTED_PAIRS = 500_000, 2_000_000
 # Tokens of A whose links are worked out at once, in about 200 bytes each.
-TOKENS_TOGETHER = 1_000_000
+TOKENS_TOGETHER = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -76,7 +77,7 @@ class TokenizerPair:
         # The ids of a byte-level vocabulary are its ranks; this encoder is many times faster for single words.
         ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in added}
         self._ranked = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, tuple[list[int], list[int]] | None] = {}
+        self._known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _learn(self, parts: list[str]) -> None:
         for ascii_only in (True, False):
@@ -93,17 +94,29 @@ class TokenizerPair:
                 joined = b"".join(tokens)
                 if joined != b"".join(written) or (np.diff(upto) != [*map(len, written)]).any():
                     same &= [joined[start:end] == part for start, end, part in zip(upto, upto[1:], written)]
-            self._known.update(zip(own, ((x, y) if good else None for x, y, good in zip(a, b, same.tolist()))))
+            for part, x, y, good in zip(own, a, b, same.tolist()):
+                self._known[part] = (array("i", x).tobytes(), array("i", y).tobytes()) if good else None
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """(ids of A, ids of B) of each text; both are empty where one of them doesn't write the bytes of the text."""
+    def release(self) -> None:
+        """Give back the memory of kept parts."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(ids of all texts, number of ids of each text) of A and of B.
+
+        A text has no ids where one of them doesn't write the bytes of the text.
+        """
         if len(self._known) > KEPT_PARTS:
             self._known.clear()
         parts = [_SPACES.split(text) if text else [] for text in texts]
         self._learn([part for part in dict.fromkeys(chain.from_iterable(parts)) if part not in self._known])
         both = [[*map(self._known.__getitem__, text)] for text in parts]
         both = [[] if None in text else text for text in both]
-        found = tuple([[*chain.from_iterable([part[side] for part in text])] for text in both] for side in (0, 1))
+        found = []
+        for side in (0, 1):
+            ids = [b"".join([part[side] for part in text]) for text in both]
+            found.append((np.frombuffer(b"".join(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4))
         for part in {part for text in parts for part in text if len(part) > 64}:
             del self._known[part]
         return found
@@ -111,7 +124,7 @@ class TokenizerPair:
 
 @functools.lru_cache(1)
 def shared_pair(definition: str, model: bytes) -> TokenizerPair:
-    """The tokenizers of this worker process, which later tasks find with the parts of earlier texts."""
+    """The tokenizers of this worker process, which later tasks find again."""
     return TokenizerPair(definition, model)
 
 
@@ -141,11 +154,6 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
     return np.sort(np.concatenate(cuts))
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes
-
-
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.astype(np.int32))
 
@@ -164,7 +172,7 @@ def aligned(docs: DataFrame, definition_file: str, model_file: str) -> DataFrame
         for batch in batches:
             row = 0
             for texts in in_blocks(batch["text"], 1 << 20):
-                (a, a_sizes), (b, b_sizes) = map(_flat, pair.encode([text or "" for text in texts.to_pylist()]))
+                (a, a_sizes), (b, b_sizes) = pair.encode([text or "" for text in texts.to_pylist()])
                 a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
                 last = np.cumsum(a_sizes)
                 some = a_sizes > 0
@@ -177,6 +185,7 @@ def aligned(docs: DataFrame, definition_file: str, model_file: str) -> DataFrame
                     names=["doc_id", "a", "b", "a_group", "b_group"],
                 )
                 row += len(texts)
+        pair.release()
 
     return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, a array<int>, b array<int>, a_group array<int>, b_group array<int>")
 
