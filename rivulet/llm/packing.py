@@ -132,6 +132,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY)
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        tokenizer.release()
 
     return docs.select("doc_id", "text").mapInArrow(pieces, _PIECES)
 

@@ -1,8 +1,8 @@
 """Token ids of texts for a tokenizer that never joins characters across white space.
 
 Most words of a corpus are repeated, so each distinct word of a block is encoded once and the ids of
-a text are put together from those of its words.  A worker process keeps the ids of words, up to a fixed
-number, for its later blocks and tasks.
+a text are put together from those of its words.  A task keeps the ids of words, up to a fixed number, for its
+later blocks, and releases them at its end: worker processes live on and serve other stages.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.words import utf8_buffer, word_spans
 
-# Words whose ids a worker keeps, in about 150 bytes each; the store is emptied when it is full.
+# Words whose ids a task keeps, in about 150 bytes each; the store is emptied when it is full.
 KEPT_WORDS = 250_000
 
 
@@ -55,6 +55,11 @@ class WordTokenizer:
             letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return self._merged(letters) + self._marks[mark]
 
+    def release(self) -> None:
+        """Give back the memory of kept words."""
+        self._ids.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); nulls are empty."""
         hashes, counts, starts, lengths = word_spans(texts)
@@ -90,5 +95,5 @@ class WordTokenizer:
 
 @functools.lru_cache(1)
 def shared_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this worker process, which later tasks find with the words of earlier ones."""
+    """The tokenizer of this worker process, which later tasks find again."""
     return WordTokenizer(definition)
