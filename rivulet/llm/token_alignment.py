@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rivulet.llm.batches import rows_a_batch
 from rivulet.llm.byte_bpe import SPLIT
 from rivulet.llm.sentence_pieces import SPACE
 from rivulet.llm.words import in_blocks
@@ -256,11 +257,13 @@ def alignment_counts(docs: DataFrame, definition_file: str, model_file: str, com
     """
     spark = docs.sparkSession
     path = work_dir(spark, "aligned-tokens")
-    aligned(docs, definition_file, model_file).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+    with rows_a_batch(spark, 500):
+        aligned(docs, definition_file, model_file).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     pair = TokenizerPair(Path(definition_file).read_text("utf-8"), Path(model_file).read_bytes())
     sizes = spark.sparkContext.broadcast((pair.a_sizes, pair.b_sizes))
-    pair_counts(texts, sizes).write.parquet(f"{path}/counts")
+    with rows_a_batch(spark, 500):
+        pair_counts(texts, sizes).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     often = counts.orderBy(F.desc("n"), "pair").limit(common).orderBy("pair").toArrow()
     known = spark.sparkContext.broadcast(tuple(often[c].to_numpy() for c in ("pair", "n", "best")))
@@ -306,9 +309,9 @@ def alignment_counts(docs: DataFrame, definition_file: str, model_file: str, com
             )
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    texts.mapInArrow(
-        measured, f"row long, doc_id long, {', '.join(f'{x} long' for x in numbers)}, groups_sha256 string, rest array<long>"
-    ).write.parquet(f"{path}/measured")
+    columns = f"row long, doc_id long, {', '.join(f'{x} long' for x in numbers)}, groups_sha256 string, rest array<long>"
+    with rows_a_batch(spark, 500):
+        texts.mapInArrow(measured, columns).write.parquet(f"{path}/measured")
     rows = spark.read.parquet(f"{path}/measured")
     others = rows.select("row", F.explode("rest").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times"))
     added = others.join(counts, "pair").groupBy("row").agg(
