@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import rows_a_batch
 from rivulet.llm.tokenizing import shared_tokenizer
 from rivulet.llm.words import in_blocks
 from rivulet.session import read_table, work_dir
@@ -172,7 +173,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize documents and pack their pieces; one row for each piece."""
     path = work_dir(docs.sparkSession, "pieces")
-    tokenized_pieces(docs, Path(tokenizer_file).read_text("utf-8"), capacity).write.parquet(path + "/pieces")
+    with rows_a_batch(docs.sparkSession, 1000):
+        tokenized_pieces(docs, Path(tokenizer_file).read_text("utf-8"), capacity).write.parquet(path + "/pieces")
     return pack(docs.sparkSession.read.parquet(path + "/pieces"), capacity)
 
 
