@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import rows_a_batch
 from rivulet.llm.elias_fano import PairTrie
 from rivulet.llm.samples import id_remainder
 from rivulet.llm.words import in_blocks, word_hashes
@@ -273,17 +274,18 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
 
-    def store(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{path}/{name}")
+    def store(frame: DataFrame, name: str, rows: int) -> DataFrame:
+        with rows_a_batch(spark, rows):
+            frame.write.option("compression", "zstd").parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     texts = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     # Stored, because block ids must not change when a task is repeated.
-    blocks = store(texts.mapInArrow(_gathered, "block long, ids array<long>, tokens array<long>, train array<boolean>, words binary, codes binary"), "blocks")
+    blocks = store(texts.mapInArrow(_gathered, "block long, ids array<long>, tokens array<long>, train array<boolean>, words binary, codes binary"), "blocks", 1000)
     size = blocks.agg(F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     bits = max(int(size / SHARD_TOKENS) - 1, 0).bit_length()
     asked = blocks.mapInArrow(_ask_words(bits), "shard long, block long, words binary, seen binary")
-    counts = store(asked.groupBy("shard").applyInArrow(_count_words, _ANSWERS), "counts")
+    counts = store(asked.groupBy("shard").applyInArrow(_count_words, _ANSWERS), "counts", 1)
     found = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once"))).first()
     totals = Totals(*map(int, found))
     pair_bits = max(bits - 2, 0)
