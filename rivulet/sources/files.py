@@ -22,6 +22,7 @@ def write_line_files(
     file_col: str = FILE_COLUMN,
     order_col: str = "line_id",
     text_col: str = "line",
+    mode: str = "overwrite",
 ) -> str:
     """Write one text file per distinct ``file_col`` (optionally only names ending in ``suffix``)."""
     chosen = lines if suffix is None else lines.where(F.col(file_col).endswith(suffix))
@@ -30,7 +31,7 @@ def write_line_files(
         .repartition(file_col)
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, F.col(text_col).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("lineSep", "\n")
         .partitionBy(file_col)
         .text(target)
