@@ -25,9 +25,11 @@ _PERSON = ["name", "age"]
 
 def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, line) of the files that arrive below ``folder``, each in a folder ``file_name=<its name>``."""
-    lines = spark.readStream.schema("value string").option("lineSep", "\n").text(f"{folder}/*")
+    lines = spark.readStream.schema("value string").option("lineSep", "\n").text(f"{folder}/file_name=*")
     name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]*)/", 1)
-    return lines.select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"), F.col("value").alias("line"))
+    for _ in range(2):  # escaped once in the name of the folder, and once in its address
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def import_handler(records: DataFrame, store: str):
