@@ -83,8 +83,8 @@ FROM person_records GROUP BY name, age HAVING count(*) >= 2
 def people_same_name_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every (name, age) held by two or more records, the ids of those records.
 
-    The count is computed first and only groups that repeat gather their ids; the id list is
-    the result itself, so its size is the size of a duplicate group.
+    All groups gather their ids, and those of a single record are dropped; the id list is the result
+    itself, so its size is the size of a duplicate group.
     """
     p = people(spark, tables_dir)
     return (

@@ -86,6 +86,6 @@ def test_queue_datasets_arrive_one_per_batch_in_order(spark, tables_mid, tmp_pat
     def handle(batch, batch_id):
         seen.append(sorted({r.batch_no for r in batch.select("batch_no").distinct().collect()}))
 
-    stream = stream_files(spark, queue, qu.QUEUE_SCHEMA, files_per_batch=1)
+    stream = stream_files(spark, queue.path, qu.QUEUE_SCHEMA, queue.files_per_batch)
     await_done(run_foreach_batch(stream, handle, str(tmp_path / "ck")))
     assert seen == [[b] for b in range(20)]
