@@ -7,8 +7,9 @@ so a result row exists only if it survived the storage round trip.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -27,14 +28,16 @@ from rivulet.sources.jdbc import (
 
 # CSV settings that keep every string exactly: padding is not trimmed, quotes are doubled,
 # an empty string is a quoted empty field and a null is a marker of two control characters, so the
-# two stay distinct when read back.  Texts may hold line breaks, so a file is read as a whole.
+# two stay distinct when read back.  A text that begins with the first of them is written with one more, so no
+# text equals the marker.  Texts may hold line breaks, so a file is read as a whole.
+MARK = "\x01"
 CSV_EXACT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\x01\x02",
+    "nullValue": MARK + "\x02",
     "multiLine": "true",
     "encoding": "UTF-8",
 }
@@ -46,7 +49,14 @@ FORMAT_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = {field.name for field in df.schema if isinstance(field.dataType, T.StringType)}
+    return df.select(*(change(F.col(f"`{name}`")).alias(name) if name in texts else f"`{name}`" for name in df.columns))
+
+
 def save_as(df: DataFrame, fmt: str, path: str, options: dict[str, str] | None = None) -> str:
+    if fmt == "csv":
+        df = _each_text(df, lambda text: F.when(text.startswith(MARK), F.concat(F.lit(MARK), text)).otherwise(text))
     df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
     return path
 
@@ -55,7 +65,8 @@ def load_as(spark: SparkSession, fmt: str, path: str, schema: T.StructType, opti
     """Load with the table's own schema (no inference); CSV takes column order from the header."""
     reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
     if fmt == "csv":
-        reader = reader.option("enforceSchema", "false")
+        back = reader.option("enforceSchema", "false").load(path)
+        return _each_text(back, lambda text: F.when(text.startswith(MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text))
     return reader.load(path)
 
 

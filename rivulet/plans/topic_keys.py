@@ -133,3 +133,56 @@ def topic_trending_words(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
     counts = words_counted_once(spark, read_log(spark, table_path(tables_dir, LOG)), ["topic", hour])
     return trending(counts, k).select("topic", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "place", "word", "cnt", "previous")
+
+
+# -- topic_active_producers ------------------------------------------------------------
+
+# Exact numbers; the job estimates them.
+TOPIC_ACTIVE_PRODUCERS_EXACT_SQL = """
+WITH m AS (SELECT topic, key, date_trunc('hour', "timestamp") AS h FROM topic_messages WHERE key IS NOT NULL),
+s AS (SELECT topic, 'hour' AS span, h AS starts_at, key FROM m UNION ALL
+      SELECT topic, 'day', date_trunc('day', h), key FROM m UNION ALL
+      SELECT topic, 'all', min(h) OVER (PARTITION BY topic), key FROM m)
+SELECT topic, span, starts_at::TIMESTAMP AS starts_at, count(DISTINCT key)::BIGINT AS producers FROM s GROUP BY ALL
+"""
+
+# Base-2 logarithm of the registers of a summary: at most about 16 KB, and a standard error of 0.8 %.
+SUMMARY_SIZE = 14
+
+
+def producer_summaries(log: DataFrame) -> DataFrame:
+    """One mergeable summary of the different keys of each topic and ``hour`` (hours since the epoch)."""
+    # Summaries leave out empty values, but an empty key is a key like any other.
+    key = F.concat(F.lit(b"k"), F.col("key"))
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    return log.where(F.col("key").isNotNull()).groupBy("topic", hour).agg(F.hll_sketch_agg(key, F.lit(SUMMARY_SIZE)).alias("keys"))
+
+
+def add_to_summaries(spark: SparkSession, table: str, log: DataFrame) -> None:
+    """Merge the producers of ``log`` into the summaries in the folder ``table``, as a new version of it.
+
+    Messages that the summaries already know change nothing.
+    """
+    version, found = _last_version(table), producer_summaries(log)
+    if version:
+        earlier = spark.read.schema(found.schema).parquet(f"{table}/version={version}")
+        found = earlier.unionByName(found).groupBy("topic", "hour").agg(F.hll_union_agg("keys").alias("keys"))
+    found.write.mode("overwrite").parquet(f"{table}/version={version + 1}")
+
+
+def topic_active_producers(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Estimated number of different producers of each topic per hour, per UTC day and in the whole log.
+
+    Only the summaries of hours are computed from messages; longer spans merge these.  With ``table``, the folder of
+    an earlier run, the messages are added to what it holds.
+    """
+    table = table or work_dir(spark, "active-producers")
+    add_to_summaries(spark, table, read_log(spark, table_path(tables_dir, LOG)))
+    hours = spark.read.parquet(f"{table}/version={_last_version(table)}")
+    spans = {"hour": F.col("hour"), "day": F.floor(F.col("hour") / 24) * 24, "all": F.lit(0)}
+    each = F.explode(F.array(*(F.struct(F.lit(name).alias("span"), start.cast("long").alias("start")) for name, start in spans.items())))
+    merged = hours.select("topic", "hour", "keys", each.alias("s")).groupBy("topic", "s.span", "s.start").agg(
+        F.min("hour").alias("first"), F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("producers")
+    )
+    start = F.when(F.col("span") == "all", F.col("first")).otherwise(F.col("start"))
+    return merged.select("topic", "span", F.timestamp_seconds(start * 3600).alias("starts_at"), "producers")

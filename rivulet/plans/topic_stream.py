@@ -382,8 +382,6 @@ SELECT to_timestamp(floor(epoch_us("timestamp") / 3000000) * 3)::TIMESTAMP AS ba
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages) GROUP BY 1
 """
 
-METRICS = "batch_metrics"
-
 
 def batch_metrics(batch: DataFrame) -> DataFrame:
     return batch.groupBy("batch_start").agg(
@@ -394,31 +392,27 @@ def batch_metrics(batch: DataFrame) -> DataFrame:
     )
 
 
-def metrics_handler(out: str):
+def metrics_handler(out: str, messages: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # An aggregate written per batch id: a recomputed or replayed batch replaces its own
-        # metrics instead of adding to them, unlike an accumulator.
-        write_batch(batch_metrics(batch), out, batch_id)
+        # Both outputs come from one reading of the batch.  They are written per batch id, so a recomputed or
+        # replayed batch replaces its own metrics instead of adding to them, unlike an accumulator.
+        batch = batch.persist()
+        try:
+            write_batch(batch.select("topic", "partition", "offset", "batch_start", "value"), messages, batch_id)
+            write_batch(batch_metrics(batch), out, batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
 
-def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_batch_metrics(spark: SparkSession, tables_dir: str, messages: str | None = None) -> DataFrame:
     """Records, tombstones, empty values and words for every 3-second batch.
 
-    The same totals for each micro-batch are also published with the query's progress
-    (``observe``), next to the per-batch metrics table.
+    The metrics stand beside the main output, the decoded messages, which go to the folder ``messages``.
     """
-
-    def observed(stream: DataFrame) -> DataFrame:
-        return stream.observe(
-            METRICS,
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-            F.sum(word_count("value")).alias("words"),
-        )
-
-    out = _run(spark, tables_dir, "topic-metrics", metrics_handler, transform=observed)
+    messages = messages or work_dir(spark, "topic-messages")
+    out = _run(spark, tables_dir, "topic-metrics", metrics_handler, messages=messages)
     return read_batches(
         spark, out, "batch_start timestamp, records bigint, tombstones bigint, empty_values bigint, words bigint"
     )

@@ -128,13 +128,17 @@ def land_in_order(df: DataFrame, key: str, target: str) -> Landing:
     return Landing(target, most)
 
 
+def offset_shares(df: DataFrame, shares: int) -> DataFrame:
+    """Log messages with a ``share`` from 0 to ``shares - 1``: equal parts of the offsets of every topic partition."""
+    bounds = df.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    share = F.floor((F.col("offset") - F.col("lo")) * shares / (F.col("hi") - F.col("lo") + 1))
+    return df.join(checked_broadcast(bounds), ["topic", "partition"]).withColumn("share", share).drop("lo", "hi")
+
+
 def land_by_offset(df: DataFrame, target: str, triggers: int) -> Landing:
     """Land log messages so that each of ``triggers`` micro-batches continues every topic partition by an equal
     share of its offsets."""
-    bounds = df.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    share = F.floor((F.col("offset") - F.col("lo")) * triggers / (F.col("hi") - F.col("lo") + 1))
-    shared = df.join(checked_broadcast(bounds), ["topic", "partition"]).withColumn(SPAN, share)
-    return land_in_order(shared.drop("lo", "hi"), SPAN, target)
+    return land_in_order(offset_shares(df, triggers).withColumnRenamed("share", SPAN), SPAN, target)
 
 
 def _key_value(folder_name: str):

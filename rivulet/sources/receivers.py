@@ -4,7 +4,7 @@ Each receiver is an independent input: its lines, in ``line_id`` order, are what
 receiver would deliver over its connection.  The source keeps one offset per receiver (the
 last ``line_id`` delivered) and turns every micro-batch into one input partition per
 receiver, so receivers are read in parallel by different tasks.  A task reads its receiver
-through a connection; when the connection drops, it reconnects and resumes right after the
+through a connection; when the connection is lost, it reconnects and resumes right after the
 last line it delivered, so a reconnect neither loses nor repeats a line.
 
 Here a receiver's lines are landed as Parquet below ``<path>/receiver=<n>``, sorted by
@@ -15,6 +15,7 @@ which the Parquet row-group statistics turn into a read of just the needed row g
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,46 +33,31 @@ class ReceiverRange(InputPartition):
         self.receiver, self.start, self.end = receiver, start, end
 
 
-class ConnectionDropped(ConnectionError):
-    """The receiver connection ended before the requested range was delivered."""
-
-
-class _Connection:
+class Connection:
     """An open read of one receiver's lines after a given line id, up to an end line id."""
 
-    def __init__(self, folder: str, after: int, end: int, drop_every: int | None):
+    def __init__(self, folder: str, after: int, end: int):
         import pyarrow.dataset as ds
 
         self._dataset = ds.dataset(folder, format="parquet")
         self._filter = (ds.field("line_id") > after) & (ds.field("line_id") <= end)
-        self._drop_every = drop_every
-        self._sent = 0
-        self.closed = False
 
     def batches(self) -> Iterator:
-        scanner = self._dataset.scanner(
-            columns=["line_id", "received_at", "line"], filter=self._filter, batch_size=4096
-        )
-        for batch in scanner.to_batches():
-            if self._drop_every and self._sent + batch.num_rows > self._drop_every:
-                # Deliver part of the batch, then lose the connection (simulated failure).
-                keep = max(self._drop_every - self._sent, 1)
-                yield batch.slice(0, keep)
-                raise ConnectionDropped("receiver connection dropped")
-            self._sent += batch.num_rows
-            yield batch
+        """Record batches in the order of line ids; an ``OSError`` means that the connection was lost."""
+        columns = ["line_id", "received_at", "line"]
+        return self._dataset.scanner(columns=columns, filter=self._filter, batch_size=4096).to_batches()
 
     def close(self) -> None:
-        self.closed = True
         self._dataset = None
 
 
 class ReceiverLinesReader(DataSourceStreamReader):
+    connect = Connection
+
     def __init__(self, options: dict[str, str]):
         self.path = options["path"].rstrip("/")
         self.end_offsets = {int(k): int(v) for k, v in json.loads(options["endOffsets"]).items()}
-        self.drop_every = int(options["dropEvery"]) if options.get("dropEvery") else None
-        self.max_reconnects = int(options.get("maxReconnects", "1000"))
+        self.max_reconnects = int(options.get("maxReconnects", "5"))
 
     def initialOffset(self) -> dict:
         return {str(r): -1 for r in sorted(self.end_offsets)}
@@ -95,9 +81,9 @@ class ReceiverLinesReader(DataSourceStreamReader):
         delivered = partition.start
         failures = 0
         while True:
-            before = delivered
-            conn = _Connection(folder, delivered, partition.end, self.drop_every)
+            before, conn = delivered, None
             try:
+                conn = self.connect(folder, delivered, partition.end)
                 for batch in conn.batches():
                     if batch.num_rows == 0:
                         continue
@@ -109,13 +95,15 @@ class ReceiverLinesReader(DataSourceStreamReader):
                         names=["line_id", "received_at", "receiver", "line"],
                     )
                 return
-            except ConnectionDropped:
+            except OSError:
                 # Only attempts that delivered nothing count, so a long input may drop any number of times.
                 failures = 0 if delivered > before else failures + 1
                 if failures > self.max_reconnects:
                     raise
+                time.sleep(min(failures, 10))
             finally:
-                conn.close()
+                if conn:
+                    conn.close()
 
     def commit(self, end: dict) -> None:
         pass
@@ -125,6 +113,8 @@ class ReceiverLinesReader(DataSourceStreamReader):
 
 
 class ReceiverLinesSource(DataSource):
+    reader = ReceiverLinesReader
+
     @classmethod
     def name(cls) -> str:
         return SOURCE_NAME
@@ -133,7 +123,7 @@ class ReceiverLinesSource(DataSource):
         return SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return ReceiverLinesReader(self.options)
+        return self.reader(self.options)
 
 
 def land_receiver_lines(lines: DataFrame, target: str) -> dict[int, int]:
@@ -152,14 +142,12 @@ def land_receiver_lines(lines: DataFrame, target: str) -> dict[int, int]:
     return {int(r["receiver"]): int(r["last"]) for r in ends}
 
 
-def read_receivers(spark: SparkSession, path: str, end_offsets: dict[int, int], drop_every: int | None = None) -> DataFrame:
-    """The receivers below ``path`` as a stream (registers the source on first use)."""
-    spark.dataSource.register(ReceiverLinesSource)
-    reader = (
-        spark.readStream.format(SOURCE_NAME)
+def read_receivers(spark: SparkSession, path: str, end_offsets: dict[int, int], source: type[ReceiverLinesSource] = ReceiverLinesSource) -> DataFrame:
+    """The receivers below ``path`` as a stream (registers the source)."""
+    spark.dataSource.register(source)
+    return (
+        spark.readStream.format(source.name())
         .option("path", path)
         .option("endOffsets", json.dumps({str(k): v for k, v in end_offsets.items()}))
+        .load()
     )
-    if drop_every:
-        reader = reader.option("dropEvery", str(int(drop_every)))
-    return reader.load()

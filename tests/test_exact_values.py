@@ -21,10 +21,11 @@ def test_records_keep_large_integers_beside_nulls(spark):
 
 
 def test_csv_keeps_line_breaks_and_marker_like_names(spark, scratch):
-    people = spark.createDataFrame([(1, "a\nb"), (2, "\\N"), (3, None), (4, "")], "id int, name string")
+    rows = [(1, "a\nb"), (2, "\\N"), (3, None), (4, ""), (5, "\x01\x02"), (6, "\x01"), (7, "\x01\x01\x02")]
+    people = spark.createDataFrame(rows, "id int, name string")
     path = storage.save_as(people, "csv", f"{scratch}/people", storage.CSV_EXACT)
     back = storage.load_as(spark, "csv", path, people.schema, storage.CSV_EXACT)
-    assert sorted(map(tuple, back.collect())) == [(1, "a\nb"), (2, "\\N"), (3, None), (4, "")]
+    assert sorted(map(tuple, back.collect())) == rows
 
 
 def test_numeric_topic_names_stay_text(spark, scratch):

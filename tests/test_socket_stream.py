@@ -3,6 +3,7 @@
 import pytest
 
 from rivulet.plans import socket_stream as ss
+from rivulet.sources import receivers, releases
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -29,7 +30,22 @@ def test_char_counts_are_ordered(spark, tables_small):
 
 
 def test_receiver_source_survives_dropped_connections(spark, tables_mid):
-    got = ss.receiver_word_count(spark, tables_mid, drop_every=97)
+    class Dropping(receivers.Connection):
+        """Made up for the test: ends with a read error after 97 lines."""
+
+        def batches(self):
+            for batch in super().batches():
+                yield batch.slice(0, 97)
+                if len(batch) > 97:
+                    raise ConnectionResetError("lost")
+
+    class Reader(receivers.ReceiverLinesReader):
+        connect = Dropping
+
+    class Source(receivers.ReceiverLinesSource):
+        reader = Reader
+
+    got = ss.receiver_word_count(spark, tables_mid, Source)
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_mid), ss.RECEIVER_WORD_COUNT_SQL))
 
 
@@ -61,6 +77,71 @@ def test_graceful_stop_at_any_batch(spark, tables_small, stop_after):
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ss.SOCKET_GRACEFUL_STOP_SQL))
 
 
-def test_database_sink_survives_a_failure_between_rows_and_ledger(spark, tables_small):
-    got = ss.socket_lines_to_database(spark, tables_small, fail_once_at=(0, 2))
+def test_database_sink_survives_a_failure_between_rows_and_ledger(spark, tables_small, monkeypatch):
+    failures, write = [0, 2], ss.write_table
+
+    def failing(rows, url, table, mode):
+        # Made up for the test: the entry of two batches can't be written at the first attempt.
+        if table == ss.LEDGER_TABLE and mode == "append" and rows.first().batch_id in failures:
+            failures.remove(rows.first().batch_id)
+            raise OSError("database gone")
+        write(rows, url, table, mode=mode)
+
+    monkeypatch.setattr(ss, "write_table", failing)
+    got = ss.socket_lines_to_database(spark, tables_small)
+    assert not failures
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ss.SOCKET_LINES_TO_DATABASE_SQL))
+
+
+def published(found):
+    """Rows without their release, after a look at the numbers of the releases."""
+    numbers = {r.release for r in found.select("release").distinct().collect()}
+    assert numbers == set(range(1, len(numbers) + 1))
+    return rows_of_spark(found.drop("release"))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_releases_hold_every_line_once(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(published(ss.socket_lines_publish(spark, folder)), rows_of_duck(duck(folder), ss.SOCKET_LINES_PUBLISHED_SQL))
+
+
+def test_releases_after_failures_of_a_task_and_after_publishing(spark, tables_mid, tmp_path):
+    marks = str(tmp_path)
+
+    class Failing(releases.ReleaseWriter):
+        """Made up for the test: a task fails after its rows are written, later a commit after it has published."""
+
+        def once(self, name):
+            import pathlib
+
+            mark = pathlib.Path(marks, name)
+            if not mark.exists():
+                mark.touch()
+                raise OSError(name)
+
+        def write(self, iterator):
+            written = super().write(iterator)
+            if written.name:
+                self.once("task")
+            return written
+
+        def commit(self, messages, batchId):
+            super().commit(messages, batchId)
+            if batchId == 1:
+                self.once("commit")
+
+    class Sink(releases.ReleaseSink):
+        writer = Failing
+
+    found = ss.socket_lines_publish(spark, tables_mid, sink=Sink)
+    assert {p.name for p in tmp_path.iterdir()} == {"task", "commit"}
+    assert_same(published(found), rows_of_duck(duck(tables_mid), ss.SOCKET_LINES_PUBLISHED_SQL))
+    # Nothing is left of the failed attempts: the store has the listed data files only.
+    files = found.inputFiles()
+    listed = {name for x in files if x.endswith(".json") for name in spark.read.json(x).first().files}
+    assert listed == {x.rsplit("/", 1)[1] for x in files if x.endswith(".parquet")}
+
+
+def test_readers_of_an_unused_store_see_no_rows(spark, tmp_path):
+    assert releases.read_releases(spark, str(tmp_path), "line string").collect() == []

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rivulet.plans import topic_archive as ta
 from rivulet.plans import topic_event_time as te
 from rivulet.plans import topic_keys as tk
+from rivulet.plans import topic_stream as ts
+from rivulet.plans import topic_vocabulary as tv
 from rivulet.sources.landing import land_by_span, stream_landed
 from rivulet.streaming.runner import await_done, run_foreach_batch
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -22,6 +24,7 @@ CASES = [
     (ta.topic_archive_backlog, ta.TOPIC_ARCHIVE_BACKLOG_SQL),
     (te.topic_window_word_count, te.TOPIC_WINDOW_WORD_COUNT_SQL),
     (te.topic_chat_context, te.TOPIC_CHAT_CONTEXT_SQL),
+    (tv.topic_vocabulary_watch, tv.TOPIC_VOCABULARY_SQL),
 ]
 LOG = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 COMMITS = "commit_id bigint, group_id string, topic string, partition int, next_offset bigint, committed_at timestamp"
@@ -159,3 +162,49 @@ def test_a_span_with_most_rows_is_landed_by_several_tasks_and_taken_by_one_trigg
     stream = stream_landed(spark, landed, rows.schema)
     await_done(run_foreach_batch(stream, lambda batch, i: seen.update({i: batch.count()}), str(tmp_path / "checkpoint")))
     assert seen == {0: 3, 1: 19_997}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_active_producers_are_close_to_exact_numbers(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    exact = {tuple(r[:3]): r[3] for r in rows_of_duck(duck(folder), tk.TOPIC_ACTIVE_PRODUCERS_EXACT_SQL)}
+    found = {tuple(r[:3]): r[3] for r in rows_of_spark(tk.topic_active_producers(spark, folder))}
+    assert found.keys() == exact.keys() and found
+    assert all(abs(found[k] - n) <= max(2, n / 20) for k, n in exact.items())
+
+
+def test_later_messages_join_the_summaries_of_producers(spark, write, tmp_path):
+    table = str(tmp_path / "summaries")
+
+    def run(rows):
+        found = tk.topic_active_producers(spark, write("topic_messages", rows, LOG), table)
+        return sorted((r.span, minute(r.starts_at), r.producers) for r in found.collect())
+
+    first = [(b"a", None, "t", 0, 1, at(5)), (b"", None, "t", 0, 2, at(59)), (None, b"x", "t", 0, 3, at(0)), (b"a", None, "t", 0, 4, at(60))]
+    assert run(first) == [("all", 0, 2), ("day", -720, 2), ("hour", 0, 2), ("hour", 60, 1)]
+    later = [(b"A", None, "t", 0, 5, at(61)), (b"b", None, "t", 0, 6, at(-721))]
+    merged = [("all", -780, 4), ("day", -2160, 1), ("day", -720, 3), ("hour", -780, 1), ("hour", 0, 2), ("hour", 60, 2)]
+    assert run(later) == merged and run(first) == merged
+
+
+def test_each_run_reports_the_words_no_earlier_run_knew(spark, tmp_path):
+    root, schema = str(tmp_path), tv.MESSAGES
+
+    def run(number, *messages):
+        spark.createDataFrame([(at(m), text) for m, text in messages], schema).write.mode("append").parquet(f"{root}/incoming")
+        tv.watch_vocabulary(spark, f"{root}/incoming", f"{root}/checkpoint", f"{root}/reports", number)
+        return sorted(map(tuple, spark.read.parquet(f"{root}/reports").where(F.col("batch_id") == number).select("word", "total").collect()))
+
+    assert run(0, (5, b"a b a"), (6, None), (7, b" ")) == [("a", 2), ("b", 1)]
+    assert run(1, (1, b"a c")) == [("c", 1)]
+    assert run(2, (9, b"c")) == []
+    known = sorted((r.word, minute(r.first_seen), minute(r.last_seen), r.total) for r in tv.known_words(spark, f"{root}/checkpoint").collect())
+    assert known == [("a", 1, 5, 3), ("b", 5, 5, 1), ("c", 1, 9, 2)]
+
+
+def test_metrics_stand_beside_the_messages(spark, tables_small, tmp_path):
+    metrics = ts.stream_batch_metrics(spark, tables_small, str(tmp_path / "messages"))
+    messages = spark.read.parquet(str(tmp_path / "messages"))
+    counted = messages.groupBy("batch_start").agg(F.count("*").alias("n"), F.count("value").alias("with_value"))
+    expected = {(r.batch_start, r.n, r.n - r.with_value) for r in counted.collect()}
+    assert {(r.batch_start, r.records, r.tombstones) for r in metrics.collect()} == expected and expected
