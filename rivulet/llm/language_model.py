@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import rows_a_batch
+from rivulet.llm.batches import release_memory, rows_a_batch
 from rivulet.llm.elias_fano import PairTrie
 from rivulet.llm.samples import id_remainder
-from rivulet.llm.words import in_blocks, word_hashes
+from rivulet.llm.words import distinct, in_blocks, word_hashes
 from rivulet.session import read_table, work_dir
 
 # Bytes of text in a block, tokens for each shard, and strength S of the prior in pair probabilities.
@@ -90,11 +90,12 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
 
     def block() -> pa.RecordBatch:
-        words, codes = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+        words = distinct(np.concatenate([distinct(h[0]) for h in held]))
+        codes = np.concatenate([_places(words, h[0]) for h in held])
         counts = pa.array(np.concatenate([h[1] for h in held]))
         columns = [
             pa.array([uuid.uuid4().int >> 65]), _one_list(pa.concat_arrays([h[2] for h in held])), _one_list(counts),
-            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([_packed(words)]), pa.array([_packed(codes.astype(np.int32))]),
+            _one_list(pa.concat_arrays([h[3] for h in held])), pa.array([_packed(words)]), pa.array([_packed(codes)]),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["block", "ids", "tokens", "train", "words", "codes"])
 
@@ -110,8 +111,19 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= BLOCK_BYTES:
                 yield block()
                 held, size = [], 0
+                release_memory()
     if held:
         yield block()
+    held.clear()
+    release_memory()
+
+
+def _places(ordered: np.ndarray, values: np.ndarray, together: int = 1 << 19) -> np.ndarray:
+    """The place of each value among the ordered distinct ones, found for some values at a time to save memory."""
+    out = np.empty(len(values), np.int32)
+    for i in range(0, len(values), together):
+        out[i : i + together] = np.searchsorted(ordered, values[i : i + together])
+    return out
 
 
 def _one_list(values: pa.Array) -> pa.Array:
@@ -133,14 +145,23 @@ class _Block:
     def pairs(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(shard, context, successor) of the distinct pairs, by shard; and the pair of each token."""
         end = np.searchsorted(self.words, END)
-        before = np.concatenate([[end], self.codes[:-1]]).astype(np.int64)
-        pairs, which = np.unique(before << 32 | self.codes, return_inverse=True)
+        before = np.concatenate([[end], self.codes[:-1]]).astype(np.int32)
+        which, found, n = np.empty(len(before), np.int32), [np.empty(0, np.int64)], 0
+        # Some contexts at a time, as sorting takes several times the memory of what is sorted.
+        step = len(self.words) // 16 + 1
+        for low in range(0, len(self.words), step):
+            own = np.flatnonzero((before >= low) & (before < low + step))
+            some, place = np.unique(before[own].astype(np.int64) << 32 | self.codes[own], return_inverse=True)
+            which[own] = place + n
+            found.append(some)
+            n += len(some)
+        pairs = np.concatenate(found)
         context, successor = pairs >> 32, pairs & 0xFFFFFFFF
         ranges = self.words[context] >> np.uint64(64 - bits) if bits else np.zeros(len(pairs), np.uint64)
         shard = (ranges * np.uint64(SPREAD) + self.words[successor] % np.uint64(SPREAD)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
         return shard[order], context[order], successor[order], place[which]
 
 
@@ -207,6 +228,8 @@ def _ask_pairs(bits: int, totals: Totals):
                     "successors": _packed((b.words[successor[i:j]] >> np.uint64(32)).astype(np.uint32)),
                     "seen": _packed(seen[i:j]), "prior": _packed(prior[successor[i:j]]),
                 })
+            del b, shard, context, successor, which
+        release_memory()
         return pa.Table.from_pylist(out, _PAIRS)
 
     return ask
@@ -240,6 +263,7 @@ def _score_pairs(asked: pa.Table) -> pa.Table:
     for c, r, t, s, p in zip(contexts, runs, totals, successors, prior):
         known, value = trie.find(c, r, s)
         answers.append(_packed(np.where(known, value, _smoothed(np.zeros(1), np.repeat(t, r), p)).astype(np.uint16)))
+    release_memory()
     return _answers(2, asked["shard"][0].as_py(), asked["block"].to_pylist(), answers)
 
 
@@ -257,6 +281,8 @@ def _score_texts(bits: int, totals: Totals):
                 "n_known": np.add.reduceat((counts > 0)[b.codes].astype(np.int64), starts),
                 "base_score": np.add.reduceat(base[b.codes], starts), "score": np.add.reduceat(pairs[which], starts),
             }))
+            del b, counts, pairs, which
+        release_memory()
         return pa.concat_tables(out) if out else pa.schema(_SCORES).empty_table()
 
     return score
