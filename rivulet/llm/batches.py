@@ -1,10 +1,12 @@
-"""Sizes of the batches that Spark hands to Python."""
+"""Memory of the Python workers: sizes of the batches that Spark hands over, and memory given back."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -22,3 +24,15 @@ def rows_a_batch(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_ROWS, before)
+
+
+def release_memory() -> None:
+    """Return freed memory to the machine.
+
+    Workers live on after a task and serve later stages; without this, each keeps about as much as its
+    largest batch needed.  C libraries without such a call keep it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import release_memory
 from rivulet.llm.components import components
 from rivulet.llm.words import distinct, in_blocks, mix, word_hashes
 from rivulet.session import read_table, work_dir
@@ -75,6 +76,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[n
         for part in in_blocks(batch.column("text")):
             yield batch.slice(done, len(part)), shingle_sets(part)
             done += len(part)
+        release_memory()
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,6 +260,8 @@ def _by_tile(work: Callable[[list[dict]], list[dict]], schema: pa.Schema):
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(out, schema)
         yield pa.RecordBatch.from_pylist(work(rows) if len(rows) > 1 else [], schema)
+        rows.clear()
+        release_memory()
 
     return run
 
@@ -355,6 +359,7 @@ def _content(text: Column) -> Column:
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         ids = [content_id(s) if len(s) else None for part in in_blocks(texts) for s in shingle_sets(part)]
+        release_memory()
         return pa.array(ids, pa.int64())
 
     return of(text)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import release_memory
 from rivulet.llm.samples import id_remainder, labelled_sample
 from rivulet.llm.words import in_blocks, mix, utf8_buffer, word_hashes
 from rivulet.session import read_table
@@ -24,6 +25,8 @@ from rivulet.session import read_table
 BUCKETS = 2048
 # Buckets kept for words that equal the word 1, 2, ... places before.
 REPEATS = 4
+# Bytes and texts that are turned into term frequencies at once.
+PIECE_BYTES, TOGETHER = 1 << 20, 1024
 
 _PAIR = (mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(1)) % np.uint64(BUCKETS - REPEATS)).astype(np.int64)
 
@@ -50,8 +53,8 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     """Square roots of the relative term frequencies of each text; rows of empty texts are zero."""
     data, at = utf8_buffer(texts)
     counts = np.zeros((len(at) - 1, BUCKETS), np.float32)
-    for i in range(0, max(len(data) - 1, 0), 4 << 20):
-        piece = data[i : i + (4 << 20) + 1].astype(np.int64)
+    for i in range(0, max(len(data) - 1, 0), PIECE_BYTES):
+        piece = data[i : i + PIECE_BYTES + 1].astype(np.int64)
         text = np.searchsorted(at, np.arange(i, i + len(piece)), "right") - 1 if len(at) > 2 else np.zeros(len(piece), int)
         same = text[:-1] == text[1:]
         code = _PAIR[piece[:-1] << 8 | piece[1:]][same]
@@ -72,10 +75,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for part in in_blocks(batch.column("text")):
+        for part in in_blocks(batch.column("text"), PIECE_BYTES, TOGETHER):
             rows = [x.tobytes() for x in term_vectors(part)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("y").slice(done, len(part))], names=["terms", "y"])
             done += len(part)
+    release_memory()
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, params: Neighbours = Neighbours()) -> QualityModel:
@@ -116,7 +120,8 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Col
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [vote(term_vectors(part), shared.value) for part in in_blocks(texts)]
+        parts = [vote(term_vectors(part), shared.value) for part in in_blocks(texts, PIECE_BYTES, TOGETHER)]
+        release_memory()
         return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
     return score(text)

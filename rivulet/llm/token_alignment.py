@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rivulet.llm.batches import rows_a_batch
+from rivulet.llm.batches import release_memory, rows_a_batch
 from rivulet.llm.byte_bpe import SPLIT
 from rivulet.llm.sentence_pieces import SPACE
 from rivulet.llm.words import in_blocks
@@ -101,7 +101,7 @@ class TokenizerPair:
     def release(self) -> None:
         """Give back the memory of kept parts."""
         self._known.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(ids of all texts, number of ids of each text) of A and of B.

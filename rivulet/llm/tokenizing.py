@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from rivulet.llm.batches import release_memory
 from rivulet.llm.words import utf8_buffer, word_spans
 
 # Words whose ids a task keeps, in about 150 bytes each; the store is emptied when it is full.
@@ -58,7 +59,7 @@ class WordTokenizer:
     def release(self) -> None:
         """Give back the memory of kept words."""
         self._ids.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); nulls are empty."""

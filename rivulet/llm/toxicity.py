@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import release_memory
 from rivulet.llm.samples import id_remainder, labelled_sample
 from rivulet.llm.words import distinct, in_blocks, mix, word_hashes
 from rivulet.session import read_table
@@ -84,6 +85,8 @@ def _fit(batches: Iterator[pa.RecordBatch], p: Ftrl) -> Iterator[pa.RecordBatch]
     w = weights(np.arange(len(z)))
     kept = np.flatnonzero(w)
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(w[kept])], names=["bucket", "weight"])
+    del examples, z, n, l1, w
+    release_memory()
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, params: Ftrl = Ftrl()) -> np.ndarray:
@@ -115,6 +118,7 @@ def toxicity_score(spark: SparkSession, text: Column, weights: np.ndarray) -> Co
             keys = distinct(rows[used] << bits | buckets[used])
             sums = np.bincount(keys >> bits, w[keys & ((1 << bits) - 1)], minlength=len(part))
             out.append(1.0 / (1.0 + np.exp(-np.clip(sums + w[-1], -35, 35))))
+        release_memory()
         return pa.array(np.concatenate(out) if out else np.empty(0))
 
     return score(text)

@@ -130,12 +130,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-def in_blocks(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
-    """Cut a string column so that each part holds about ``most`` bytes, or one text."""
+def in_blocks(texts: pa.Array, most: int = 4 << 20, rows: int = 1 << 20) -> Iterator[pa.Array]:
+    """Cut a string column so that each part holds about ``most`` bytes, or one text, and at most ``rows`` texts."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     _, at = utf8_buffer(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(at, at[row] + most, "right")) - 1)
+        end = min(end, row + rows)
         yield texts.slice(row, end - row)
         row = end
