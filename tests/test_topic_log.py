@@ -1,8 +1,11 @@
 """Batch reports over the message log, checked against DuckDB SQL."""
 
+import datetime as dt
+
 import pytest
 
 from rivulet.plans import topic_log as q
+from rivulet.sources.message_log import LOG_SCHEMA, read_log
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -41,3 +44,16 @@ def test_previous_max_with_small_chunks_and_copies(spark):
         ("t", 0, 5, 10, 9), ("t", 0, 6, 2, 10), ("t", 0, 7, 2, 10),
         ("t", 1, 1, 4, None), ("u", 0, 9, 1, None),
     ]
+
+
+def test_clean_log_shuffles_only_replayed_messages(spark, scratch):
+    def row(offset, value, key=b"k"):  # messages made up for the test
+        return key, value, "t", 0, offset, dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+
+    log = [row(0, b"a"), row(1, b"b"), row(1, b"b"), row(2, None, None), row(2, None, None), row(2, None, None), row(3, b"a")]
+    spark.createDataFrame(log, LOG_SCHEMA).write.parquet(f"{scratch}/log")
+    clean = q.clean_log(spark, read_log(spark, f"{scratch}/log"))
+    assert sorted((r.offset, r.value, r.copies) for r in clean.collect()) == [(0, b"a", 1), (1, b"b", 2), (2, None, 3), (3, b"a", 1)]
+    # Messages that occur once pass a join with the list of replays, which every task gets whole.
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan
