@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rivulet.plans import topic_stream as ts
+from rivulet.sources.message_log import LOG_SCHEMA
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -104,3 +105,24 @@ def test_exactly_once_counts_late_messages_of_stored_batches(spark, scratch):
     assert run(first) == [(0, "a", 1), (0, "b", 1), (9, "a", 1)]
     # One message is late for the first batch, one is new.
     assert run(first + [(b"a", 3, second(1)), (b"c", 4, second(12))]) == [(0, "a", 2), (0, "b", 1), (9, "a", 1), (12, "c", 1)]
+
+
+def test_a_log_of_many_files_is_landed_by_the_tasks_that_read_it(spark, scratch):
+    def second(s):
+        return dt.datetime(2025, 3, 3 + s % 2, 0, 0, s, tzinfo=dt.timezone.utc)
+
+    # Made-up messages: every file has one for each of two days, and the last file repeats a message of the first.
+    rows = [(b"k", b"a", "t", 0, i, second(i)) for i in range(16)]
+    for i in range(0, 16, 2):
+        spark.createDataFrame(rows[i : i + 2], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame(rows[:1], LOG_SCHEMA).write.mode("append").parquet(f"{scratch}/topic_messages.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        landed = ts.land_clean_log(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert landed.files_per_batch >= 8  # dealt anew, so few rows would end up in one file
+    sizes = []
+    query = ts.run_foreach_batch(ts.subscribe(spark, landed), lambda batch, i: sizes.append(batch.count()), f"{scratch}/checkpoint")
+    ts.await_done(query)
+    assert sizes == [8, 8]
