@@ -208,3 +208,12 @@ def test_metrics_stand_beside_the_messages(spark, tables_small, tmp_path):
     counted = messages.groupBy("batch_start").agg(F.count("*").alias("n"), F.count("value").alias("with_value"))
     expected = {(r.batch_start, r.n, r.n - r.with_value) for r in counted.collect()}
     assert {(r.batch_start, r.records, r.tombstones) for r in metrics.collect()} == expected and expected
+
+
+def test_window_counts_are_shuffled_once_before_they_join_the_open_windows(spark):
+    messages = spark.createDataFrame([(0, b"a a b"), (6_000_000, b"a")], "us long, value binary")  # made up for the test
+    counts = te.windowed_counts(messages, 10, 5)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, counts.collect())) == [
+        (5_000_000, "a", 2), (5_000_000, "b", 1), (10_000_000, "a", 1), (10_000_000, "a", 2), (10_000_000, "b", 1), (15_000_000, "a", 1),
+    ]
