@@ -24,8 +24,7 @@ def words(text: Column | str) -> Column:
     Leading, trailing and repeated white space produce no empty words, an empty or
     null text gives an empty array.  Words keep case, accents and Unicode form.
     """
-    parts = F.split(F.coalesce(_col(text), F.lit("")), ASCII_WHITESPACE_RUN, -1)
-    return F.filter(parts, lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(_col(text), F.lit("")), ASCII_WHITESPACE_RUN, -1), "")
 
 
 def word_count(text: Column | str) -> Column:

@@ -90,6 +90,18 @@ def test_exactly_once_goes_on_from_the_ledger_without_its_checkpoint(spark, tabl
     assert_same(rows_of_spark(got), rows_of_duck(duck(tables_small), ts.TOPIC_EXACTLY_ONCE_WORD_COUNT_SQL))
 
 
+def test_exactly_once_keeps_no_texts_between_its_steps(spark, tables_small, monkeypatch):
+    write, kept = ts.store_offsets, []
+
+    def watched(fresh, *args):
+        kept.append(fresh.storageLevel.useMemory or fresh.storageLevel.useDisk)
+        write(fresh, *args)
+
+    monkeypatch.setattr(ts, "store_offsets", watched)
+    ts.topic_exactly_once_word_count(spark, tables_small)
+    assert kept and not any(kept)
+
+
 def test_exactly_once_counts_late_messages_of_stored_batches(spark, scratch):
     def run(rows):
         log = "value binary, offset bigint, timestamp timestamp"
