@@ -48,6 +48,14 @@ def test_rate_cap_holds_and_backlog_spans_batches(spark, tables_mid, tmp_path):
     assert sum(sizes.values()) == total
 
 
+def test_streams_share_a_capped_log(spark, tables_mid, tmp_path):
+    landed = ts.land_clean_log(spark, tables_mid, max_records_per_file=500)
+    rows, sizes = ts.ingest_capped(spark, landed, 500, str(tmp_path))
+    assert len({reader for reader, _ in sizes}) > 1
+    assert max(sizes.values()) <= 500
+    assert rows.count() == rows.select("topic", "partition", "offset").distinct().count() == sum(sizes.values())
+
+
 @pytest.fixture()
 def failing(monkeypatch):
     """Lets the exactly-once job fail before or after the given calls of its ledger write (made up for the test)."""
