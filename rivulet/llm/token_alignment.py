@@ -27,6 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from rivulet.llm.batches import release_memory, rows_a_batch
@@ -35,11 +36,14 @@ from rivulet.llm.sentence_pieces import SPACE
 from rivulet.llm.words import in_blocks
 from rivulet.session import read_table, work_dir
 
-# Neither tokenizer joins characters across a space between two of these printed characters.
-_PRINTED = "[!-~¡-˿]"
-_SPACES = re.compile(f"(?<={_PRINTED}) (?={_PRINTED})")
-# Parts of texts whose ids a task keeps, in about 300 bytes each; the store is emptied when it is full.
-KEPT_PARTS = 100_000
+# Characters that every version of Unicode in use counts among the same letters, digits, spaces or signs: Latin, Greek,
+# Cyrillic, punctuation, kana, Chinese characters and Hangul.
+USUAL = "\x00-\x7F¡-ȳΑ-ΡΣ-ώЀ-ҁ‐-‧‰-⁞、-〽ぁ-ゖァ-ヺ一-龥가-힣！-～"
+_USUAL_TEXT = re.compile(f"[{USUAL}]*")
+# The faster encoder of A fails at white space of about a million characters without a break.
+_LONG_GAP = re.compile(r"\s{50000}")
+# Texts with characters of three bytes or two spaces in a row are left to the SentencePiece library.
+_FOR_LIBRARY = re.compile("[^\x00-\u07FF]|  ")
 # Pairs of ids that every task gets with their counts, in 17 bytes each, and pairs that a task counts before it writes them.
 COMMON_PAIRS, COUNTED_PAIRS = 500_000, 2_000_000
 # Tokens of A whose links are worked out at once, in about 200 bytes each.
@@ -56,6 +60,30 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printed} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
+def piece_ranks(model: bytes) -> dict[bytes, int]:
+    """Ids of a merge-type SentencePiece model by the bytes of their pieces, first merges first.
+
+    Joining bytes in this order gives the pieces of a text, if its characters have at most two bytes and no spaces
+    follow each other.  Empty for models whose texts or merges need more than an order of pieces.
+    """
+    proto, kind = ModelProto.FromString(model), ModelProto.SentencePiece
+    trained, written = proto.trainer_spec, proto.normalizer_spec
+    normal = [(-p.score, p.piece.replace(SPACE, " "), i) for i, p in enumerate(proto.pieces) if p.type == kind.NORMAL]
+    normal = sorted(x for x in normal if x[1] == " " or x[1].strip(" "))
+    single = {piece: i for _, piece, i in normal if len(piece) == 1}
+    if (
+        trained.model_type != TrainerSpec.BPE or not trained.byte_fallback or trained.treat_whitespace_as_suffix
+        or written.precompiled_charsmap or written.remove_extra_whitespaces or not written.add_dummy_prefix
+        or any(p.type in (kind.USER_DEFINED, kind.UNUSED) for p in proto.pieces)
+        or len({cost for cost, _, _ in normal}) < len(normal)
+        or any(" " in piece[1:] or not single.keys() >= set(piece) for _, piece, _ in normal)
+    ):
+        return {}
+    ids = {bytes([int(p.piece[3:5], 16)]): i for i, p in enumerate(proto.pieces) if p.type == kind.BYTE}
+    ids |= {piece.encode(): i for piece, i in single.items() if piece < "\u0800"}
+    return ids | {piece.encode(): i for _, piece, i in normal if max(piece) < "\u0800"}
+
+
 class TokenizerPair:
     """Tokens of a byte-level tokenizer (A) and of a SentencePiece model (B) for the same texts.
 
@@ -75,51 +103,43 @@ class TokenizerPair:
             for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.vocab_size())))
         ]
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
-        # The ids of a byte-level vocabulary are its ranks; this encoder is many times faster for single words.
+        # The ids of a byte-level vocabulary are its ranks; this encoder gives the same ids and is many times faster.
         ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in added}
         self._ranked = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _learn(self, parts: list[str]) -> None:
-        for ascii_only in (True, False):
-            own = [part for part in parts if part.isascii() == ascii_only]
-            if ascii_only:
-                a = [self._ranked.encode_ordinary(" " + part) for part in own]
-            else:
-                a = [self._a.encode(" " + part, add_special_tokens=False).ids for part in own]
-            b, written = self._b.encode(own), [(" " + part).encode() for part in own]
-            same = np.ones(len(own), bool)
-            for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
-                tokens = [known[i] for i in chain.from_iterable(ids)]
-                upto = np.cumsum([0, *map(len, tokens)])[np.cumsum([0, *map(len, ids)])]
-                joined = b"".join(tokens)
-                if joined != b"".join(written) or (np.diff(upto) != [*map(len, written)]).any():
-                    same &= [joined[start:end] == part for start, end, part in zip(upto, upto[1:], written)]
-            for part, x, y, good in zip(own, a, b, same.tolist()):
-                self._known[part] = (array("i", x).tobytes(), array("i", y).tobytes()) if good else None
-
-    def release(self) -> None:
-        """Give back the memory of kept parts."""
-        self._known.clear()
-        release_memory()
+        pieces = piece_ranks(model)
+        self._piece_ids = [*pieces.values()]
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self._b_ranked = tiktoken.Encoding("pieces", pat_str=" ?[^ ]+| ", mergeable_ranks=ranks, special_tokens={}) if ranks else None
+
+    def _a_ids(self, text: str) -> list[int]:
+        if _USUAL_TEXT.fullmatch(text) and not _LONG_GAP.search(text):
+            return self._ranked.encode_ordinary(text)
+        # The two encoders may disagree on which of the other characters are letters.
+        return self._a.encode(text, add_special_tokens=False).ids
+
+    def _b_ids(self, text: str) -> list[int]:
+        """Ids of a text that begins with the space that the library would put before it."""
+        if self._b_ranked is None or _FOR_LIBRARY.search(text):
+            return self._b.encode(text[1:])
+        return [*map(self._piece_ids.__getitem__, self._b_ranked.encode_ordinary(text))]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(ids of all texts, number of ids of each text) of A and of B.
 
         A text has no ids where one of them doesn't write the bytes of the text.
         """
-        if len(self._known) > KEPT_PARTS:
-            self._known.clear()
-        parts = [_SPACES.split(text) if text else [] for text in texts]
-        self._learn([part for part in dict.fromkeys(chain.from_iterable(parts)) if part not in self._known])
-        both = [[*map(self._known.__getitem__, text)] for text in parts]
-        both = [[] if None in text else text for text in both]
+        written = [(" " + text).encode() if text else b"" for text in texts]
+        a = [self._a_ids(" " + text) if text else [] for text in texts]
+        b = [self._b_ids(" " + text) if text else [] for text in texts]
+        same = [
+            b"".join(map(self.a_bytes.__getitem__, x)) == text == b"".join(map(self.b_bytes.__getitem__, y))
+            for text, x, y in zip(written, a, b)
+        ]
         found = []
-        for side in (0, 1):
-            ids = [b"".join([part[side] for part in text]) for text in both]
-            found.append((np.frombuffer(b"".join(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4))
-        for part in {part for text in parts for part in text if len(part) > 64}:
-            del self._known[part]
+        for side in (a, b):
+            ids = [x if good else [] for x, good in zip(side, same)]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            found.append((np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes))
         return found
 
 
@@ -186,7 +206,7 @@ def aligned(docs: DataFrame, definition_file: str, model_file: str) -> DataFrame
                     names=["doc_id", "a", "b", "a_group", "b_group"],
                 )
                 row += len(texts)
-        pair.release()
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, a array<int>, b array<int>, a_group array<int>, b_group array<int>")
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.hard_negatives import hard_negatives, whole_vectors
 from rivulet.llm.sentence_pieces import PieceMerger, encoded
-from rivulet.llm.token_alignment import alignment_counts, byte_letters, common_ends
+from rivulet.llm.token_alignment import USUAL, TokenizerPair, alignment_counts, byte_letters, common_ends
 
 
 def tokenizer_file(name):
@@ -142,3 +143,16 @@ def test_alignment(docs, texts):
     for common in (500_000, 40):  # with few pairs sent to every task, most are looked up by the join
         assert Counter(tuple(r) for r in alignment_counts(docs, *files, common).collect()) == expected
     assert alignment_counts(docs.limit(0), *files).count() == 0
+
+
+def test_fast_encoder_gives_the_ids_of_the_tokenizer():
+    definition = open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8").read()
+    pair = TokenizerPair(definition, open(tokenizer_file("piece_bpe_32k.model"), "rb").read())
+    tokenizer = Tokenizer.from_str(definition)
+    usual = re.findall(f"[{USUAL}]", "".join(map(chr, range(0xD800))) + "".join(map(chr, range(0xE000, 0x110000))))
+    texts = [f" a{c}1 {c}{c} \n{c}" for c in usual]
+    assert [*map(pair._a_ids, texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    # White space without end is more than the fast encoder can take.
+    gap = "a" + " " * 1_000_000 + "b"
+    (a, a_sizes), (b, _) = pair.encode([gap])
+    assert a.tolist() == tokenizer.encode(" " + gap, add_special_tokens=False).ids and a_sizes.tolist() == [len(a)] and len(b)
