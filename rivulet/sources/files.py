@@ -59,12 +59,16 @@ def write_group_text_dirs(df: DataFrame, dir_col: str, line_col: str, root: str)
     Each directory is written by the task that holds its group, as one file: the lines go
     to a hidden temporary file that is then renamed into place, and older files of the
     directory are removed, so a retried task or a re-run batch replaces its directory
-    instead of adding to it.  No per-directory work happens on the driver.  The returned
-    frame is lazy: the directories are written when it is evaluated.
+    instead of adding to it.  A task writes its directories one after another as their lines
+    arrive, so many small groups cost little and a large one needs no memory.  No per-directory
+    work happens on the driver.  The returned frame is lazy: the directories are written when it
+    is evaluated.
     """
     import uuid
+    from itertools import groupby, islice
+    from operator import itemgetter
 
-    import pandas as pd
+    import pyarrow as pa
     from pyarrow import fs as pafs
 
     from rivulet.sources.fs import qualified
@@ -73,25 +77,31 @@ def write_group_text_dirs(df: DataFrame, dir_col: str, line_col: str, root: str)
     base_uri = qualified(root).replace("s3a://", "s3://", 1)
     local = base_uri.startswith("file:")
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = str(pdf[dir_col].iloc[0])
-        fs, base = (pafs.LocalFileSystem(), base_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(base_uri)
-        base = f"{base}/{name}"
-        fs.create_dir(base, recursive=True)
-        tmp = f"{base}/.part-{uuid.uuid4().hex}.txt.tmp"
-        with fs.open_output_stream(tmp) as out:
-            out.write(("\n".join(pdf[line_col].astype(str)) + "\n").encode("utf-8"))
-        for info in fs.get_file_info(pafs.FileSelector(base)):
-            if info.path != tmp and info.type == pafs.FileType.File:
-                fs.delete_file(info.path)
-        fs.move(tmp, f"{base}/part-00000.txt")
-        return pd.DataFrame({"dir_name": [name], "lines": [len(pdf)]})
+    def write(batches):
+        fs, top = (pafs.LocalFileSystem(), base_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(base_uri)
+        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+        names, sizes = [], []
+        for name, own in groupby(rows, itemgetter(0)):
+            base, size = f"{top}/{name}", 0
+            fs.create_dir(base, recursive=True)
+            tmp = f"{base}/.part-{uuid.uuid4().hex}.txt.tmp"
+            with fs.open_output_stream(tmp) as out:
+                while part := [str(line) for _, line in islice(own, 10_000)]:
+                    out.write(("\n".join(part) + "\n").encode("utf-8"))
+                    size += len(part)
+            for info in fs.get_file_info(pafs.FileSelector(base)):
+                if info.path != tmp and info.type == pafs.FileType.File:
+                    fs.delete_file(info.path)
+            fs.move(tmp, f"{base}/part-00000.txt")
+            names.append(str(name))
+            sizes.append(size)
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], names=["dir_name", "lines"])
 
     # An explicit partition count: adaptive execution would otherwise coalesce this small
     # shuffle into a single task, and writing directories is per-group work, not bytes.
     n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
-    spread = df.select(dir_col, line_col).repartition(n, dir_col)
-    return spread.groupBy(dir_col).applyInPandas(write, "dir_name string, lines long")
+    spread = df.select(dir_col, line_col).repartition(n, dir_col).sortWithinPartitions(dir_col)
+    return spread.mapInArrow(write, "dir_name string, lines long")
 
 
 def read_group_text_dirs(spark: SparkSession, root: str) -> DataFrame:

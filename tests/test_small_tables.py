@@ -166,6 +166,18 @@ def test_rerun_batch_replaces_its_text_directory(spark, tmp_path):
     assert got == [("wc-1.txt", "(a,3)"), ("wc-2.txt", "(c,1)")]
 
 
+def test_text_directory_larger_than_a_batch_is_one_file(spark, tmp_path):
+    from rivulet.llm.batches import rows_a_batch
+    from rivulet.sources.files import read_group_text_dirs, write_group_text_dirs
+
+    rows = [(f"wc-{i % 3}.txt", f"(w{i},1)") for i in range(50)]
+    with rows_a_batch(spark, 4):
+        written = write_group_text_dirs(spark.createDataFrame(rows, "d string, v string"), "d", "v", str(tmp_path)).collect()
+    assert sorted(map(tuple, written)) == [("wc-0.txt", 17), ("wc-1.txt", 17), ("wc-2.txt", 16)]
+    assert sorted(map(tuple, read_group_text_dirs(spark, str(tmp_path)).collect())) == sorted(rows)
+    assert len([*tmp_path.glob("*/part-*")]) == 3
+
+
 def test_broadcast_only_within_the_bound(spark, scratch):
     from rivulet.operators.lookup import estimated_bytes
 
