@@ -167,12 +167,16 @@ def test_rerun_batch_replaces_its_text_directory(spark, tmp_path):
 
 
 def test_text_directory_larger_than_a_batch_is_one_file(spark, tmp_path):
-    from rivulet.llm.batches import rows_a_batch
     from rivulet.sources.files import read_group_text_dirs, write_group_text_dirs
 
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
     rows = [(f"wc-{i % 3}.txt", f"(w{i},1)") for i in range(50)]
-    with rows_a_batch(spark, 4):
+    spark.conf.set(key, "4")
+    try:
         written = write_group_text_dirs(spark.createDataFrame(rows, "d string, v string"), "d", "v", str(tmp_path)).collect()
+    finally:
+        spark.conf.set(key, before)
     assert sorted(map(tuple, written)) == [("wc-0.txt", 17), ("wc-1.txt", 17), ("wc-2.txt", 16)]
     assert sorted(map(tuple, read_group_text_dirs(spark, str(tmp_path)).collect())) == sorted(rows)
     assert len([*tmp_path.glob("*/part-*")]) == 3
