@@ -155,6 +155,8 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
     ``first`` and ``last`` bound the tokens of each text in ``a``; texts end in both.
     """
     cuts, low, high = [last], first, last  # ends still to be looked at: low <= i < high
+    ends_b = np.zeros(int(b[-1]) + 1 if len(b) else 0, bool)  # a table answers faster than a search in b
+    ends_b[b] = True
     while len(low := low[(some := low < high)]):
         high = high[some]
         middle, cut = (low + high) // 2, np.full(len(low), -1)
@@ -162,8 +164,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
         for step in count():  # the middle, the end after it, the one before it, and so on
             at = middle[left] + ((step + 1) // 2 if step % 2 else -(step // 2))
             inside = (at >= low[left]) & (at < high[left])
-            end = a[np.where(inside, at, 0)]
-            found = inside & (b[np.searchsorted(b, end)] == end)
+            found = inside & ends_b[a[np.where(inside, at, 0)]]
             cut[left[found]] = at[found]
             left = left[~found & (step // 2 <= (high - low)[left] // 2)]
             if not len(left):
